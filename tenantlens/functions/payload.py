@@ -13,8 +13,9 @@ _INTEGER_TEXT = r"^-?[0-9]+$"
 
 
 def payload_text(payload: Column, key: str) -> Column:
-    """The value of a top-level key as text; NULL if absent, JSON null or unparsable."""
-    return F.get_json_object(payload, f"$.{key}")
+    """The value of a top-level key as text; NULL if absent, JSON null, or when
+    the payload is not a well-formed JSON object."""
+    return F.when(is_json_object(payload), F.get_json_object(payload, f"$.{key}"))
 
 
 def payload_id(payload: Column, key: str) -> Column:

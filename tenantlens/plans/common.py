@@ -55,3 +55,9 @@ def reference_sql(name: str) -> str:
     path = os.path.join(os.path.dirname(__file__), f"{name}.sql")
     with open(path, encoding="utf-8") as handle:
         return handle.read()
+
+
+def has_reference_sql(name: str) -> bool:
+    import os
+
+    return os.path.exists(os.path.join(os.path.dirname(__file__), f"{name}.sql"))
