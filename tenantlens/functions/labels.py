@@ -33,15 +33,19 @@ def staff_flag(email: Column, domain: str = config.STAFF_EMAIL_DOMAIN) -> Column
     return F.when(is_staff_email(email, domain), 1).otherwise(0)
 
 
-def percent_half_up(numerator: Column, denominator: Column) -> Column:
+def percent_half_up(numerator: Column, denominator: Column, null_on_zero_numerator: bool = True) -> Column:
     """100 * n / d rounded half-up to a whole number with exact integer arithmetic.
 
-    NULL when either side is NULL or zero. Inputs are non-negative counts.
+    NULL when the divisor is NULL or zero, and (by default) when the numerator
+    is zero too. Inputs are non-negative counts.
     """
     n = numerator.cast("decimal(38,0)")
     d = denominator.cast("decimal(38,0)")
     value = F.floor((n * 200 + d) / (d * 2))
-    return F.when((numerator != 0) & (denominator != 0), value.cast("bigint"))
+    valid = denominator != 0
+    if null_on_zero_numerator:
+        valid = valid & (numerator != 0)
+    return F.when(valid, value.cast("bigint"))
 
 
 def percent_one_decimal(numerator: Column, denominator: Column) -> Column:
