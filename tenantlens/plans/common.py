@@ -47,17 +47,26 @@ def log_date_range(t: SourceTables) -> tuple[_dt.date, _dt.date]:
     return row[0], row[1]
 
 
+_SQL_FOLDERS = ("plans", "streaming")
+
+
+def _sql_path(name: str):
+    import os
+
+    root = os.path.dirname(os.path.dirname(__file__))
+    for folder in _SQL_FOLDERS:
+        path = os.path.join(root, folder, f"{name}.sql")
+        if os.path.exists(path):
+            return path
+    return None
+
+
 def reference_sql(name: str) -> str:
     """Independent SQL (DuckDB dialect) that states what report ``name`` returns,
     kept beside the report code and used by the tests as an oracle."""
-    import os
-
-    path = os.path.join(os.path.dirname(__file__), f"{name}.sql")
-    with open(path, encoding="utf-8") as handle:
+    with open(_sql_path(name), encoding="utf-8") as handle:
         return handle.read()
 
 
 def has_reference_sql(name: str) -> bool:
-    import os
-
-    return os.path.exists(os.path.join(os.path.dirname(__file__), f"{name}.sql"))
+    return _sql_path(name) is not None
