@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from tenantlens.operators.crm import (custom_field_map, joined_names, latest_versions, link_companies,
                                       stay_entry)
-from tenantlens.sources.tables import SourceTables
+from tenantlens.sources.paged import read_paged_records
+from tenantlens.sources.tables import SCHEMAS, SourceTables
+
+# CRM entities fetched from the paged service and the source table each lands as.
+CRM_ENTITIES = {"customers": "crm_customers", "deals": "crm_deals", "actions": "crm_actions"}
 
 CUSTOMER_SCALARS = ["id", "name", "address", "telNo", "webUrl", "employee", "closingMonth", "createdAt",
                     "updatedAt", "capital", "ownerRole"]
@@ -63,3 +67,28 @@ def crm_actions_flat(spark: SparkSession, source_dir: str) -> DataFrame:
     """CRM sales actions with nested references, invitees, and the deal's customer and company."""
     t = SourceTables.from_folder(spark, source_dir)
     return flatten_actions(t.crm_actions, flatten_deals(t.crm_deals, t.crm_id_map, t.companies))
+
+
+def land_crm_pages(spark: SparkSession, entity: str, out_path: str, **fetch_options: str) -> DataFrame:
+    """Fetch one CRM entity from the paged service and land it as a Parquet table.
+
+    ``fetch_options`` configure the paged source (``fetcher``, ``endpoint`` or
+    ``pathTemplate``, ``pageSize``, ``pagesPerTask``, ``recordsKey``). Records
+    are landed exactly as fetched, with the page they came from; versions of a
+    deal that appear twice stay twice (``merge_deals`` folds them). Returns the
+    landed table read back."""
+    table = CRM_ENTITIES[entity]
+    records = read_paged_records(spark, SCHEMAS[table], **fetch_options)
+    records.write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def landing_summary(landed: dict) -> DataFrame:
+    """Per landed entity: pages, records and distinct record ids."""
+    frames = [df.agg(F.lit(entity).alias("entity"), F.count_distinct("page").alias("pages"),
+                     F.count("*").alias("records"), F.count_distinct("id").alias("distinct_ids"))
+              for entity, df in landed.items()]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out

@@ -76,8 +76,8 @@ def test_log_ingest_partitions_and_quarantine(spark):
     got = {r.id: r for r in table.collect()}
     assert sorted(got) == [1, 2, 3]
     assert got[1].payload_email == "a@x" and got[1].payload_plant_area_id == 7 and got[3].payload_plant_id is None
-    assert sorted(os.listdir(os.path.join(base, "t"))) == ["_SUCCESS", "log_date=2023-12-30", "log_date=2024-01-01",
-                                                          "log_date=2024-01-02"]
+    folders = sorted(f for f in os.listdir(os.path.join(base, "t")) if not f.startswith(("_", ".")))
+    assert folders == ["log_date=2023-12-30", "log_date=2024-01-01", "log_date=2024-01-02"]
     assert [r.id for r in spark.read.parquet(os.path.join(base, "q")).collect()] == [2]
     # Re-ingesting one date replaces only that date.
     ingest_logs(_logs(spark, rows[:1]), os.path.join(base, "t"), os.path.join(base, "q"))

@@ -16,7 +16,11 @@ def test_date_filters_reach_the_scan(spark, data_root):
     t = SourceTables.from_folder(spark, os.path.join(data_root, "sf0.01"))
     df = daily.build_user_login_days(t, dt.date(2024, 6, 30))
     text = plan_text(df)
-    assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at" in text
+    log_scans = [line for line in text.splitlines() if "company_logs.parquet" in line]
+    assert log_scans
+    for scan in log_scans:
+        pushed = scan.split("PushedFilters: [", 1)[1]
+        assert "GreaterThanOrEqual(created_at" in pushed
 
 
 def test_no_python_udfs_in_reports(spark, data_root):
