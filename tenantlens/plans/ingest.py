@@ -13,8 +13,7 @@
 
 from __future__ import annotations
 
-import json
-import os
+import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +24,7 @@ from tenantlens.functions.payload import is_json_object, payload_id, payload_tex
 from tenantlens.operators.objects import lifecycle_flags
 from tenantlens.session import scratch_path
 from tenantlens.sources.lookups import repeated_keys
+from tenantlens.sources.records import append_record, read_if_exists, read_records
 from tenantlens.sources.tables import SCHEMAS, SourceTables
 
 LOG_COLUMNS = ["id", "company_id", "company_user_id", "plant_id", "plant_area_id", "platform", "url",
@@ -81,64 +81,55 @@ def log_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- incremental load ---------------------------------------------------------
 
 _COMMITS = "_commits"
+COMMIT_SCHEMA = "batch string, low bigint, high bigint, committed_at timestamp"
 
 
-def _commit_records(table_path: str) -> list[dict]:
-    folder = os.path.join(table_path, _COMMITS)
-    if not os.path.isdir(folder):
-        return []
-    out = []
-    for name in sorted(os.listdir(folder)):
-        if name.endswith(".json"):
-            with open(os.path.join(folder, name), encoding="utf-8") as handle:
-                out.append(json.load(handle))
-    return out
+def commit_log(spark: SparkSession, table_path: str) -> DataFrame:
+    """The commit records of an incrementally loaded table (one per committed batch)."""
+    return read_records(spark, f"{table_path}/{_COMMITS}", COMMIT_SCHEMA)
 
 
-def high_water_mark(table_path: str):
+def high_water_mark(spark: SparkSession, table_path: str):
     """Largest request id committed to the table, or None when nothing is loaded."""
-    records = _commit_records(table_path)
-    return max((r["high"] for r in records), default=None)
+    return commit_log(spark, table_path).agg(F.max("high")).first()[0]
 
 
 def incremental_load(spark: SparkSession, extract: DataFrame, table_path: str, files_per_date: int = 8) -> dict:
     """Append the extract's requests with ids above the high-water mark.
 
-    The batch is written under its own ``batch`` partition value; the commit
-    record (with the new mark) is written afterwards by an atomic rename.
+    The batch is written under its own ``batch`` partition value; its commit
+    record (with the new mark) is appended to the commit log only afterwards.
     Readers (``read_incremental_table``) see committed batches only, so a run
     stopped before its commit leaves no visible rows, and the next run loads
     the same ids again under a new batch. Late requests carry new ids and land
     in their own date partition.
     """
-    mark = high_water_mark(table_path)
+    mark = high_water_mark(spark, table_path)
     fresh = extract if mark is None else extract.where(F.col("id") > F.lit(mark))
     rows = prepare_log_rows(fresh, files_per_date)
     high = rows.agg(F.max("id")).first()[0]
     if high is None:
         return {"batch": None, "low": mark, "high": mark, "rows": 0}
-    batch = f"b{len(_commit_records(table_path)):06d}-{uuid.uuid4().hex[:8]}"
-    data = os.path.join(table_path, "data")
+    stamp = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    batch = f"b{stamp:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     (rows.where(F.col("id") <= F.lit(high)).withColumn("batch", F.lit(batch))
-     .write.mode("append").partitionBy("log_date", "batch").parquet(data))
-    record = {"batch": batch, "low": mark, "high": int(high)}
-    folder = os.path.join(table_path, _COMMITS)
-    os.makedirs(folder, exist_ok=True)
-    tmp = os.path.join(folder, f".{batch}.tmp")
-    with open(tmp, "w", encoding="utf-8") as handle:
-        json.dump(record, handle)
-    os.replace(tmp, os.path.join(folder, f"{batch}.json"))
-    return record
+     .write.mode("append").partitionBy("log_date", "batch").parquet(f"{table_path}/data"))
+    append_record(spark, f"{table_path}/{_COMMITS}", (batch, mark, int(high), stamp), COMMIT_SCHEMA)
+    return {"batch": batch, "low": mark, "high": int(high)}
 
 
 def read_incremental_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The committed rows of an incrementally loaded log table."""
-    batches = [r["batch"] for r in _commit_records(table_path)]
-    if not batches:
-        return spark.createDataFrame([], SCHEMAS["company_logs"] + ", payload_email string, payload_plant_id "
-                                         "bigint, payload_plant_area_id bigint, log_date date")
-    data = spark.read.parquet(os.path.join(table_path, "data"))
-    return data.where(F.col("batch").isin(*batches)).select(*LOG_COLUMNS)
+    """The committed rows of an incrementally loaded log table.
+
+    Uncommitted batches are removed by a semi join with the commit log on the
+    ``batch`` partition column, which prunes their folders at the scan."""
+    empty = spark.createDataFrame([], SCHEMAS["company_logs"] + ", payload_email string, payload_plant_id "
+                                      "bigint, payload_plant_area_id bigint, log_date date")
+    data = read_if_exists(spark, f"{table_path}/data", lambda p: spark.read.parquet(p))
+    if data is None:
+        return empty.select(*LOG_COLUMNS)
+    committed = commit_log(spark, table_path).select("batch")
+    return data.join(committed, "batch", "left_semi").select(*LOG_COLUMNS)
 
 
 # --- objects --------------------------------------------------------------------

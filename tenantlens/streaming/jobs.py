@@ -13,7 +13,8 @@ from tenantlens.functions.dates import monday_of
 from tenantlens.functions.payload import payload_id
 from tenantlens.operators.logins import login_requests, user_email_keys
 from tenantlens.session import scratch_path
-from tenantlens.sources.lookups import endpoint_catalog
+from tenantlens.sources.lookups import checked_broadcast, endpoint_catalog
+from tenantlens.sources.records import read_if_exists
 from tenantlens.sources.tables import SCHEMAS, read_table
 
 LATE_LIMIT = "10 days"
@@ -102,7 +103,7 @@ def session_stream_daily_active(spark: SparkSession, source_dir: str, checkpoint
 
 def transfer_updates(logs: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Streaming counts of area-level import/export requests per area, day and operation."""
-    catalog = F.broadcast(endpoint_catalog(endpoints, ("area",)))
+    catalog = checked_broadcast(endpoint_catalog(endpoints, ("area",)))
     req = (logs.join(catalog, "url")
            .withColumn("area_id", F.coalesce(F.col("plant_area_id"),
                                              payload_id(F.col("request_parameters"), "plant_area_id")))
@@ -130,18 +131,20 @@ def _login_batch_writer(out_path: str, users: DataFrame):
     """Resolve one micro-batch of logins and append the ids not yet written.
 
     Ids already written by earlier batches are removed with an anti join that
-    only reads the dates present in the batch (copies share their timestamp).
-    A replayed batch compares against earlier batches only and overwrites its
-    own partition."""
+    only reads the dates present in the batch (copies share their timestamp):
+    the semi join on the ``log_date`` partition column lets dynamic partition
+    pruning skip every other date folder. A replayed batch compares against
+    earlier batches only and overwrites its own partition."""
     keyed = user_email_keys(users).select("email_key", "user_id", "company_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         logins = (login_requests(batch).dropDuplicates(["log_id"])
                   .withColumn("log_date", F.to_date("created_at")))
-        if os.path.isdir(out_path):
-            dates = [r[0] for r in logins.select("log_date").distinct().collect()]
-            seen = (batch.sparkSession.read.parquet(out_path)
-                    .where((F.col("_batch") < batch_id) & F.col("log_date").isin(*dates))
+        written = read_if_exists(spark, out_path, lambda p: spark.read.parquet(p))
+        if written is not None:
+            seen = (written.where(F.col("_batch") < batch_id)
+                    .join(logins.select("log_date").distinct(), "log_date", "left_semi")
                     .select("log_id").distinct())
             logins = logins.join(seen, "log_id", "left_anti")
         resolved = logins.join(keyed, "email_key", "left").select(*LOGIN_TABLE_COLUMNS, "log_date")
