@@ -16,7 +16,9 @@ def latest_log_date(t: SourceTables) -> _dt.date:
     One scalar fetched to the driver; it then enters the plans as a literal so
     the date filters reach the scans.
     """
-    value = t.company_logs.agg(F.max(F.to_date("created_at"))).first()[0]
+    if t.memo.get("latest_log_date") is None:
+        t.memo["latest_log_date"] = t.company_logs.agg(F.max(F.to_date("created_at"))).first()[0]
+    value = t.memo["latest_log_date"]
     if value is None:
         raise ValueError("the request log is empty; pass as_of explicitly")
     return value

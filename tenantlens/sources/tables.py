@@ -62,6 +62,9 @@ class SourceTables:
         self.spark = spark
         self.folder = folder
         self._frames = dict(frames or {})
+        # Scalars derived from these tables (newest log date, freshness row),
+        # computed once per catalog so that reports sharing it scan once.
+        self.memo: dict = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "SourceTables":
