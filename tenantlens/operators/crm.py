@@ -36,6 +36,28 @@ def custom_field_map(entries: Column) -> Column:
         F.create_map().cast("map<string,string>"))
 
 
+def custom_field_names(df: DataFrame, map_col: str = "custom_fields") -> list[str]:
+    """Every custom-field name used in any record, sorted.
+
+    The names are the configured fields of the CRM (a short list that does not
+    grow with the records); they are found by a distinct over the map keys,
+    which aggregates in every task before the small result reaches the driver."""
+    keys = df.select(F.explode(F.map_keys(F.col(map_col))).alias("k")).distinct()
+    return sorted(r["k"] for r in keys.collect())
+
+
+def widen_custom_fields(df: DataFrame, names: list[str] | None = None, map_col: str = "custom_fields",
+                        prefix: str = "custom: ") -> DataFrame:
+    """Replace the custom-field map by one text column per field name
+    (``prefix`` + name, blanks and brackets kept); '' where a record lacks the
+    field. ``names`` fixes the columns; by default every name found is used."""
+    names = custom_field_names(df, map_col) if names is None else list(names)
+    widened = [F.coalesce(F.col(map_col).getItem(n), F.lit("")).alias(prefix + n) for n in names]
+    position = df.columns.index(map_col)
+    before, after = df.columns[:position], df.columns[position + 1:]
+    return df.select(*[F.col(f"`{c}`") for c in before], *widened, *[F.col(f"`{c}`") for c in after])
+
+
 def joined_names(items: Column, template=None) -> Column:
     """Entries joined by ', ' in order; '' for a NULL or empty list."""
     rendered = F.transform(items, template or (lambda x: x["name"]))

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantlens.operators.crm import widen_custom_fields
 from tenantlens.plans import crm, daily, snapshot, weekly
 from tenantlens.plans.common import resolve_as_of
 from tenantlens.session import scratch_path
@@ -86,13 +87,16 @@ def dashboard_refresh(spark: SparkSession, source_dir: str, target_dir: str | No
 
 def crm_sync_chain(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Export companies, then CRM customers, deals and actions, each published
-    for dashboards; the chain stops at the first failure (later steps are
+    for dashboards (custom fields widened to one text column per field name,
+    since dashboards read flat tables); the chain stops at the first failure (later steps are
     marked skipped). Returns one status row per step."""
     target_dir = target_dir or scratch_path(spark, "crm_datasets")
     steps = [
         ("companies", lambda: snapshot.company_directory(spark, source_dir), os.path.join(target_dir, "companies")),
-        ("crm_customers", lambda: crm.crm_customers_flat(spark, source_dir), os.path.join(target_dir, "customers")),
-        ("crm_deals", lambda: crm.crm_deals_flat(spark, source_dir), os.path.join(target_dir, "deals")),
+        ("crm_customers", lambda: widen_custom_fields(crm.crm_customers_flat(spark, source_dir)),
+         os.path.join(target_dir, "customers")),
+        ("crm_deals", lambda: widen_custom_fields(crm.crm_deals_flat(spark, source_dir)),
+         os.path.join(target_dir, "deals")),
         ("crm_actions", lambda: crm.crm_actions_flat(spark, source_dir), os.path.join(target_dir, "actions")),
     ]
     return _run_steps(spark, steps, stop_on_failure=True)

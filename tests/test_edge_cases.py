@@ -217,3 +217,16 @@ def test_weekly_trend_includes_week_of_as_of(tables):
     assert weeks[-1] == DAY(2024, 3, 4) and weeks[0] == DAY(2023, 2, 27)
     assert [r.users for r in rows if r.week_start == DAY(2024, 3, 4)] == [1]
     assert all(r.users is None for r in rows if r.week_start != DAY(2024, 3, 4))
+
+
+def test_widen_custom_fields_keeps_names_and_fills_blanks(spark):
+    from tenantlens.operators.crm import widen_custom_fields
+    df = spark.createDataFrame(
+        [(1, {"[業種] ": "製造", "Rank": "A"}, "x"), (2, {}, "y"), (3, None, "z")],
+        "id bigint, custom_fields map<string,string>, tail string")
+    wide = widen_custom_fields(df)
+    assert wide.columns == ["id", "custom: Rank", "custom: [業種] ", "tail"]
+    rows = {r["id"]: r for r in wide.collect()}
+    assert rows[1]["custom: [業種] "] == "製造" and rows[2]["custom: Rank"] == "" and rows[3]["custom: Rank"] == ""
+    fixed = widen_custom_fields(df, names=["Missing"])
+    assert [r["custom: Missing"] for r in fixed.collect()] == ["", "", ""]
