@@ -21,6 +21,7 @@ from tenantlens.functions.payload import normalized_email, payload_id, payload_t
 from tenantlens.functions.requests import describe_request
 from tenantlens.operators.monthly import raw_range, shifted
 from tenantlens.plans.common import default_tenant, log_date_range
+from tenantlens.session import scratch_path
 from tenantlens.sources.files import csv_sink
 from tenantlens.sources.lookups import checked_broadcast
 from tenantlens.sources.tables import SourceTables
@@ -93,11 +94,18 @@ def _params(t: SourceTables, company_id, start, end):
     return cid, parse_date_value(start), parse_date_value(end)
 
 
-def audit_trail(spark: SparkSession, source_dir: str, company_id=None, start=None, end=None) -> DataFrame:
+def audit_trail(spark: SparkSession, source_dir: str, company_id=None, start=None, end=None,
+                out_dir: str | None = None) -> DataFrame:
     """The tenant audit trail on a clock nine hours back (default tenant: lowest
-    company id; default range: the whole log)."""
+    company id; default range: the whole log).
+
+    Writes the two CSV copies the customer receives (see ``write_audit_copies``)
+    under ``out_dir``, or a new folder in the shared working folder, and
+    returns the trail."""
     t = SourceTables.from_folder(spark, source_dir)
-    return build_audit_trail(t, *_params(t, company_id, start, end))
+    rows = build_audit_rows(t, *_params(t, company_id, start, end))
+    write_audit_copies(rows, out_dir or scratch_path(spark, "audit_trail"))
+    return rows.select(*AUDIT_COLUMNS).distinct().orderBy("time")
 
 
 def audit_trail_unshifted(spark: SparkSession, source_dir: str, company_id=None, start=None, end=None) -> DataFrame:
@@ -107,12 +115,12 @@ def audit_trail_unshifted(spark: SparkSession, source_dir: str, company_id=None,
                              platforms=config.PLATFORM_NAMES_EXTENDED)
 
 
-def export_audit_trail(spark: SparkSession, source_dir: str, out_dir: str, company_id=None, start=None, end=None,
-                       shift_hours: int = config.CLOCK_SHIFT_HOURS) -> dict:
-    """Writes the audit trail twice as CSV: with the operation text, and with
-    the url in its place followed by the endpoint dictionary's columns."""
-    t = SourceTables.from_folder(spark, source_dir)
-    rows = build_audit_rows(t, *_params(t, company_id, start, end), shift_hours=shift_hours).cache()
+def write_audit_copies(rows: DataFrame, out_dir: str) -> dict:
+    """Write audit rows (from ``build_audit_rows``) as CSV twice: with the
+    operation text, and with the url in its place followed by the endpoint
+    dictionary's columns. Each copy holds identical rows once, ordered by time.
+    The tenant's rows are read twice rather than cached, since one tenant may
+    hold a large share of the log."""
     with_operation = rows.select(*AUDIT_COLUMNS).distinct().orderBy("time")
     url_columns = [c if c != "operation" else "url" for c in AUDIT_COLUMNS]
     with_url = (rows.select(*url_columns, "endpoint_scope", F.col("operation").alias("operation_details"))
@@ -120,10 +128,17 @@ def export_audit_trail(spark: SparkSession, source_dir: str, out_dir: str, compa
     paths = {"operation": os.path.join(out_dir, "audit_trail"), "url": os.path.join(out_dir, "audit_trail_url")}
     csv_sink(with_operation, paths["operation"])
     csv_sink(with_url, paths["url"])
-    rows.unpersist()
     return paths
 
 
+def export_audit_trail(spark: SparkSession, source_dir: str, out_dir: str, company_id=None, start=None, end=None,
+                       shift_hours: int = config.CLOCK_SHIFT_HOURS) -> dict:
+    """Write both CSV copies of a tenant's audit trail under ``out_dir``."""
+    t = SourceTables.from_folder(spark, source_dir)
+    rows = build_audit_rows(t, *_params(t, company_id, start, end), shift_hours=shift_hours)
+    return write_audit_copies(rows, out_dir)
+
+
 def build_describe_request(t: SourceTables) -> DataFrame:
     """Per distinct request id: the readable description of its target."""
     logs = t.company_logs.select("id", "plant_id", "plant_area_id", "request_parameters").dropDuplicates(["id"])

@@ -77,7 +77,7 @@ def dashboard_refresh(spark: SparkSession, source_dir: str, target_dir: str | No
     of the first does not stop the second. Returns one status row per dataset."""
     target_dir = target_dir or scratch_path(spark, "dashboards")
     steps = [
-        ("access_snapshot", lambda: snapshot.access_snapshot(spark, source_dir, as_of=as_of),
+        ("access_snapshot", lambda: snapshot.access_snapshot_report(spark, source_dir, as_of=as_of),
          os.path.join(target_dir, "access_snapshot")),
         ("weekly_trend", lambda: weekly.weekly_trend(spark, source_dir, as_of=as_of),
          os.path.join(target_dir, "weekly_trend")),

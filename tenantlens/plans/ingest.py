@@ -16,13 +16,14 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantlens import config
 from tenantlens.functions.payload import is_json_object, payload_id, payload_text
 from tenantlens.operators.objects import lifecycle_flags
 from tenantlens.session import scratch_path
+from tenantlens.sources.files import publish_table, published_or_none, read_published
 from tenantlens.sources.lookups import repeated_keys
 from tenantlens.sources.records import append_record, read_if_exists, read_records
 from tenantlens.sources.tables import SCHEMAS, SourceTables
@@ -175,32 +176,53 @@ def object_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 DEAL_TABLE_COLUMNS = ["id", "name", "updatedAt", "amount", "customer", "phase"]
 
 
-def merge_deals(current: DataFrame | None, fetched: DataFrame, columns=DEAL_TABLE_COLUMNS) -> tuple[DataFrame, DataFrame]:
+def merge_deals(current: DataFrame | None, fetched: DataFrame, current_conflicts: DataFrame | None = None,
+                columns=DEAL_TABLE_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Merge fetched deal records into the current table by id.
 
-    Per id the record with the greatest ``updatedAt`` instant wins. When
-    different records share that instant, the id is reported as a conflict and
-    keeps its current row (or stays absent). Merging the same records again
-    changes nothing. Returns (merged table, conflicting ids)."""
-    incoming = fetched.select(*columns)
-    pool = incoming if current is None else current.select(*columns).unionByName(incoming)
+    Per id the records at the greatest ``updatedAt`` instant win. When
+    different records share that instant the merge fails for the id: it is
+    left out of the table and its records are returned as conflicts, which the
+    next merge takes back in (``current_conflicts``). The result is therefore
+    the newest records over everything ever merged, whatever the order or
+    batching, and merging the same records again changes nothing.
+    Returns (merged table, conflicting records)."""
+    pool = fetched.select(*columns)
+    for earlier in (current, current_conflicts):
+        if earlier is not None:
+            pool = pool.unionByName(earlier.select(*columns))
     pool = pool.distinct().withColumn("_v", F.to_timestamp("updatedAt"))
     top = pool.groupBy("id").agg(F.max("_v").alias("_top"))
-    best = (pool.join(top, "id").where(F.col("_v") == F.col("_top"))
-            .groupBy("id").agg(F.count("*").alias("_n"), F.any_value(F.struct(*columns)).alias("_r")))
-    winners = best.where(F.col("_n") == 1).select("_r.*")
-    conflicts = best.where(F.col("_n") > 1).select("id")
-    if current is not None:
-        kept = current.select(*columns).join(conflicts, "id", "left_semi")
-        winners = winners.unionByName(kept)
+    newest = pool.join(top, "id").where(F.col("_v") == F.col("_top"))
+    counted = newest.withColumn("_n", F.count("*").over(Window.partitionBy("id")))
+    winners = counted.where(F.col("_n") == 1).select(*columns)
+    conflicts = counted.where(F.col("_n") > 1).select(*columns)
     return winners, conflicts
 
 
-def crm_deals_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upsert the fetched deal records into an empty deal table and return the table."""
+def upsert_deals(spark: SparkSession, fetched: DataFrame, table: str, conflicts_path: str) -> DataFrame:
+    """Merge ``fetched`` into the deal table published at ``table``.
+
+    The current table and the current conflict report are read, merged with
+    ``merge_deals`` and both published as their next versions (readers switch
+    atomically; the versions being read are never overwritten). The conflict
+    report at ``conflicts_path`` lists the records of ids whose newest versions
+    disagree. Returns the new table."""
+    merged, conflicts = merge_deals(published_or_none(spark, table), fetched,
+                                    published_or_none(spark, conflicts_path))
+    publish_table(merged, table)
+    publish_table(conflicts, conflicts_path)
+    return read_published(spark, table)
+
+
+def crm_deals_upsert(spark: SparkSession, source_dir: str, table: str | None = None,
+                     conflicts_path: str | None = None) -> DataFrame:
+    """Upsert the fetched deal records into the deal table (a new one under the
+    shared working folder when ``table`` is not given) and return the table;
+    ids with conflicting versions go to the conflict report."""
     t = SourceTables.from_folder(spark, source_dir)
-    merged, _ = merge_deals(None, t.crm_deals)
-    return merged
+    table = table or scratch_path(spark, "crm_deal_table")
+    return upsert_deals(spark, t.crm_deals, table, conflicts_path or f"{table}_conflicts")
 
 
 # --- lookups ---------------------------------------------------------------------------

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantlens.session import scratch_path
 from tenantlens.sources.tables import SourceTables
 
 
@@ -32,8 +33,14 @@ def build_color_label_master(t: SourceTables) -> DataFrame:
                     name_in(F.col("names"), "ja").alias("name_ja"), name_in(F.col("names"), "en").alias("name_en")))
 
 
-def color_label_master(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_color_label_master(SourceTables.from_folder(spark, source_dir))
+def color_label_master(spark: SparkSession, source_dir: str, rejected_path: str | None = None) -> DataFrame:
+    """The label master. Labels rejected for a repeated translation are written
+    as their own report at ``rejected_path`` (a new folder under the shared
+    working folder when not given) so they can be fixed at the source."""
+    t = SourceTables.from_folder(spark, source_dir)
+    build_rejected_color_labels(t).write.mode("overwrite").parquet(
+        rejected_path or scratch_path(spark, "rejected_color_labels"))
+    return build_color_label_master(t)
 
 
 def build_rejected_color_labels(t: SourceTables) -> DataFrame:

@@ -19,6 +19,8 @@ from tenantlens.functions.labels import percent_half_up
 from tenantlens.operators.monthly import (login_days, monthly_login_measures, monthly_total_and_new, raw_range,
                                           shifted)
 from tenantlens.plans.common import default_tenant, resolve_run_date
+from tenantlens.session import scratch_path
+from tenantlens.sources.files import publish_table, read_published
 from tenantlens.sources.tables import SourceTables
 
 KINDS = config.OBJECT_KINDS
@@ -156,9 +158,14 @@ def build_scorecard_history(t: SourceTables, run_date: _dt.date, months: int = 1
             .agg(*[F.max(F.when(F.col("mi") == i, F.col("value"))).alias(f"m{i:02d}") for i in range(1, months + 1)]))
 
 
-def scorecard_history(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
+def scorecard_history(spark: SparkSession, source_dir: str, run_date=None, dataset: str | None = None) -> DataFrame:
+    """Compute the twelve-month matrix and publish it as the scorecard workbook
+    dataset at ``dataset`` (a new folder under the shared working folder when
+    not given). Returns the published version."""
     t = SourceTables.from_folder(spark, source_dir)
-    return build_scorecard_history(t, resolve_run_date(t, run_date))
+    target = dataset or scratch_path(spark, "scorecard_history_dataset")
+    publish_table(build_scorecard_history(t, resolve_run_date(t, run_date)), target)
+    return read_published(spark, target)
 
 
 def build_tenant_kpis(t: SourceTables, company_id: int, month: _dt.date) -> DataFrame:

@@ -123,3 +123,24 @@ def test_login_stream_restart_writes_each_login_once(spark, data_root):
     again = streams.login_stream_resolve(spark, source, checkpoint=checkpoint, out_path=out)
     assert again.count() == first
     assert again.select("log_id", "user_id").distinct().count() == first
+
+
+def test_deal_upsert_in_batches_equals_one_merge(spark):
+    from tenantlens.plans.ingest import merge_deals, upsert_deals
+    schema = "id bigint, name string, updatedAt string, amount bigint, customer struct<id:bigint,name:string>, " \
+             "phase struct<id:bigint,name:string>"
+    rows = [(1, "a", "2024-01-01T00:00:00+09:00", 10, None, (1, "Lead")),
+            (1, "a", "2024-01-02T00:00:00+09:00", 20, None, (2, "Won")),
+            (2, "b", "2024-01-01T00:00:00Z", 5, (7, "C"), None),
+            (2, "b", "2024-01-01T09:00:00+09:00", 6, (7, "C"), None),  # same instant, other content
+            (3, "c", "2024-03-01T00:00:00Z", 1, None, None)]
+    fetched = spark.createDataFrame(rows, schema)
+    base = new_dir()
+    table, conflicts = os.path.join(base, "deals"), os.path.join(base, "conflicts")
+    upsert_deals(spark, fetched.where("amount in (20, 5)"), table, conflicts)
+    upsert_deals(spark, fetched.where("amount not in (20, 5)"), table, conflicts)
+    out = upsert_deals(spark, fetched, table, conflicts)
+    once, _ = merge_deals(None, fetched)
+    assert sorted((r.id, r.amount) for r in out.collect()) == sorted((r.id, r.amount) for r in once.collect())
+    assert sorted((r.id, r.amount) for r in out.collect()) == [(1, 20), (3, 1)]
+    assert sorted((r.id, r.amount) for r in read_published(spark, conflicts).collect()) == [(2, 5), (2, 6)]
