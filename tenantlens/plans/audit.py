@@ -21,7 +21,7 @@ from tenantlens.functions.payload import normalized_email, payload_id, payload_t
 from tenantlens.functions.requests import describe_request
 from tenantlens.operators.monthly import raw_range, shifted
 from tenantlens.plans.common import default_tenant, log_date_range
-from tenantlens.session import scratch_path
+from tenantlens.session import materialize, scratch_path
 from tenantlens.sources.files import csv_sink
 from tenantlens.sources.lookups import checked_broadcast
 from tenantlens.sources.tables import SourceTables
@@ -103,7 +103,7 @@ def audit_trail(spark: SparkSession, source_dir: str, company_id=None, start=Non
     under ``out_dir``, or a new folder in the shared working folder, and
     returns the trail."""
     t = SourceTables.from_folder(spark, source_dir)
-    rows = build_audit_rows(t, *_params(t, company_id, start, end))
+    rows = materialize(build_audit_rows(t, *_params(t, company_id, start, end)))
     write_audit_copies(rows, out_dir or scratch_path(spark, "audit_trail"))
     return rows.select(*AUDIT_COLUMNS).distinct().orderBy("time")
 
@@ -119,8 +119,8 @@ def write_audit_copies(rows: DataFrame, out_dir: str) -> dict:
     """Write audit rows (from ``build_audit_rows``) as CSV twice: with the
     operation text, and with the url in its place followed by the endpoint
     dictionary's columns. Each copy holds identical rows once, ordered by time.
-    The tenant's rows are read twice rather than cached, since one tenant may
-    hold a large share of the log."""
+    Pass materialized rows (``session.materialize``) when the trail is also
+    used otherwise, so the log is scanned once."""
     with_operation = rows.select(*AUDIT_COLUMNS).distinct().orderBy("time")
     url_columns = [c if c != "operation" else "url" for c in AUDIT_COLUMNS]
     with_url = (rows.select(*url_columns, "endpoint_scope", F.col("operation").alias("operation_details"))
@@ -135,7 +135,7 @@ def export_audit_trail(spark: SparkSession, source_dir: str, out_dir: str, compa
                        shift_hours: int = config.CLOCK_SHIFT_HOURS) -> dict:
     """Write both CSV copies of a tenant's audit trail under ``out_dir``."""
     t = SourceTables.from_folder(spark, source_dir)
-    rows = build_audit_rows(t, *_params(t, company_id, start, end), shift_hours=shift_hours)
+    rows = materialize(build_audit_rows(t, *_params(t, company_id, start, end), shift_hours=shift_hours))
     return write_audit_copies(rows, out_dir)
 
 

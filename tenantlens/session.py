@@ -54,3 +54,13 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the shared folder for one run's output."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared folder and cut its lineage.
+
+    Used where one result feeds several outputs, so the source scans run once;
+    the data lives in ``spark.checkpoint.dir``, so lost executors do not force
+    a recomputation from the sources."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
