@@ -283,10 +283,19 @@ def endpoint_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_endpoint_counts(SourceTables.from_folder(spark, source_dir))
 
 
-def build_area_transfers_daily(t: SourceTables, run_date) -> DataFrame:
+def transfer_counts(t: SourceTables, run_date, scopes=("area", "company")) -> DataFrame:
+    """Distinct catalogued requests in the year to run_date counted per scope,
+    resolved area, company, day and operation: one scan of the log serves both
+    the area-level and the company-level reports."""
     first, last = trailing_year(run_date)
-    return (catalogued_requests(t, ("area",), first, last)
-            .groupBy("area_id", "day", "operation").agg(F.count("*").alias("count")))
+    return (catalogued_requests(t, scopes, first, last)
+            .groupBy("scope", "area_id", "company_id", "day", "operation").agg(F.count("*").alias("count")))
+
+
+def build_area_transfers_daily(t: SourceTables, run_date, counts: DataFrame | None = None) -> DataFrame:
+    counts = counts if counts is not None else transfer_counts(t, run_date, ("area",))
+    return (counts.where(F.col("scope") == "area")
+            .groupBy("area_id", "day", "operation").agg(F.sum("count").alias("count")))
 
 
 def area_transfers_daily(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
@@ -295,12 +304,12 @@ def area_transfers_daily(spark: SparkSession, source_dir: str, run_date=None) ->
     return build_area_transfers_daily(t, resolve_run_date(t, run_date))
 
 
-def build_company_transfers_daily(t: SourceTables, run_date) -> DataFrame:
-    first, last = trailing_year(run_date)
-    counts = (catalogued_requests(t, ("company",), first, last)
-              .groupBy("company_id", "day", "operation").agg(F.count("*").alias("count")))
+def build_company_transfers_daily(t: SourceTables, run_date, counts: DataFrame | None = None) -> DataFrame:
+    counts = counts if counts is not None else transfer_counts(t, run_date, ("company",))
+    per_company = (counts.where(F.col("scope") == "company")
+                   .groupBy("company_id", "day", "operation").agg(F.sum("count").alias("count")))
     rep = representative_area(t.companies, t.plants, t.plant_areas).select("company_id", "area_id")
-    return (counts.join(rep, "company_id", "left")
+    return (per_company.join(rep, "company_id", "left")
             .select("company_id", "area_id", "day", "operation", "count"))
 
 

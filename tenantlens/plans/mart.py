@@ -3,7 +3,8 @@ import/export measure as a column, zero-filled.
 
 The object and transfer measures are each aggregated to one row per
 (area, day) before the single left join to the calendar, so the calendar is
-joined twice regardless of how many measure columns there are. Area-less
+joined twice regardless of how many measure columns there are, and the log
+and the objects are each scanned once. Area-less
 calendar rows never match (NULL keys do not join) and get zeros.
 """
 
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tenantlens import config
 from tenantlens.plans.common import resolve_as_of, resolve_run_date
-from tenantlens.plans.daily import (build_area_calendar, build_area_transfers_daily, build_company_transfers_daily,
-                                    build_object_activity_daily)
+from tenantlens.operators.hierarchy import representative_area
+from tenantlens.plans.daily import build_area_calendar, build_object_activity_daily, transfer_counts
 from tenantlens.sources.lookups import endpoint_catalog
 from tenantlens.sources.tables import SourceTables
 
@@ -50,9 +51,15 @@ def build_daily_activity_mart(t: SourceTables, as_of, run_date, operations: list
     objects = activity.groupBy("area_id", "day").agg(*[
         F.sum(F.when((F.col("kind") == k) & (F.col("state") == s) & (F.col("platform") == p), F.col("count")))
         .alias(name) for name, k, s, p in life])
-    transfers = (build_area_transfers_daily(t, run_date).select("area_id", "day", "operation", "count")
-                 .unionByName(build_company_transfers_daily(t, run_date)
-                              .select("area_id", "day", "operation", "count"))
+    # Both scopes come from one scan of the log: area-level requests keep
+    # their resolved area, company-level ones are booked to the company's
+    # representative area, in one branch so the aggregate is computed once.
+    counts = transfer_counts(t, run_date)
+    rep = representative_area(t.companies, t.plants, t.plant_areas).select(
+        F.col("company_id").alias("_rep_company"), F.col("area_id").alias("_rep_area"))
+    booked = F.when(F.col("scope") == "area", F.col("area_id")).otherwise(F.col("_rep_area"))
+    transfers = (counts.join(rep, counts.company_id == rep._rep_company, "left")
+                 .select(booked.alias("area_id"), "day", "operation", "count")
                  .where(F.col("area_id").isNotNull())
                  .groupBy("area_id", "day")
                  .agg(*[F.sum(F.when(F.col("operation") == op, F.col("count"))).alias(op) for op in operations]))
