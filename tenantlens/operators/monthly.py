@@ -5,13 +5,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantlens import config
 from tenantlens.functions.dates import add_months_clamped, month_start, sunday_of
 from tenantlens.operators.logins import login_requests, non_staff_users, resolve_logins
-from tenantlens.operators.spines import running_total
 
 
 def shifted(ts: str, hours: int):
@@ -68,12 +67,25 @@ def monthly_total_and_new(facts: DataFrame, keys: list[str], ts_col: str, first:
     an opening balance, so ``total(m) - total(m-1) = new(m)`` holds exactly.
     """
     end = add_months_clamped(last, 1)
-    per_month = (facts.where(F.col(ts_col) < F.lit(
+    created = month_start(F.to_date(shifted(ts_col, shift_hours)))
+    # One aggregate per (keys, month), months before ``first`` folded into it
+    # as the opening balance; ``new`` leaves the folded history out. The spine
+    # keys and the running total both read this one aggregate, so the facts
+    # are scanned once.
+    folded = (facts.where(F.col(ts_col) < F.lit(
         _dt.datetime.combine(end, _dt.time()) - _dt.timedelta(hours=shift_hours)).cast("timestamp_ntz"))
-                 .groupBy(*keys, month_start(F.to_date(shifted(ts_col, shift_hours))).alias("month"))
-                 .agg(F.count("*").alias("n")))
-    spine = per_month.select(*keys).distinct().withColumn("month", F.explode(month_sequence(first, last)))
-    totals = running_total(spine, per_month, keys, "month", "n", first, "total")
-    new = per_month.where(F.col("month") >= F.lit(first)).withColumnRenamed("n", "new")
-    return (totals.join(new, [*keys, "month"], "left")
-            .withColumn("new", F.coalesce(F.col("new"), F.lit(0)).cast("bigint")))
+              .groupBy(*keys, F.greatest(created, F.lit(first)).alias("month"))
+              .agg(F.count("*").alias("n"), F.count_if(created >= F.lit(first)).alias("new")))
+    # The dense month rows come from the aggregate itself: each key's months
+    # (at most the months in [first, last]) are gathered into a map, and the
+    # month sequence is exploded against it, so no second branch re-reads the
+    # facts and the window runs on the partitioning of the key aggregate.
+    per_key = folded.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("month", F.struct("n", "new")))).alias("_m"))
+    cell = F.try_element_at(F.col("_m"), F.col("month"))
+    w = (Window.partitionBy(*keys).orderBy("month")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (per_key.select(*keys, "_m", F.explode(month_sequence(first, last)).alias("month"))
+            .select(*keys, "month",
+                    F.sum(F.coalesce(cell["n"], F.lit(0))).over(w).cast("bigint").alias("total"),
+                    F.coalesce(cell["new"], F.lit(0)).cast("bigint").alias("new")))
