@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantlens import config
@@ -56,19 +56,20 @@ def build_user_activity_log(t: SourceTables, as_of) -> DataFrame:
     first, last = trailing_year(as_of)
     logins = (resolve_logins(_distinct_logins(t, first, last), t.company_users)
               .withColumn("login_date", F.to_date("created_at")))
-    first_login = (logins.where(F.col("user_id").isNotNull())
-                   .groupBy("user_id", "login_date")
-                   .agg(F.min(F.struct("created_at", "log_id")).getField("log_id").alias("first_log_id")))
+    # The first login of each user-day, by (time, request id). Logins without a
+    # user each form their own window partition, so they never gather in one task.
+    solo = F.when(F.col("user_id").isNull(), F.col("log_id"))
+    w = Window.partitionBy("user_id", "login_date", solo).orderBy("created_at", "log_id")
+    ranked = logins.withColumn("is_first", F.col("user_id").isNotNull() & (F.row_number().over(w) == 1))
     notices = (t.company_logs.where((F.col("url") == config.NOTICE_URL) & F.col("company_user_id").isNotNull()
                                     & in_day_range("created_at", first, last))
                .select(F.col("company_user_id").alias("user_id"), F.to_date("created_at").alias("login_date"), "id")
                .distinct()
                .groupBy("user_id", "login_date").agg(F.count("*").alias("checks")))
-    credited = first_login.join(notices, ["user_id", "login_date"], "left")
-    return (logins.join(credited, ["user_id", "login_date"], "left")
+    return (ranked.join(notices, ["user_id", "login_date"], "left")
             .select("user_id", "login_date",
                     decode_platform(F.col("platform")).alias("platform"),
-                    F.when(F.col("log_id") == F.col("first_log_id"), F.coalesce(F.col("checks"), F.lit(0)))
+                    F.when(F.col("is_first"), F.coalesce(F.col("checks"), F.lit(0)))
                     .otherwise(F.lit(0)).cast("bigint").alias("notice_checks")))
 
 
