@@ -33,3 +33,20 @@ def test_no_python_udfs_in_reports(spark, data_root):
 def test_scorecard_history_scans_the_log_a_bounded_number_of_times(spark, data_root):
     text = plan_text(scorecard.scorecard_history(spark, os.path.join(data_root, "sf0.01")))
     assert text.count("company_logs.parquet") <= 2
+
+
+def _scans(df, table):
+    return plan_text(df).count(f"{table}.parquet")
+
+
+def test_large_tables_are_scanned_once_per_report(spark, data_root):
+    import datetime as dt
+    from tenantlens.sources.tables import SourceTables
+    t = SourceTables.from_folder(spark, os.path.join(data_root, "sf0.01"))
+    day = dt.date(2024, 12, 31)
+    assert _scans(mart.build_daily_activity_mart(t, day, day), "company_logs") == 1
+    assert _scans(mart.build_daily_activity_mart(t, day, day), "area_objects") == 1
+    assert _scans(scorecard.build_monthly_scorecard(t, dt.date(2024, 11, 1)), "area_objects") == 1
+    assert _scans(scorecard.build_scorecard_history(t, day), "area_objects") == 1
+    # Logins and notice checks are two different event types of the log.
+    assert _scans(daily.build_user_activity_log(t, day), "company_logs") == 2
