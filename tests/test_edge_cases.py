@@ -234,3 +234,34 @@ def test_widen_custom_fields_keeps_names_and_fills_blanks(spark):
     assert rows[1]["custom: [業種] "] == "製造" and rows[2]["custom: Rank"] == "" and rows[3]["custom: Rank"] == ""
     fixed = widen_custom_fields(df, names=["Missing"])
     assert [r["custom: Missing"] for r in fixed.collect()] == ["", "", ""]
+
+
+def test_login_streaks_runs_ties_and_current(tables):
+    from tenantlens.plans.engagement import build_login_streaks
+    users = [user(1, 1, "a@client.example"), user(2, 1, "b@client.example"),
+             user(3, 1, "s@staff.vendorhost.example"), user(4, None, "n@client.example"), user(5, 1, None)]
+
+    def login(i, email, ts):
+        return log(i, None, None, LOGIN, ts, '{"email": "%s"}' % email)
+
+    logs = [login(1, "a@client.example", T(2024, 1, 30, 9)), login(2, "A@Client.example ", T(2024, 1, 31, 9)),
+            login(3, "a@client.example", T(2024, 2, 1, 23)), login(3, "a@client.example", T(2024, 2, 1, 23)),
+            login(4, "a@client.example", T(2024, 2, 1, 8)),
+            login(5, "a@client.example", T(2024, 6, 10, 9)), login(6, "a@client.example", T(2024, 6, 11, 9)),
+            login(7, "a@client.example", T(2024, 6, 12, 9)),
+            login(8, "b@client.example", T(2024, 12, 30, 9)), login(9, "b@client.example", T(2024, 12, 31, 9)),
+            login(10, "b@client.example", T(2024, 3, 1, 9)), login(11, "b@client.example", T(2024, 3, 2, 9)),
+            login(12, "b@client.example", T(2023, 12, 30, 9)),  # the day before the trailing year
+            login(13, "s@staff.vendorhost.example", T(2024, 12, 31, 9)),
+            login(14, "n@client.example", T(2024, 12, 31, 9)),
+            login(15, "nobody@client.example", T(2024, 12, 31, 9)),
+            log(16, None, None, LOGIN, T(2024, 12, 31, 9), "not-json")]
+    t = tables(company_users=users, company_logs=logs)
+    rows = {r.user_id: r for r in build_login_streaks(t, DAY(2024, 12, 31)).collect()}
+    assert sorted(rows) == [1, 2, 4]
+    a, b, n = rows[1], rows[2], rows[4]
+    # 30 Jan - 1 Feb and 10 - 12 Jun are both three days; the later run wins the tie.
+    assert (a.login_days, a.longest_streak, a.longest_streak_end, a.current_streak, a.last_login) == \
+        (6, 3, DAY(2024, 6, 12), 0, DAY(2024, 6, 12))
+    assert (b.login_days, b.longest_streak, b.longest_streak_end, b.current_streak) == (4, 2, DAY(2024, 12, 31), 2)
+    assert n.company_id is None and (n.login_days, n.current_streak) == (1, 1)
