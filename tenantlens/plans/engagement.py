@@ -1,11 +1,13 @@
-"""Login habits per user: how many days a user logged in over the trailing
-year, the longest run of consecutive login days, and the run still going at
-the report date. Customer success uses it to tell habitual users from
-occasional ones.
-
-Logins are matched to non-staff users by payload e-mail (as in the monthly
-scorecard) and reduced to distinct user-days before any window, so the
-per-user window holds at most one row per day of the period.
+"""Engagement trends for customer success and dashboards.
+
+* Login streaks: per user, login days over the trailing year, the longest run
+  of consecutive login days and the run still going at the report date, to
+  tell habitual users from occasional ones. Logins are matched to non-staff
+  users by payload e-mail (as in the monthly scorecard) and reduced to
+  distinct user-days before any window, so the per-user window holds at most
+  one row per day of the period.
+* Object lifecycle by month: per company, kind and month, objects created,
+  last edited and soft-deleted, from one scan of the objects.
 """
 
 from __future__ import annotations
@@ -15,7 +17,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantlens.functions.dates import month_start
 from tenantlens.operators.activity import consecutive_runs
+from tenantlens.operators.objects import lifecycle_flags
 from tenantlens.operators.monthly import login_days
 from tenantlens.plans.common import resolve_as_of
 from tenantlens.plans.daily import trailing_year
@@ -46,3 +50,33 @@ def build_login_streaks(t: SourceTables, as_of) -> DataFrame:
 def login_streaks(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     t = SourceTables.from_folder(spark, source_dir)
     return build_login_streaks(t, resolve_as_of(t, as_of))
+
+
+def build_object_lifecycle_monthly(t: SourceTables) -> DataFrame:
+    """Per company, kind and month with any event: objects created in the
+    month, objects whose last edit (updated and not deleted, as in the
+    lifecycle counts) falls in it, and objects soft-deleted in it. Objects in
+    areas outside the plant hierarchy have no company and are left out.
+
+    Each object yields one row per event it has (at most three), tagged with
+    the event's month; one grouped aggregate counts them."""
+    areas = t.plant_areas.select(F.col("id").alias("plant_area_id"), "plant_id")
+    plants = t.plants.select(F.col("id").alias("plant_id"), "company_id")
+    objs = lifecycle_flags(t.area_objects.select("kind", "plant_area_id", "created_at", "updated_at", "deleted_at",
+                                                 "position_x"))
+    events = F.array_compact(F.array(
+        F.struct(F.lit("created").alias("event"), month_start(F.to_date("created_at")).alias("month")),
+        F.when(F.col("is_updated"), F.struct(F.lit("edited").alias("event"),
+                                             month_start(F.to_date("updated_at")).alias("month"))),
+        F.when(F.col("is_deleted"), F.struct(F.lit("deleted").alias("event"),
+                                             month_start(F.to_date("deleted_at")).alias("month")))))
+    return (objs.join(areas, "plant_area_id").join(plants, "plant_id")
+            .select("company_id", "kind", F.inline(events))
+            .groupBy("company_id", "kind", "month")
+            .agg(F.count_if(F.col("event") == "created").alias("created"),
+                 F.count_if(F.col("event") == "edited").alias("edited"),
+                 F.count_if(F.col("event") == "deleted").alias("deleted")))
+
+
+def object_lifecycle_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build_object_lifecycle_monthly(SourceTables.from_folder(spark, source_dir))

@@ -265,3 +265,18 @@ def test_login_streaks_runs_ties_and_current(tables):
         (6, 3, DAY(2024, 6, 12), 0, DAY(2024, 6, 12))
     assert (b.login_days, b.longest_streak, b.longest_streak_end, b.current_streak) == (4, 2, DAY(2024, 12, 31), 2)
     assert n.company_id is None and (n.login_days, n.current_streak) == (1, 1)
+
+
+def test_object_lifecycle_monthly_books_each_event_to_its_month(tables):
+    from tenantlens.plans.engagement import build_object_lifecycle_monthly
+    objs = [obj(1, "marker", 10, 1, T(2024, 1, 5)),
+            obj(2, "marker", 10, 1, T(2024, 1, 6), updated=T(2024, 3, 1)),
+            obj(3, "marker", 10, 1, T(2024, 1, 7), updated=T(2024, 2, 1), deleted=T(2024, 2, 1)),
+            obj(4, "machine", 10, None, T(2024, 2, 9), position=1.5),
+            obj(5, "marker", 99, 1, T(2024, 1, 5))]  # area outside the hierarchy
+    t = tables(companies=[(1, "C", T(2020, 1, 1))], plants=[(100, 1, "P")], plant_areas=[(10, 100, "A")],
+               area_objects=objs)
+    got = {(r.kind, r.month): (r.created, r.edited, r.deleted)
+           for r in build_object_lifecycle_monthly(t).collect()}
+    assert got == {("marker", DAY(2024, 1, 1)): (3, 0, 0), ("marker", DAY(2024, 2, 1)): (0, 0, 1),
+                   ("marker", DAY(2024, 3, 1)): (0, 1, 0), ("machine", DAY(2024, 2, 1)): (1, 0, 0)}
