@@ -72,3 +72,20 @@ def test_notice_credit_keeps_each_user_day_total(extract):
                .distinct().groupBy("user_id", "login_date").agg(F.count("*").alias("checks")))
     joined = credited.join(notices, ["user_id", "login_date"], "left")
     assert joined.where(F.col("credited") != F.coalesce(F.col("checks"), F.lit(0))).count() == 0
+
+
+def test_deal_upsert_is_independent_of_batching_and_order(spark, extract):
+    import tempfile
+
+    from tenantlens.plans.ingest import merge_deals, upsert_deals
+    deals = extract.crm_deals
+    once, once_conflicts = merge_deals(None, deals)
+    expected = sorted(rows_of_spark(once), key=repr)
+    batches = deals.randomSplit([1.0, 1.0, 1.0], seed=7)
+    for order in (batches, list(reversed(batches))):
+        base = tempfile.mkdtemp(prefix="deal-table-")
+        table, conflicts = os.path.join(base, "deals"), os.path.join(base, "conflicts")
+        for batch in order:
+            out = upsert_deals(spark, batch, table, conflicts)
+        out = upsert_deals(spark, deals, table, conflicts)  # merging everything again changes nothing
+        assert sorted(rows_of_spark(out), key=repr) == expected
