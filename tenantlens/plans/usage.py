@@ -13,6 +13,7 @@ from tenantlens.functions.dates import month_start
 from tenantlens.functions.labels import decode_platform, is_staff_email
 from tenantlens.operators.logins import session_users
 from tenantlens.plans.common import resolve_as_of
+from tenantlens.session import materialize
 from tenantlens.sources.tables import SourceTables
 
 
@@ -99,8 +100,10 @@ def build_approx_monthly_active_users(t: SourceTables, rsd: float = 0.01, exact_
     """
     sessions = session_users(t.company_logs, None).select(
         "company_id", "company_user_id", month_start(F.to_date("created_at")).alias("month"))
-    est = sessions.groupBy("company_id", "month").agg(
-        F.approx_count_distinct("company_user_id", rsd).alias("estimate"))
+    # One row per company and month; materialized so that choosing the small
+    # groups and attaching their exact counts reuse it instead of re-reading the log.
+    est = materialize(sessions.groupBy("company_id", "month").agg(
+        F.approx_count_distinct("company_user_id", rsd).alias("estimate")))
     small = est.where(F.col("estimate") < exact_below).select("company_id", "month")
     exact = (sessions.join(small, ["company_id", "month"], "left_semi").distinct()
              .groupBy("company_id", "month").agg(F.count("*").alias("exact")))
