@@ -19,7 +19,7 @@ from tenantlens.functions.dates import parse_date_value
 from tenantlens.functions.labels import decode_platform
 from tenantlens.functions.payload import normalized_email, payload_id, payload_text
 from tenantlens.functions.requests import describe_request
-from tenantlens.operators.monthly import raw_range, shifted
+from tenantlens.operators.monthly import shifted
 from tenantlens.plans.common import default_tenant, log_date_range
 from tenantlens.session import materialize, scratch_path
 from tenantlens.sources.files import csv_sink
@@ -46,8 +46,7 @@ def with_target_names(logs: DataFrame, plants: DataFrame, areas: DataFrame) -> D
 def _tenant_requests(t: SourceTables, company_id: int, start: _dt.date, end: _dt.date, shift_hours: int) -> DataFrame:
     """The tenant's requests united with logins by the tenant's users, with
     ``time`` on the shifted clock and its date in [start, end]."""
-    window = raw_range("created_at", start, end + _dt.timedelta(days=1), shift_hours)
-    logs = t.company_logs.where(window)
+    logs = t.logs_between(start, end, shift_hours)
     own = logs.where(F.col("company_id") == company_id)
     tenant_users = (t.company_users.where((F.col("company_id") == company_id) & F.col("email").isNotNull())
                     .select(normalized_email(F.col("email")).alias("_key"), F.col("company_id").alias("_cid")))
@@ -151,9 +150,7 @@ def request_descriptions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_tenant_usage_export(t: SourceTables, company_id: int, start, end) -> DataFrame:
     """Raw request rows of one tenant in [start, end] with user names."""
-    logs = (t.company_logs.where((F.col("company_id") == company_id)
-                                 & raw_range("created_at", start, end + _dt.timedelta(days=1)))
-            .dropDuplicates(["id"]))
+    logs = t.logs_between(start, end).where(F.col("company_id") == company_id).dropDuplicates(["id"])
     users = t.company_users.select(F.col("id").alias("company_user_id"), F.col("name").alias("user_name"))
     return (logs.join(users, "company_user_id", "left")
             .select("id", F.col("created_at").alias("time"), F.col("company_user_id").alias("user_id"),

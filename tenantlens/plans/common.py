@@ -17,7 +17,10 @@ def latest_log_date(t: SourceTables) -> _dt.date:
     the date filters reach the scans.
     """
     if t.memo.get("latest_log_date") is None:
-        t.memo["latest_log_date"] = t.company_logs.agg(F.max(F.to_date("created_at"))).first()[0]
+        logs = t.company_logs
+        # Over a date-partitioned log table the partition column holds the date.
+        newest = F.max("log_date") if "log_date" in logs.columns else F.max(F.to_date("created_at"))
+        t.memo["latest_log_date"] = logs.agg(newest).first()[0]
     value = t.memo["latest_log_date"]
     if value is None:
         raise ValueError("the request log is empty; pass as_of explicitly")

@@ -32,9 +32,7 @@ def trailing_year(as_of: _dt.date) -> tuple[_dt.date, _dt.date]:
 
 
 def _distinct_logins(t: SourceTables, first=None, last=None) -> DataFrame:
-    logs = t.company_logs
-    if first is not None:
-        logs = logs.where(in_day_range("created_at", first, last))
+    logs = t.company_logs if first is None else t.logs_between(first, last)
     return login_requests(logs).dropDuplicates(["log_id"])
 
 
@@ -61,8 +59,8 @@ def build_user_activity_log(t: SourceTables, as_of) -> DataFrame:
     solo = F.when(F.col("user_id").isNull(), F.col("log_id"))
     w = Window.partitionBy("user_id", "login_date", solo).orderBy("created_at", "log_id")
     ranked = logins.withColumn("is_first", F.col("user_id").isNotNull() & (F.row_number().over(w) == 1))
-    notices = (t.company_logs.where((F.col("url") == config.NOTICE_URL) & F.col("company_user_id").isNotNull()
-                                    & in_day_range("created_at", first, last))
+    notices = (t.logs_between(first, last).where((F.col("url") == config.NOTICE_URL)
+                                                 & F.col("company_user_id").isNotNull())
                .select(F.col("company_user_id").alias("user_id"), F.to_date("created_at").alias("login_date"), "id")
                .distinct()
                .groupBy("user_id", "login_date").agg(F.count("*").alias("checks")))
@@ -81,7 +79,7 @@ def user_activity_log(spark: SparkSession, source_dir: str, as_of=None) -> DataF
 def build_user_login_days(t: SourceTables, as_of) -> DataFrame:
     """Distinct (user, login date) in the trailing year, unknown users as NULL."""
     first, last = trailing_year(as_of)
-    logins = login_requests(t.company_logs.where(in_day_range("created_at", first, last)))
+    logins = login_requests(t.logs_between(first, last))
     return (resolve_logins(logins, t.company_users)
             .select("user_id", F.to_date("created_at").alias("login_date")).distinct())
 
@@ -260,9 +258,7 @@ def lifecycle_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def catalogued_requests(t: SourceTables, scopes=("area", "company"), first=None, last=None) -> DataFrame:
     """Distinct requests to catalogued import/export URLs with their scope,
     operation, day and resolved area (column first, then payload)."""
-    logs = t.company_logs
-    if first is not None:
-        logs = logs.where(in_day_range("created_at", first, last))
+    logs = t.company_logs if first is None else t.logs_between(first, last)
     catalog = checked_broadcast(endpoint_catalog(t.endpoints, scopes))
     return (logs.join(catalog, "url")
             .select("id", "scope", "operation", "company_id", F.to_date("created_at").alias("day"),

@@ -35,7 +35,7 @@ def build_login_streaks(t: SourceTables, as_of) -> DataFrame:
     and its last day, the run that includes ``as_of`` (0 when the user did not
     log in on ``as_of``), and the last login date."""
     first, last = trailing_year(as_of)
-    days = login_days(t.company_logs, t.company_users, first, last + _dt.timedelta(days=1))
+    days = login_days(t.logs_between(first, last), t.company_users, first, last + _dt.timedelta(days=1))
     runs = consecutive_runs(days, ["company_id", "user_id"])
     return (runs.groupBy("company_id", "user_id")
             .agg(F.sum("run_days").cast("bigint").alias("login_days"),

@@ -65,7 +65,8 @@ def scorecard_wide(t: SourceTables, first: _dt.date, last: _dt.date, shift_hours
                                   "created_at", first, last, shift_hours).withColumnsRenamed(
         {"total": "users_total", "new": "users_new"})
     logins = monthly_login_measures(
-        login_days(t.company_logs, t.company_users, first, end, shift_hours))
+        login_days(t.logs_between(first, end - _dt.timedelta(days=1), shift_hours), t.company_users, first, end,
+                   shift_hours))
     objs = monthly_total_and_new(_objects_by_company(t, config.STAFF_EMAIL_HOST if exclude_staff_objects else None),
                                  ["company_id", "kind"], "created_at", first, last, shift_hours)
     obj_wide = objs.groupBy("company_id", "month").agg(
@@ -226,7 +227,8 @@ def build_period_ratio(t: SourceTables, first: _dt.date, last: _dt.date) -> Data
     """Company x every month in range: distinct login users and the half-up
     percent of the previous calendar month's users."""
     prev = add_months_clamped(first, -1)
-    days = login_days(t.company_logs, t.company_users, prev, add_months_clamped(last, 1))
+    end = add_months_clamped(last, 1)
+    days = login_days(t.logs_between(prev, end - _dt.timedelta(days=1)), t.company_users, prev, end)
     counts = (days.select("company_id", "user_id", F.trunc("day", "month").alias("month")).distinct()
               .groupBy("company_id", "month").agg(F.count("*").alias("users")))
     active = counts.where(F.col("month") >= F.lit(first)).select("company_id").distinct()

@@ -37,7 +37,7 @@ def _weekly_trend(t: SourceTables, rows: DataFrame, as_of: _dt.date, sunday: boo
     bucket = sunday_of if sunday else monday_of
     window_end = last + _dt.timedelta(days=6)
 
-    sessions = session_users(t.company_logs.where(in_day_range("created_at", first, window_end)), None)
+    sessions = session_users(t.logs_between(first, window_end), None)
     users = (sessions.select("company_id", "company_user_id", bucket(F.to_date("created_at")).alias("wk"))
              .distinct().groupBy("company_id", "wk").agg(F.count("*").alias("users")))
     objects = (t.area_objects.where(in_day_range("created_at", first, window_end) & F.col("kind").isin(*KINDS))

@@ -7,9 +7,11 @@ columns and pushes the filters of each report into the Parquet scan.
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 REF = "struct<id:bigint,name:string>"
 CUSTOM = ("array<struct<name:string,value:string,text:string,number:bigint,"
@@ -58,25 +60,49 @@ class SourceTables:
     ``SourceTables(spark, {"companies": df, ...})`` wraps frames built in memory.
     """
 
-    def __init__(self, spark: SparkSession, frames: dict | None = None, folder: str | None = None):
+    def __init__(self, spark: SparkSession, frames: dict | None = None, folder: str | None = None,
+                 log_table: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.log_table = log_table
         self._frames = dict(frames or {})
         # Scalars derived from these tables (newest log date, freshness row),
         # computed once per catalog so that reports sharing it scan once.
         self.memo: dict = {}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "SourceTables":
-        return cls(spark, folder=folder)
+    def from_folder(cls, spark: SparkSession, folder: str, log_table: str | None = None) -> "SourceTables":
+        """Tables from ``<folder>/<name>.parquet``. With ``log_table`` the request
+        log is read from the de-duplicated table partitioned by ``log_date``
+        that log ingest writes, so date-bounded reports prune its partitions."""
+        return cls(spark, folder=folder, log_table=log_table)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self.folder is None:
+            if name == "company_logs" and self.log_table is not None:
+                columns = [field.split()[0] for field in SCHEMAS[name].split(", ")]
+                self._frames[name] = self.spark.read.parquet(self.log_table).select(*columns, "log_date")
+            elif self.folder is None:
                 raise KeyError(f"table {name!r} was not given")
-            self._frames[name] = read_table(self.spark, self.folder, name)
+            else:
+                self._frames[name] = read_table(self.spark, self.folder, name)
         return self._frames[name]
 
+    def logs_between(self, first: _dt.date, last: _dt.date, shift_hours: int = 0) -> DataFrame:
+        """Requests whose time, moved by ``shift_hours``, falls on a date in
+        [first, last]. The bounds are applied to the stored timestamp so they
+        reach the scan; over a date-partitioned log table the matching
+        ``log_date`` range prunes partitions too."""
+        lo = _dt.datetime.combine(first, _dt.time()) - _dt.timedelta(hours=shift_hours)
+        hi = _dt.datetime.combine(last + _dt.timedelta(days=1), _dt.time()) - _dt.timedelta(hours=shift_hours)
+        logs = self.company_logs
+        bounded = logs.where((F.col("created_at") >= F.lit(lo).cast("timestamp_ntz"))
+                             & (F.col("created_at") < F.lit(hi).cast("timestamp_ntz")))
+        if "log_date" in logs.columns:
+            last_day = (hi - _dt.timedelta(microseconds=1)).date()
+            bounded = bounded.where(F.col("log_date").between(F.lit(lo.date()), F.lit(last_day)))
+        return bounded
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
@@ -86,4 +112,4 @@ class SourceTables:
         """A copy whose named tables are replaced by the given frames."""
         merged = dict(self._frames)
         merged.update(frames)
-        return SourceTables(self.spark, merged, self.folder)
+        return SourceTables(self.spark, merged, self.folder, self.log_table)

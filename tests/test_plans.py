@@ -50,3 +50,34 @@ def test_large_tables_are_scanned_once_per_report(spark, data_root):
     assert _scans(scorecard.build_scorecard_history(t, day), "area_objects") == 1
     # Logins and notice checks are two different event types of the log.
     assert _scans(daily.build_user_activity_log(t, day), "company_logs") == 2
+
+
+def test_reports_over_the_ingested_log_prune_dates_and_agree(spark, data_root, tmp_path):
+    import datetime as dt
+
+    from tenantlens.plans import audit, engagement, weekly
+    from tenantlens.plans.ingest import ingest_logs
+    from tenantlens.sources.tables import SourceTables
+    from tests.frames import rows_of_spark
+    folder = os.path.join(data_root, "sf0.01")
+    raw = SourceTables.from_folder(spark, folder)
+    table = str(tmp_path / "log_table")
+    ingest_logs(raw.company_logs, table, str(tmp_path / "quarantine"))
+    ingested = SourceTables.from_folder(spark, folder, log_table=table)
+    day = dt.date(2024, 12, 31)
+    builds = [
+        lambda t: snapshot.build_access_snapshot(t, day, day),
+        lambda t: daily.build_user_activity_log(t, day),
+        lambda t: weekly.build_weekly_trend(t, day),
+        lambda t: scorecard.build_monthly_scorecard(t, dt.date(2024, 11, 1)),
+        lambda t: audit.build_audit_trail(t, 1001, dt.date(2024, 6, 1), dt.date(2024, 6, 30)),
+        lambda t: engagement.build_login_streaks(t, day),
+        lambda t: mart.build_daily_activity_mart(t, day, day),
+    ]
+    for build in builds:
+        scans = [line for line in plan_text(build(ingested)).splitlines() if "log_date" in line and "Scan" in line]
+        assert scans, plan_text(build(ingested))[:3000]
+        assert all("PartitionFilters: [isnotnull(log_date" in line for line in scans), scans
+        assert sorted(rows_of_spark(build(ingested)), key=repr) == sorted(rows_of_spark(build(raw)), key=repr)
+    from tenantlens.plans.common import latest_log_date
+    assert latest_log_date(ingested) == latest_log_date(raw)
