@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tenantlens import config
 from tenantlens.functions.dates import add_months_clamped
-from tenantlens.functions.labels import decode_platform, endpoint_name, is_staff_email, staff_flag, strip_newlines
+from tenantlens.functions.labels import decode_platform, is_staff_email, staff_flag, strip_newlines
 from tenantlens.functions.payload import is_json_object, payload_id
 from tenantlens.operators.activity import in_day_range
 from tenantlens.operators.hierarchy import area_rows, representative_area, snapshot_areas

@@ -55,7 +55,7 @@ def publish_dataset(spark: SparkSession, source_dir: str, target: str | None = N
     return read_published(spark, target)
 
 
-def _run_steps(spark: SparkSession, steps, stop_on_failure: bool) -> DataFrame:
+def run_publish_steps(spark: SparkSession, steps, stop_on_failure: bool) -> DataFrame:
     """Run (name, build, target) steps in order, publishing each result; returns a status table."""
     status = []
     failed = False
@@ -76,13 +76,15 @@ def dashboard_refresh(spark: SparkSession, source_dir: str, target_dir: str | No
     """Compute and publish the access snapshot, then the weekly trend; a failure
     of the first does not stop the second. Returns one status row per dataset."""
     target_dir = target_dir or scratch_path(spark, "dashboards")
+    # One catalog for both steps: the newest log date is found once and shared.
+    t = SourceTables.from_folder(spark, source_dir)
     steps = [
-        ("access_snapshot", lambda: snapshot.access_snapshot_report(spark, source_dir, as_of=as_of),
+        ("access_snapshot", lambda: snapshot.access_snapshot_of(t, as_of),
          os.path.join(target_dir, "access_snapshot")),
-        ("weekly_trend", lambda: weekly.weekly_trend(spark, source_dir, as_of=as_of),
+        ("weekly_trend", lambda: weekly.build_weekly_trend(t, resolve_as_of(t, as_of)),
          os.path.join(target_dir, "weekly_trend")),
     ]
-    return _run_steps(spark, steps, stop_on_failure=False)
+    return run_publish_steps(spark, steps, stop_on_failure=False)
 
 
 def crm_sync_chain(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -99,4 +101,4 @@ def crm_sync_chain(spark: SparkSession, source_dir: str, target_dir: str | None
          os.path.join(target_dir, "deals")),
         ("crm_actions", lambda: crm.crm_actions_flat(spark, source_dir), os.path.join(target_dir, "actions")),
     ]
-    return _run_steps(spark, steps, stop_on_failure=True)
+    return run_publish_steps(spark, steps, stop_on_failure=True)

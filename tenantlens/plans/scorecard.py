@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from tenantlens import config
 from tenantlens.functions.dates import add_months_clamped, calendar_rows, days_in_month, parse_date_value
 from tenantlens.functions.labels import percent_half_up
-from tenantlens.operators.monthly import (login_days, monthly_login_measures, monthly_total_and_new, raw_range,
-                                          shifted)
+from tenantlens.operators.monthly import login_days, monthly_login_measures, monthly_total_and_new
 from tenantlens.plans.common import default_tenant, resolve_run_date
 from tenantlens.session import scratch_path
 from tenantlens.sources.files import publish_table, read_published

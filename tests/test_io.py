@@ -144,3 +144,29 @@ def test_deal_upsert_in_batches_equals_one_merge(spark):
     assert sorted((r.id, r.amount) for r in out.collect()) == sorted((r.id, r.amount) for r in once.collect())
     assert sorted((r.id, r.amount) for r in out.collect()) == [(1, 20), (3, 1)]
     assert sorted((r.id, r.amount) for r in read_published(spark, conflicts).collect()) == [(2, 5), (2, 6)]
+
+
+def test_publish_steps_continue_or_stop_after_a_failure(spark):
+    from tenantlens.plans.export import run_publish_steps
+    base = new_dir()
+
+    def broken():
+        raise RuntimeError("made-up failure for the test")
+
+    steps = [("first", broken, os.path.join(base, "a")), ("second", lambda: spark.range(2), os.path.join(base, "b"))]
+    keep_going = {r.dataset: r.status for r in run_publish_steps(spark, steps, stop_on_failure=False).collect()}
+    assert keep_going == {"first": "failed", "second": "published"}
+    assert read_published(spark, os.path.join(base, "b")).count() == 2
+    stopped = {r.dataset: r.status for r in run_publish_steps(spark, steps, stop_on_failure=True).collect()}
+    assert stopped == {"first": "failed", "second": "skipped"}
+
+
+def test_dashboard_refresh_publishes_both_datasets(spark, data_root):
+    from tenantlens.plans import export, snapshot
+    target = new_dir()
+    status = {r.dataset: r.status for r in export.dashboard_refresh(spark, os.path.join(data_root, "sf0.01"),
+                                                                     target).collect()}
+    assert status == {"access_snapshot": "published", "weekly_trend": "published"}
+    published = read_published(spark, os.path.join(target, "access_snapshot"))
+    direct = snapshot.access_snapshot_report(spark, os.path.join(data_root, "sf0.01"))
+    assert published.count() == direct.count() and published.exceptAll(direct).count() == 0
