@@ -61,27 +61,34 @@ class SourceTables:
     """
 
     def __init__(self, spark: SparkSession, frames: dict | None = None, folder: str | None = None,
-                 log_table: str | None = None):
+                 log_table: str | None = None, object_table: str | None = None):
         self.spark = spark
         self.folder = folder
         self.log_table = log_table
+        self.object_table = object_table
         self._frames = dict(frames or {})
         # Scalars derived from these tables (newest log date, freshness row),
         # computed once per catalog so that reports sharing it scan once.
         self.memo: dict = {}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, log_table: str | None = None) -> "SourceTables":
+    def from_folder(cls, spark: SparkSession, folder: str, log_table: str | None = None,
+                    object_table: str | None = None) -> "SourceTables":
         """Tables from ``<folder>/<name>.parquet``. With ``log_table`` the request
         log is read from the de-duplicated table partitioned by ``log_date``
-        that log ingest writes, so date-bounded reports prune its partitions."""
-        return cls(spark, folder=folder, log_table=log_table)
+        that log ingest writes, so date-bounded reports prune its partitions;
+        with ``object_table`` the objects come from the table partitioned by
+        ``kind`` that object ingest writes, so reports of some kinds read only
+        those partitions."""
+        return cls(spark, folder=folder, log_table=log_table, object_table=object_table)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
+            columns = [field.split()[0] for field in SCHEMAS[name].split(", ")]
             if name == "company_logs" and self.log_table is not None:
-                columns = [field.split()[0] for field in SCHEMAS[name].split(", ")]
                 self._frames[name] = self.spark.read.parquet(self.log_table).select(*columns, "log_date")
+            elif name == "area_objects" and self.object_table is not None:
+                self._frames[name] = self.spark.read.parquet(self.object_table).select(*columns)
             elif self.folder is None:
                 raise KeyError(f"table {name!r} was not given")
             else:
@@ -112,4 +119,4 @@ class SourceTables:
         """A copy whose named tables are replaced by the given frames."""
         merged = dict(self._frames)
         merged.update(frames)
-        return SourceTables(self.spark, merged, self.folder, self.log_table)
+        return SourceTables(self.spark, merged, self.folder, self.log_table, self.object_table)

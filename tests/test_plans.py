@@ -56,14 +56,15 @@ def test_reports_over_the_ingested_log_prune_dates_and_agree(spark, data_root, t
     import datetime as dt
 
     from tenantlens.plans import audit, engagement, weekly
-    from tenantlens.plans.ingest import ingest_logs
+    from tenantlens.plans.ingest import ingest_logs, ingest_objects
     from tenantlens.sources.tables import SourceTables
     from tests.frames import rows_of_spark
     folder = os.path.join(data_root, "sf0.01")
     raw = SourceTables.from_folder(spark, folder)
-    table = str(tmp_path / "log_table")
+    table, objects = str(tmp_path / "log_table"), str(tmp_path / "object_table")
     ingest_logs(raw.company_logs, table, str(tmp_path / "quarantine"))
-    ingested = SourceTables.from_folder(spark, folder, log_table=table)
+    ingest_objects(raw.area_objects, objects, str(tmp_path / "object_quarantine"))
+    ingested = SourceTables.from_folder(spark, folder, log_table=table, object_table=objects)
     day = dt.date(2024, 12, 31)
     builds = [
         lambda t: snapshot.build_access_snapshot(t, day, day),
@@ -81,3 +82,10 @@ def test_reports_over_the_ingested_log_prune_dates_and_agree(spark, data_root, t
         assert sorted(rows_of_spark(build(ingested)), key=repr) == sorted(rows_of_spark(build(raw)), key=repr)
     from tenantlens.plans.common import latest_log_date
     assert latest_log_date(ingested) == latest_log_date(raw)
+    # Area recovery reads only the marker partition of the object table.
+    from tenantlens.operators.hierarchy import marker_areas_by_company
+    scans = [line for line in plan_text(marker_areas_by_company(ingested.area_objects, ingested.company_users))
+             .splitlines() if "Scan" in line and "kind" in line]
+    assert scans and all("PartitionFilters: [isnotnull(kind" in line and "marker" in line for line in scans), scans
+    assert (sorted(rows_of_spark(daily.build_object_master(ingested)), key=repr)
+            == sorted(rows_of_spark(daily.build_object_master(raw)), key=repr))
