@@ -170,3 +170,44 @@ def test_dashboard_refresh_publishes_both_datasets(spark, data_root):
     published = read_published(spark, os.path.join(target, "access_snapshot"))
     direct = snapshot.access_snapshot_report(spark, os.path.join(data_root, "sf0.01"))
     assert published.count() == direct.count() and published.exceptAll(direct).count() == 0
+
+
+def _feed_file(df, staging, target):
+    """Write ``df`` as one Parquet file named ``target`` (a file the stream picks up)."""
+    import glob
+    import shutil
+    df.coalesce(1).write.parquet(staging)
+    part = [p for p in glob.glob(os.path.join(staging, "part-*")) if p.endswith(".parquet")][0]
+    shutil.copy(part, target)
+
+
+@pytest.mark.parametrize("name", ["session_stream_daily_active", "transfer_stream_counts"])
+def test_streams_resume_after_a_stop_without_loss_or_double_counting(spark, data_root, name):
+    import shutil
+
+    from tenantlens.plans.common import reference_sql
+    from tenantlens.sources.tables import read_table
+    from tests.frames import compare, duck
+    folder = os.path.join(data_root, "sf0.01")
+    feed, staging = new_dir(), new_dir()
+    for static in ("company_users", "endpoints"):
+        shutil.copy(os.path.join(folder, f"{static}.parquet"), os.path.join(feed, f"{static}.parquet"))
+    logs = read_table(spark, folder, "company_logs")
+    cut = logs.agg(F.percentile_approx("id", 0.5, 10000)).first()[0]
+    first, later = logs.where(F.col("id") <= cut), logs.where(F.col("id") > cut)
+    replay = logs.where((F.col("id") <= cut) & (F.col("id") > cut - 200))  # part of the first file sent again
+    job = getattr(streams, name)
+    out, checkpoint = os.path.join(new_dir(), "out"), os.path.join(new_dir(), "cp")
+    _feed_file(first, os.path.join(staging, "a"), os.path.join(feed, "company_logs-1.parquet"))
+    job(spark, feed, checkpoint=checkpoint, out_path=out).count()
+    _feed_file(later.unionByName(replay), os.path.join(staging, "b"), os.path.join(feed, "company_logs-2.parquet"))
+    result = job(spark, feed, checkpoint=checkpoint, out_path=out)
+    assert compare(result, duck(folder), reference_sql(name)) is None
+    # The second run resumed from the checkpoint: over all batches, each input file was read once.
+    seen = []
+    log_dir = os.path.join(checkpoint, "sources", "0")
+    for entry in sorted(f for f in os.listdir(log_dir) if f.isdigit()):
+        with open(os.path.join(log_dir, entry), encoding="utf-8") as handle:
+            seen += [os.path.basename(line.split('"path":"')[1].split('"')[0])
+                     for line in handle if '"path":"' in line]
+    assert sorted(seen) == ["company_logs-1.parquet", "company_logs-2.parquet"]
