@@ -211,3 +211,41 @@ def test_streams_resume_after_a_stop_without_loss_or_double_counting(spark, data
             seen += [os.path.basename(line.split('"path":"')[1].split('"')[0])
                      for line in handle if '"path":"' in line]
     assert sorted(seen) == ["company_logs-1.parquet", "company_logs-2.parquet"]
+
+
+def test_published_activity_summary_matches_a_brute_force_count(spark, data_root):
+    import pandas as pd
+
+    from tenantlens.plans import export
+    folder = os.path.join(data_root, "sf0.01")
+    got = {r.company_id: (r.company_name, r.requests, r.last_request_date)
+           for r in export.publish_dataset(spark, folder, os.path.join(new_dir(), "summary")).collect()}
+    logs = pd.read_parquet(os.path.join(folder, "company_logs.parquet"), columns=["id", "company_id", "created_at"])
+    logs = logs[logs["company_id"].notna()].drop_duplicates("id")
+    per = logs.groupby("company_id").agg(requests=("id", "size"), last=("created_at", "max"))
+    companies = pd.read_parquet(os.path.join(folder, "companies.parquet"), columns=["id", "name"])
+    expected = {}
+    for row in companies.itertuples():
+        if row.id in per.index:
+            stats = per.loc[row.id]
+            expected[row.id] = (row.name, int(stats["requests"]), stats["last"].date())
+        else:
+            expected[row.id] = (row.name, 0, None)
+    assert got == expected
+
+
+def test_crm_chain_publishes_the_flat_tables_in_order(spark, data_root):
+    from tenantlens.operators.crm import widen_custom_fields
+    from tenantlens.plans import crm, export
+    folder = os.path.join(data_root, "sf0.01")
+    target = new_dir()
+    status = export.crm_sync_chain(spark, folder, target).orderBy("step").collect()
+    assert [(r.step, r.dataset, r.status) for r in status] == [
+        (1, "companies", "published"), (2, "crm_customers", "published"), (3, "crm_deals", "published"),
+        (4, "crm_actions", "published")]
+    customers = read_published(spark, os.path.join(target, "customers"))
+    built = widen_custom_fields(crm.crm_customers_flat(spark, folder))
+    assert customers.columns == built.columns
+    assert customers.count() == built.count() and customers.exceptAll(built).count() == 0
+    actions = read_published(spark, os.path.join(target, "actions"))
+    assert actions.count() == crm.crm_actions_flat(spark, folder).count()
