@@ -89,3 +89,19 @@ def test_reports_over_the_ingested_log_prune_dates_and_agree(spark, data_root, t
     assert scans and all("PartitionFilters: [isnotnull(kind" in line and "marker" in line for line in scans), scans
     assert (sorted(rows_of_spark(daily.build_object_master(ingested)), key=repr)
             == sorted(rows_of_spark(daily.build_object_master(raw)), key=repr))
+
+
+def test_shifted_clock_bounds_still_reach_the_scan(spark, data_root):
+    import datetime as dt
+
+    from tenantlens.plans import audit
+    from tenantlens.sources.tables import SourceTables
+    t = SourceTables.from_folder(spark, os.path.join(data_root, "sf0.01"))
+    for df in (scorecard.build_monthly_scorecard(t, dt.date(2024, 6, 1), shift_hours=-9),
+               audit.build_audit_trail(t, 1001, dt.date(2024, 6, 1), dt.date(2024, 6, 30))):
+        scans = [line for line in plan_text(df).splitlines() if "company_logs.parquet" in line]
+        assert scans
+        for scan in scans:
+            pushed = scan.split("PushedFilters: [", 1)[1]
+            # The month starts at 09:00 on the stored clock once moved back nine hours.
+            assert "GreaterThanOrEqual(created_at,2024-0" in pushed and "T09:00" in pushed, pushed[:300]
