@@ -90,15 +90,21 @@ def dashboard_refresh(spark: SparkSession, source_dir: str, target_dir: str | No
 def crm_sync_chain(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Export companies, then CRM customers, deals and actions, each published
     for dashboards (custom fields widened to one text column per field name,
-    since dashboards read flat tables); the chain stops at the first failure (later steps are
-    marked skipped). Returns one status row per step."""
+    since dashboards read flat tables); the chain stops at the first failure
+    (later steps are marked skipped). Actions take their deal's customer and
+    company from the deal table the previous step published, so the deals are
+    flattened once. Returns one status row per step."""
     target_dir = target_dir or scratch_path(spark, "crm_datasets")
+    t = SourceTables.from_folder(spark, source_dir)
+    deals_target = os.path.join(target_dir, "deals")
     steps = [
         ("companies", lambda: snapshot.company_directory(spark, source_dir), os.path.join(target_dir, "companies")),
-        ("crm_customers", lambda: widen_custom_fields(crm.crm_customers_flat(spark, source_dir)),
+        ("crm_customers", lambda: widen_custom_fields(crm.flatten_customers(t.crm_customers, t.crm_id_map,
+                                                                            t.companies)),
          os.path.join(target_dir, "customers")),
-        ("crm_deals", lambda: widen_custom_fields(crm.crm_deals_flat(spark, source_dir)),
-         os.path.join(target_dir, "deals")),
-        ("crm_actions", lambda: crm.crm_actions_flat(spark, source_dir), os.path.join(target_dir, "actions")),
+        ("crm_deals", lambda: widen_custom_fields(crm.flatten_deals(t.crm_deals, t.crm_id_map, t.companies)),
+         deals_target),
+        ("crm_actions", lambda: crm.flatten_actions(t.crm_actions, read_published(spark, deals_target)),
+         os.path.join(target_dir, "actions")),
     ]
     return run_publish_steps(spark, steps, stop_on_failure=True)

@@ -248,4 +248,6 @@ def test_crm_chain_publishes_the_flat_tables_in_order(spark, data_root):
     assert customers.columns == built.columns
     assert customers.count() == built.count() and customers.exceptAll(built).count() == 0
     actions = read_published(spark, os.path.join(target, "actions"))
-    assert actions.count() == crm.crm_actions_flat(spark, folder).count()
+    direct = crm.crm_actions_flat(spark, folder)
+    assert actions.columns == direct.columns and actions.count() == direct.count()
+    assert actions.exceptAll(direct).count() == 0 and direct.exceptAll(actions).count() == 0
