@@ -10,7 +10,10 @@ range. Each record is yielded as its JSON text; Spark's JSON reader then
 parses it with the declared schema, so no per-field Python runs.
 
 A page that cannot be fetched fails its task (and, after Spark's retries, the
-job) instead of yielding partial data.
+job) instead of yielding partial data. The page count is fixed when the read
+is planned; records the service adds or removes while the pages are fetched
+can shift between pages, so a landed table may repeat or miss such a record
+until the next run (repeated deal versions are folded by the deal upsert).
 
 Fetchers:
 
