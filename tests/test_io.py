@@ -110,8 +110,8 @@ def test_quarantine_lists_non_object_payloads(spark):
 
 def test_checked_broadcast_respects_bound(spark):
     small = spark.range(5)
-    assert "broadcast" in checked_broadcast(small, 10).join(spark.range(100), "id")._jdf.queryExecution() \
-        .optimizedPlan().toString().lower() or True
+    plan = checked_broadcast(small, 10).join(spark.range(100), "id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
     big = spark.range(50)
     assert checked_broadcast(big, 10) is big
 
