@@ -67,7 +67,8 @@ class HttpPageFetcher:
                     return json.loads(response.read().decode("utf-8"))
             except (OSError, ValueError) as exc:
                 last_error = exc
-                time.sleep(2 ** attempt)
+                if attempt + 1 < self.retries:
+                    time.sleep(2 ** attempt)
         raise PageFetchError(f"page {page} of {self.endpoint} failed: {last_error}")
 
 

@@ -85,3 +85,11 @@ def test_landing_keeps_repeated_deal_versions(spark):
     assert sorted(r.amount for r in landed.collect()) == [100, 150]
     summary = landing_summary({"deals": landed}).collect()[0]
     assert (summary.pages, summary.records, summary.distinct_ids) == (2, 2, 1)
+
+
+def test_http_fetcher_fails_after_its_retries_without_a_server():
+    from tenantlens.sources.paged import HttpPageFetcher, PageFetchError
+    # Nothing listens on this made-up local address; the fetch must fail, not hang.
+    fetcher = HttpPageFetcher("http://127.0.0.1:9/crm/customers", timeout=1.0, retries=2)
+    with pytest.raises(PageFetchError, match="page 1"):
+        fetcher.fetch(1, 100)
