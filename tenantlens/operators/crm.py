@@ -11,20 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def custom_value(entry: Column) -> Column:
+def custom_value(entry: Column, keep_zero: bool = False) -> Column:
     """First of value, text, number, decimalNumber, selectedValue that is set,
-    non-empty and non-zero, as text; '' when none is."""
+    non-empty and non-zero, as text; '' when none is. With ``keep_zero`` a
+    number equal to 0 counts as set."""
     def text(c):
         return F.when(c.isNotNull() & (c != ""), c)
 
     def number(c):
-        return F.when(c.isNotNull() & (c != 0), c.cast("string"))
+        return F.when(c.isNotNull() & (F.lit(keep_zero) | (c != 0)), c.cast("string"))
 
     return F.coalesce(text(entry["value"]), text(entry["text"]), number(entry["number"]),
                       number(entry["decimalNumber"]), text(entry["selectedValue"]), F.lit(""))
 
 
-def custom_field_map(entries: Column) -> Column:
+def custom_field_map(entries: Column, keep_zero: bool = False) -> Column:
     """map<name, value> of the custom fields; for a repeated name the last entry wins."""
     named = F.filter(entries, lambda x: x["name"].isNotNull())
     last_only = F.filter(named, lambda x, i: ~F.exists(
@@ -32,7 +33,7 @@ def custom_field_map(entries: Column) -> Column:
         lambda y: y["name"] == x["name"]))
     return F.coalesce(
         F.map_from_entries(F.transform(last_only, lambda x: F.struct(x["name"].alias("key"),
-                                                                     custom_value(x).alias("value")))),
+                                                                     custom_value(x, keep_zero).alias("value")))),
         F.create_map().cast("map<string,string>"))
 
 

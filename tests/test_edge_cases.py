@@ -102,6 +102,8 @@ def test_custom_field_values(spark):
               ("d", "", "", None, 1.5, None)],)]
     out = spark.createDataFrame(rows, schema).select(custom_field_map(F.col("c"))).first()[0]
     assert out == {"a": "", "b": "0", "c": "7", "d": "1.5"}
+    kept = spark.createDataFrame(rows, schema).select(custom_field_map(F.col("c"), keep_zero=True)).first()[0]
+    assert kept == {"a": "0", "b": "0", "c": "7", "d": "1.5"}
 
 
 def test_measurements_need_eight_parsed_points(tables):
