@@ -21,6 +21,7 @@ from tenantlens.session import materialize
 
 BLOCK_WORDS = 128
 SHARD_SLOTS = 1024
+SLOTS_PER_TASK = 1 << 16
 PART_WORDS = 1_000_000
 WEIGHTS = (3.0, 1.0, 2.0)
 TOTAL_SHARE = 1.5
@@ -89,14 +90,16 @@ def draw_slots(targets: DataFrame, seed: int, block_words: int = BLOCK_WORDS, sh
                                                     F.col("first") + F.least(F.col("at") + shard_slots, F.col("tickets")) - 1)).alias("ticket")))
     drawn = (targets.sparkSession.range(shards * shard_slots)
              .select((F.col("id") % shards).alias("shard"), F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(max(total, 1))).alias("ticket"))
-             .join(tickets, "ticket").groupBy("rank", "shard").agg(F.count("*").alias("draws")))
+             .join(tickets.hint("merge"), "ticket").groupBy("rank", "shard").agg(F.count("*").alias("draws")))
     # A source so small that no slot drew it fills one shard.
     counts = quotas.join(drawn, "rank", "left").fillna({"shard": 0, "draws": 1})
     in_order = Window.partitionBy("rank").orderBy("shard")
     upto = F.sum("draws").over(in_order)
     share = lambda draws: F.floor(draws / F.sum("draws").over(Window.partitionBy("rank")) * F.col("tickets"))
     ranges = counts.select("rank", "blocks", "shard", share(upto - F.col("draws")).alias("low"), share(upto * F.lit(1.0)).alias("high"))
-    slots = ranges.filter("high > low").select("rank", "blocks", "shard", F.explode(F.sequence("low", F.col("high") - 1)).alias("slot"))
+    # Few bytes but much arithmetic: the number of tasks follows the slots, not the bytes.
+    spread = ranges.filter("high > low").repartition(max(1, total // SLOTS_PER_TASK), "rank", "shard")
+    slots = spread.select("rank", "blocks", "shard", F.explode(F.sequence("low", F.col("high") - 1)).alias("slot"))
     return slots.select("rank", "shard", permuted(F.col("slot") % F.col("blocks"), F.col("blocks"),
                                                   F.xxhash64(F.lit(seed), "rank")).alias("block"))
 
