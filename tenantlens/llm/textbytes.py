@@ -132,3 +132,29 @@ def hash_windows(word_hashes: np.ndarray, row: np.ndarray, size: int) -> tuple[n
         out += word_hashes[t:t + n]
     at = np.flatnonzero(row[:n] == row[size - 1:])
     return mix(out[at]), at
+
+
+@lru_cache(maxsize=1)
+def _lower() -> np.ndarray:
+    table = np.arange(256, dtype=np.uint8)
+    table[65:91] += 32
+    return table
+
+
+def lower(data: np.ndarray) -> np.ndarray:
+    """Lower case of A-Z and of the accented Latin-1 capitals in UTF-8 bytes."""
+    data = _lower()[data]
+    accented = np.flatnonzero(data[:-1] == 0xC3) + 1
+    accented = accented[(data[accented] >= 0x80) & (data[accented] <= 0x9E) & (data[accented] != 0x97)]
+    data[accented] += 0x20
+    return data
+
+
+def slices(batch: pa.RecordBatch | pa.Table, column: str = "text", most_bytes: int = 4_000_000):
+    """Consecutive rows of a batch with about ``most_bytes`` of text each."""
+    _, offsets = buffer_of(batch[column])
+    at = 0
+    while at < batch.num_rows:
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most_bytes, side="right")) - 1)
+        yield batch.slice(at, end - at)
+        at = end
