@@ -188,11 +188,14 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
             .withColumn("copy", F.explode("copies")))
     whole = F.aggregate("copy.pieces", F.lit(0).cast("bigint"),
                         lambda n, p: n + F.when(p["times"] == 1, p["end"] - p["start"]).otherwise(0)) == F.col("copy.size")
-    cut = lambda p: F.array_join(F.slice("words", (p["start"] + 1).cast("int"), (p["end"] - p["start"]).cast("int")), " ")
-    joined = F.array_join(F.flatten(F.transform("copy.pieces", lambda p: F.array_repeat(cut(p), p["times"].cast("int")))), " ")
-    mixed = (rows.withColumn("whole", whole)
-             .withColumn("words", F.when(~F.col("whole"), F.regexp_extract_all("text", F.lit(WORD), F.lit(0))))
-             .withColumn("text", F.when(F.col("whole"), F.col("text")).otherwise(joined)))
+
+    def joined(words: Column) -> Column:
+        cut = lambda p: F.array_join(F.slice(words, (p["start"] + 1).cast("int"), (p["end"] - p["start"]).cast("int")), " ")
+        return F.array_join(F.flatten(F.transform("copy.pieces", lambda p: F.array_repeat(cut(p), p["times"].cast("int")))), " ")
+
+    # Through an array of one, the words of a text are found once, not for every piece.
+    words = F.array(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    mixed = rows.withColumn("text", F.when(whole, F.col("text")).otherwise(F.transform(words, joined)[0]))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return mixed.select(docs.columns)

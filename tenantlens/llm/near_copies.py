@@ -175,6 +175,12 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
             .select("doc_id", class_id.alias("class_id"), F.coalesce(class_id == F.col("doc_id"), F.lit(True)).alias("kept")))
 
 
+def without_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``docs`` with one document, that of smallest id, of each class of near copies."""
+    copies = near_copy_classes(docs, similarity).filter("not kept").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classes of near copies among all ``documents``."""
     return near_copy_classes(spark.read.parquet(f"{source_dir}/documents.parquet"))

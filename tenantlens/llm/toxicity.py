@@ -111,6 +111,23 @@ def train(sample: pa.Table, weight_of: dict[int, float], steps: int = STEPS) ->
     return Model(theta[:-1].astype(np.float32), float(theta[-1]))
 
 
+def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``docs`` that the model doesn't call toxic, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch):
+                words = read_words(part["text"])
+                starts = sentences(words)
+                if len(starts):
+                    harmless = np.bincount(words.row[starts], np.logaddexp(0, shared.value.sentence_logits(words, starts)), minlength=words.rows)
+                    part = part.filter(pa.array(-np.expm1(-harmless) < 0.5))
+                yield part
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def score_texts(docs: DataFrame, model: Model, folds: int = FOLDS) -> DataFrame:
     """Scores every document and lists its sentences of probability 0.5 or more."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
