@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, functions as F
 
+from tenantlens.llm.textbytes import distinct
+
 BLOCK_BYTES = 8_000_000
 
 SUMMARY = "bucket int, block int, keys binary, counts binary"
@@ -80,6 +82,23 @@ def summarise(blocked: DataFrame, n_buckets: int,
     return blocked.groupBy("block").applyInArrow(run, SUMMARY)
 
 
+def totals(summaries: DataFrame) -> tuple[int, int]:
+    """The sum of all counts, and the number of different keys that have one."""
+    def run(bucket: pa.Table) -> pa.Table:
+        keys = np.concatenate([np.cumsum(unpack(x.as_py()), dtype=np.uint64) for x in bucket["keys"]])
+        counts = np.concatenate([unpack(x.as_py()) for x in bucket["counts"]])
+        return pa.table({"total": [int(counts.sum())], "different": [len(distinct(keys[counts > 0]))]})
+
+    found = summaries.groupBy("bucket").applyInArrow(run, "total bigint, different bigint").agg(F.sum("total"), F.sum("different")).first()
+    return found[0] or 0, found[1] or 0
+
+
+def summed(keys: np.ndarray, _: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For ``merge``: the sum of a key's counts over all blocks."""
+    new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    return np.repeat(np.add.reduceat(counts, new), np.diff(new, append=len(keys))) if len(keys) else counts
+
+
 def merge(summaries: DataFrame, combine: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """``combine(keys, block, counts)`` gets all entries of one key range, ordered by
     key, then block, and returns an integer answer for each."""
