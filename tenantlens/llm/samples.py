@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-SAMPLE_BYTES = 48 << 20
+SAMPLE_BYTES = 12 << 20
 
 
 def held_out(folds: int, id_col: str = "doc_id") -> Column:

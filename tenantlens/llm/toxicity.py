@@ -21,7 +21,7 @@ from tenantlens.llm.samples import Adam, held_out, labelled_sample, sigmoid
 from tenantlens.llm.textbytes import PUNCTUATION, SPACES, Words, distinct, find_words, hash_ranges, lower, slices
 
 FOLDS = 5
-PER_CLASS = 3000  # labelled documents of each class that the model is fitted on, at most
+PER_CLASS = 2000  # labelled documents of each class that the model is fitted on, at most
 HASH_BITS = 18
 PREFIXES = (4, 5, 6, 7, 8, 10)  # bytes
 LONGEST_SENTENCE = 40  # words; longer ones are cut
@@ -89,7 +89,9 @@ def train(sample: pa.Table, weight_of: dict[int, float], steps: int = STEPS) ->
         return Model(np.zeros(1 << HASH_BITS, np.float32), -10.0)
     hashed = hash_ranges(lower(words.data), words.start, words.end)
     _, example, word = np.unique(hashed, return_index=True, return_inverse=True)
-    features = word_features(Words(words.data, words.start, words.end, words.row, words.rows))[example]
+    order = np.argsort(example)
+    features = np.empty((len(example), len(PREFIXES) + 1), np.int32)
+    features[order] = word_features(Words(words.data, words.start[example[order]], words.end[example[order]], words.row[example[order]], words.rows))
     row = words.row[starts]
     sentence = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(word)))
     theta = np.zeros((1 << HASH_BITS) + 1)
