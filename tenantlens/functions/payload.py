@@ -35,7 +35,8 @@ def payload_has_key(payload: Column, key: str) -> Column:
 
 
 def is_json_object(payload: Column) -> Column:
-    return payload_keys(payload).isNotNull()
+    """Whether the whole payload is one JSON object; text after the object rules it out."""
+    return payload_keys(payload).isNotNull() & payload.rlike(r"\}\s*$")
 
 
 def normalized_email(email: Column) -> Column:

@@ -19,7 +19,11 @@ def custom_value(entry: Column, keep_zero: bool = False) -> Column:
         return F.when(c.isNotNull() & (c != ""), c)
 
     def number(c):
-        return F.when(c.isNotNull() & (F.lit(keep_zero) | (c != 0)), c.cast("string"))
+        written = c.cast("string")
+        # Large and tiny decimals without an exponent: 12345678.5, not 1.23456785E7.
+        plain = F.regexp_replace(c.try_cast("decimal(38,12)").cast("string"), r"(\.\d+?)0+$", "$1")
+        return F.when(c.isNotNull() & (F.lit(keep_zero) | (c != 0)),
+                      F.when(written.contains("E"), F.coalesce(plain, written)).otherwise(written))
 
     return F.coalesce(text(entry["value"]), text(entry["text"]), number(entry["number"]),
                       number(entry["decimalNumber"]), text(entry["selectedValue"]), F.lit(""))

@@ -33,13 +33,23 @@ LOG_COLUMNS = ["id", "company_id", "company_user_id", "plant_id", "plant_area_id
                "log_date"]
 
 
-def prepare_log_rows(logs: DataFrame, files_per_date: int = 8) -> DataFrame:
+ROWS_PER_FILE = 5_000_000
+
+
+def _files_per_date(logs: DataFrame) -> int:
+    """Enough files a date for its busiest day, from a count that reads one column."""
+    most = logs.groupBy(F.to_date("created_at")).count().agg(F.max("count")).first()[0] or 0
+    return -(-most // ROWS_PER_FILE) or 1
+
+
+def prepare_log_rows(logs: DataFrame, files_per_date: int | None = None) -> DataFrame:
     """One row per request id with the parsed payload fields and ``log_date``.
 
     Rows are spread over ``files_per_date`` hash buckets of the id within each
     date; the de-duplication reuses that partitioning, so the log is shuffled
     once and each date is written as a bounded number of files even on a day
     that holds a large share of all requests."""
+    files_per_date = files_per_date or _files_per_date(logs)
     rp = F.col("request_parameters")
     rows = logs.withColumns({
         "payload_email": payload_text(rp, "email"),
@@ -59,7 +69,7 @@ def log_quarantine(logs: DataFrame) -> DataFrame:
             .dropDuplicates(["id"]).select(*[c for c in LOG_COLUMNS if c in logs.columns]))
 
 
-def ingest_logs(logs: DataFrame, table_path: str, quarantine_path: str, files_per_date: int = 8) -> None:
+def ingest_logs(logs: DataFrame, table_path: str, quarantine_path: str, files_per_date: int | None = None) -> None:
     """Write the log table partitioned by ``log_date``, replacing only the dates
     present in this extract, and the quarantine of non-JSON payloads."""
     (prepare_log_rows(logs, files_per_date).write.mode("overwrite")
@@ -95,8 +105,9 @@ def high_water_mark(spark: SparkSession, table_path: str):
     return commit_log(spark, table_path).agg(F.max("high")).first()[0]
 
 
-def incremental_load(spark: SparkSession, extract: DataFrame, table_path: str, files_per_date: int = 8) -> dict:
-    """Append the extract's requests with ids above the high-water mark.
+def incremental_load(spark: SparkSession, extract: DataFrame, table_path: str, files_per_date: int | None = None) -> dict:
+    """Append the extract's requests that the table doesn't hold yet, in whatever order
+    extracts arrive. Only the dates of the extract are looked up in the table.
 
     The batch is written under its own ``batch`` partition value; its commit
     record (with the new mark) is appended to the commit log only afterwards.
@@ -106,14 +117,18 @@ def incremental_load(spark: SparkSession, extract: DataFrame, table_path: str, f
     in their own date partition.
     """
     mark = high_water_mark(spark, table_path)
-    fresh = extract if mark is None else extract.where(F.col("id") > F.lit(mark))
-    rows = prepare_log_rows(fresh, files_per_date)
-    high = rows.agg(F.max("id")).first()[0]
-    if high is None:
+    newest = extract.agg(F.max("id")).first()[0]
+    rows = prepare_log_rows(extract, files_per_date)
+    if mark is not None:
+        dates = extract.select(F.to_date("created_at").alias("log_date")).distinct()
+        loaded = read_incremental_table(spark, table_path).select("log_date", "id").join(dates, "log_date", "left_semi")
+        rows = rows.join(loaded, ["log_date", "id"], "left_anti").select(*LOG_COLUMNS)
+    if newest is None or rows.isEmpty():
         return {"batch": None, "low": mark, "high": mark, "rows": 0}
+    high = newest if mark is None else max(mark, newest)
     stamp = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     batch = f"b{stamp:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    (rows.where(F.col("id") <= F.lit(high)).withColumn("batch", F.lit(batch))
+    (rows.withColumn("batch", F.lit(batch))
      .write.mode("append").partitionBy("log_date", "batch").parquet(f"{table_path}/data"))
     append_record(spark, f"{table_path}/{_COMMITS}", (batch, mark, int(high), stamp), COMMIT_SCHEMA)
     return {"batch": batch, "low": mark, "high": int(high)}

@@ -12,9 +12,11 @@ POINT_LIST = "array<struct<x:double,y:double,z:double>>"
 
 
 def parse_points(data: Column) -> Column:
-    """The list of {x, y, z} points, or NULL for NULL, malformed or non-list text."""
-    return F.when(F.ltrim(data).startswith("["),
-                  F.from_json(data, POINT_LIST, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}))
+    """The list of {x, y, z} points, or NULL for text that is no such list: a point or
+    coordinate is missing or no number, or more text follows the list."""
+    points = F.from_json(data, POINT_LIST, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    whole = lambda p: p.isNotNull() & p["x"].isNotNull() & p["y"].isNotNull() & p["z"].isNotNull()
+    return F.when(data.rlike(r"^\s*\[") & data.rlike(r"\]\s*$") & F.forall(points, whole), points)
 
 
 def _measurements(t: SourceTables) -> DataFrame:

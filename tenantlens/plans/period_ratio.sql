@@ -13,7 +13,7 @@ WITH p AS (
 ), cnt AS (
     SELECT company_id, m, count(*) AS users FROM lg GROUP BY ALL
 ), comp AS (
-    SELECT DISTINCT company_id FROM cnt, r WHERE m BETWEEN first_m AND last_m
+    SELECT DISTINCT company_id FROM cnt, r WHERE m BETWEEN first_m AND last_m AND company_id IS NOT NULL
 ), months AS (
     SELECT CAST(unnest(generate_series(first_m, last_m, INTERVAL 1 MONTH)) AS DATE) AS month FROM r
 )

@@ -52,7 +52,8 @@ def _objects_by_company(t: SourceTables, exclude_staff_host: str | None) -> Data
 
 
 def scorecard_wide(t: SourceTables, first: _dt.date, last: _dt.date, shift_hours: int = 0,
-                   exclude_staff_objects: bool = True) -> DataFrame:
+                   exclude_staff_objects: bool = True,
+                   rows: DataFrame | None = None) -> DataFrame:
     """Per company (with a user before the range end) and month in [first, last]:
     all scorecard inputs and the previous month's login measures.
 
@@ -72,7 +73,9 @@ def scorecard_wide(t: SourceTables, first: _dt.date, last: _dt.date, shift_hours
         *[F.sum(F.when(F.col("kind") == k, F.col("total"))).alias(f"{k}_total") for k in KINDS],
         *[F.sum(F.when(F.col("kind") == k, F.col("new"))).alias(f"{k}_new") for k in KINDS])
     companies = t.companies.select(F.col("id").alias("company_id"), F.col("name").alias("company_name"))
-    wide = (users.join(companies, "company_id")
+    if rows is not None:  # these companies and months, with or without users
+        users = rows.join(users, ["company_id", "month"], "left").fillna(0, subset=["users_total", "users_new"])
+    wide = (users.join(companies, "company_id", "inner" if rows is None else "left")
             .join(logins, ["company_id", "month"], "left")
             .join(obj_wide, ["company_id", "month"], "left"))
     counts = ["user_days", "user_weeks", "monthly_users"] + [f"{k}_{s}" for k in KINDS for s in ("total", "new")]
@@ -176,13 +179,15 @@ def build_tenant_kpis(t: SourceTables, company_id: int, month: _dt.date) -> Data
     tenant = t.with_frames(
         company_users=t.company_users.where(F.col("company_id") == company_id),
         companies=t.companies.where(F.col("id") == company_id))
-    wide = scorecard_wide(tenant, add_months_clamped(month, -1), month, exclude_staff_objects=False)
+    before = add_months_clamped(month, -1)
+    months = t.spark.createDataFrame([(company_id, before), (company_id, month)], "company_id bigint, month date")
+    wide = scorecard_wide(tenant, before, month, exclude_staff_objects=False, rows=months)
     all_users = tenant.company_users.groupBy("company_id").agg(F.count("*").alias("all_users"))
     w = wide.where(F.col("month") == F.lit(month)).join(all_users, "company_id", "left")
     ceil_days = F.ceil(F.col("user_days") / F.col("days"))
     prev_ceil_days = F.ceil(F.col("prev_user_days") / F.col("prev_days"))
     values = [
-        F.col("all_users"), F.col("users_new"), ceil_days,
+        F.coalesce("all_users", F.lit(0)), F.col("users_new"), ceil_days,
         percent_half_up(ceil_days, prev_ceil_days, null_on_zero_numerator=False),
         F.ceil(F.col("user_weeks") / 4),
         percent_half_up(F.col("user_weeks"), F.col("prev_user_weeks"), null_on_zero_numerator=False),
@@ -230,7 +235,7 @@ def build_period_ratio(t: SourceTables, first: _dt.date, last: _dt.date) -> Data
     days = login_days(t.logs_between(prev, end - _dt.timedelta(days=1)), t.company_users, prev, end)
     counts = (days.select("company_id", "user_id", F.trunc("day", "month").alias("month")).distinct()
               .groupBy("company_id", "month").agg(F.count("*").alias("users")))
-    active = counts.where(F.col("month") >= F.lit(first)).select("company_id").distinct()
+    active = counts.where((F.col("month") >= F.lit(first)) & F.col("company_id").isNotNull()).select("company_id").distinct()
     spine = active.withColumn("month", F.explode(F.sequence(F.lit(prev), F.lit(last),
                                                             F.make_ym_interval(F.lit(0), F.lit(1)))))
     w = Window.partitionBy("company_id").orderBy("month")

@@ -58,4 +58,3 @@ SELECT CAST(o AS INTEGER) AS metric_order, metric, CAST(CASE o
                    WHERE ob.kind = (['marker', 'machine', 'measurement', 'simulation', 'pipe'])[(o - 9) // 2 + 1]), 0)
     END AS DOUBLE) AS value
 FROM v, metrics
-WHERE users_before_end > 0

@@ -22,14 +22,13 @@ LATE_LIMIT = "10 days"
 
 def stream_table(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,
                  files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over the Parquet files of ``folder`` matching ``file_glob``
-    (default ``<name>.parquet`` and ``<name>-*.parquet``-style names via ``<name>*``),
-    read with the table's declared schema."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", file_glob or f"{name}*"))
+    """A file stream over what matches ``file_glob`` in ``folder``, by default ``<name>*``:
+    a single Parquet file, a table stored as a folder of part files, or a feed of
+    files, read with the table's declared schema."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, file_glob or f"{name}*"))
 
 
 def event_time(ts: str = "created_at"):
@@ -125,6 +124,9 @@ def transfer_stream_counts(spark: SparkSession, source_dir: str, checkpoint: str
 # --- login resolution -----------------------------------------------------------------
 
 LOGIN_TABLE_COLUMNS = ["log_id", "created_at", "email", "user_id", "company_id"]
+# Declared, so that a table whose first batches held no login can be read.
+LOGIN_TABLE_SCHEMA = ("log_id bigint, created_at timestamp_ntz, email string, user_id bigint, company_id bigint, "
+                      "_batch bigint, log_date date")
 
 
 def _login_batch_writer(out_path: str, users: DataFrame):
@@ -141,7 +143,7 @@ def _login_batch_writer(out_path: str, users: DataFrame):
         spark = batch.sparkSession
         logins = (login_requests(batch).dropDuplicates(["log_id"])
                   .withColumn("log_date", F.to_date("created_at")))
-        written = read_if_exists(spark, out_path, lambda p: spark.read.parquet(p))
+        written = read_if_exists(spark, out_path, lambda p: spark.read.schema(LOGIN_TABLE_SCHEMA).parquet(p))
         if written is not None:
             seen = (written.where(F.col("_batch") < batch_id)
                     .join(logins.select("log_date").distinct(), "log_date", "left_semi")
@@ -166,7 +168,7 @@ def login_stream_resolve(spark: SparkSession, source_dir: str, checkpoint: str |
 
 
 def read_login_table(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).select(*LOGIN_TABLE_COLUMNS)
+    return spark.read.schema(LOGIN_TABLE_SCHEMA).parquet(out_path).select(*LOGIN_TABLE_COLUMNS)
 
 
 # --- weekly new objects -------------------------------------------------------------------
