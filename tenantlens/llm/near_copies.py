@@ -21,9 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tenantlens.llm.components import components
+from tenantlens.llm.components import components, settled
 from tenantlens.llm.textbytes import Words, distinct, find_words, hash_windows, hash_words, mix, slices
-from tenantlens.session import materialize
 
 RUN = 5  # words
 LENGTH = 3
@@ -136,27 +135,28 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     Rows with the same id share a class; rows without id have none and are kept.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketched = materialize(texts.mapInArrow(_sketch_rows, "doc_id bigint, whole bigint, n_words bigint, sketches array<bigint>"))
+    sketched = settled(texts.mapInArrow(_sketch_rows, "doc_id bigint, whole bigint, n_words bigint, sketches array<bigint>"))
     full = sketched.filter("doc_id is not null and n_words > 0")
     copies = full.groupBy("whole", "n_words").agg(F.min("doc_id").alias("copy_of"))
     members = full.join(copies, ["whole", "n_words"]).select("doc_id", "copy_of")
     alone = full.join(copies.select(F.col("copy_of").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    buckets = alone.select("doc_id", "n_words", F.posexplode("sketches").alias("at", "bucket"), "sketches")
+    # Bucket rows are many, one for each sketch, so they don't carry the sketches along.
+    buckets = alone.select("doc_id", "n_words", F.posexplode("sketches").alias("at", "bucket"))
     links, width, sequences = None, 1, None
     while True:
         leaders = buckets.groupBy("at", "bucket").agg(F.min(F.struct("doc_id", "n_words")).alias("first"), F.count("*").alias("size")).filter("size > 1")
-        met = materialize(buckets.join(leaders, ["at", "bucket"]).filter("doc_id <> first.doc_id")
-                          .select("doc_id", "n_words", "at", "bucket", "sketches", F.col("first.doc_id").alias("leader"), F.col("first.n_words").alias("leader_words")))
+        met = settled(buckets.join(leaders, ["at", "bucket"]).filter("doc_id <> first.doc_id")
+                          .select("doc_id", "n_words", "at", "bucket", F.col("first.doc_id").alias("leader"), F.col("first.n_words").alias("leader_words")))
         if met.isEmpty() or width > SKETCHES:
             break
         if sequences is None:
             # Only documents that share a sketch are ever aligned.
             wanted = met.select("doc_id").unionByName(met.select(F.col("leader").alias("doc_id"))).distinct()
-            sequences = materialize(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_word_rows, "doc_id bigint, words binary"))
+            sequences = settled(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_word_rows, "doc_id bigint, words binary"))
         pairs = met.filter(F.least("n_words", "leader_words") >= similarity * F.greatest("n_words", "leader_words")).select("doc_id", "leader").distinct()
         if links is not None:
             pairs = pairs.join(links.select("doc_id", "leader"), ["doc_id", "leader"], "left_anti")
-        checked = materialize(pairs.join(sequences, "doc_id")
+        checked = settled(pairs.join(sequences, "doc_id")
                               .join(sequences.select(F.col("doc_id").alias("leader"), F.col("words").alias("leader_words")), "leader")
                               .select("doc_id", "leader", "words", "leader_words")
                               .mapInArrow(_compare(similarity), "doc_id bigint, leader bigint, linked boolean"))
@@ -164,7 +164,8 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
         # Who isn't like the first of its bucket may be like another: narrow the bucket.
         rest = met.join(links.filter("linked"), ["doc_id", "leader"], "left_anti")
         following = F.element_at("sketches", (F.pmod(F.col("at") + width, F.lit(SKETCHES)) + 1).cast("int"))
-        buckets = rest.select("doc_id", "n_words", "at", F.xxhash64("bucket", following).alias("bucket"), "sketches")
+        buckets = (rest.join(alone.select("doc_id", "sketches"), "doc_id")
+                   .select("doc_id", "n_words", "at", F.xxhash64("bucket", following).alias("bucket")))
         width += 1
     tied = members.filter("doc_id <> copy_of").select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b"))
     if links is not None:
