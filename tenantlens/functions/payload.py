@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER_TEXT = r"^-?[0-9]+$"
+_MALFORMED = "_malformed"
 
 
 def payload_text(payload: Column, key: str) -> Column:
@@ -20,8 +21,7 @@ def payload_text(payload: Column, key: str) -> Column:
 
 def payload_id(payload: Column, key: str) -> Column:
     """A top-level key as BIGINT, accepting ``7`` and ``"7"``; NULL otherwise."""
-    raw = payload_text(payload, key)
-    return F.when(raw.rlike(_INTEGER_TEXT), raw.try_cast("bigint"))
+    return integer_or_null(payload_text(payload, key))
 
 
 def payload_keys(payload: Column) -> Column:
@@ -39,6 +39,23 @@ def is_json_object(payload: Column) -> Column:
     return payload_keys(payload).isNotNull() & payload.rlike(r"\}\s*$")
 
 
+def payload_fields(payload: Column, *keys: str) -> Column:
+    """The values of several top-level keys as text, from one parse; NULL when the whole
+    payload isn't one JSON object."""
+    schema = ", ".join(f"`{key}` string" for key in (*keys, _MALFORMED))
+    fields = F.from_json(payload, schema, {"columnNameOfCorruptRecord": _MALFORMED, "allowUnquotedControlChars": "true"})
+    return F.when(payload.rlike(r"^\s*\{") & payload.rlike(r"\}\s*$"), fields)
+
+
+def parsed(fields: Column) -> Column:
+    """Whether ``payload_fields`` found a JSON object."""
+    return fields.isNotNull() & fields[_MALFORMED].isNull()
+
+
+def integer_or_null(text: Column) -> Column:
+    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
+
+
 def normalized_email(email: Column) -> Column:
     """Matching key for e-mail addresses: case and surrounding blanks ignored."""
     return F.lower(F.trim(email))

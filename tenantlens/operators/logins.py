@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tenantlens import config
 from tenantlens.functions.labels import is_staff_email
 from tenantlens.functions.payload import normalized_email, payload_text
+from tenantlens.operators.joins import join_known
 
 
 def events_of(logs: DataFrame, url: str) -> DataFrame:
@@ -40,7 +41,9 @@ def resolve_logins(logins: DataFrame, users: DataFrame, keep_unmatched: bool = T
     match stays once with NULL user columns (left join), otherwise it is dropped.
     """
     keyed = user_email_keys(users)
-    return logins.join(keyed, "email_key", "left" if keep_unmatched else "inner")
+    if not keep_unmatched:
+        return logins.join(keyed, "email_key")
+    return join_known(logins, keyed.withColumnRenamed("email_key", "_email"), "email_key", "_email", "log_id")
 
 
 def non_staff_users(users: DataFrame, domain: str = config.STAFF_EMAIL_DOMAIN) -> DataFrame:
@@ -55,9 +58,12 @@ def member_events(events: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def session_users(logs: DataFrame, users: DataFrame | None = None, session_url: str = config.SESSION_URL) -> DataFrame:
-    """Session events (company_id, company_user_id, created_at) with both ids set,
-    restricted to registered members when ``users`` is given."""
+    """Session events (company_id, company_user_id, created_at) with both ids set. When
+    ``users`` is given, only the last event of each registered member: events are
+    reduced before they meet the users."""
     ev = (events_of(logs, session_url)
           .where(F.col("company_id").isNotNull() & F.col("company_user_id").isNotNull())
           .select("company_id", "company_user_id", "created_at"))
-    return member_events(ev, users) if users is not None else ev
+    if users is None:
+        return ev
+    return member_events(ev.groupBy("company_id", "company_user_id").agg(F.max("created_at").alias("created_at")), users)

@@ -19,6 +19,7 @@ from tenantlens.functions.dates import parse_date_value
 from tenantlens.functions.labels import decode_platform
 from tenantlens.functions.payload import normalized_email, payload_id, payload_text
 from tenantlens.functions.requests import describe_request
+from tenantlens.operators.joins import join_known
 from tenantlens.operators.monthly import shifted
 from tenantlens.plans.common import default_tenant, log_date_range
 from tenantlens.session import materialize, scratch_path
@@ -36,11 +37,12 @@ def with_target_names(logs: DataFrame, plants: DataFrame, areas: DataFrame) -> D
     p = plants.select(F.col("id").alias("_pid"), F.col("name").alias("plant_name"))
     a = areas.select(F.col("id").alias("_aid"), F.col("name").alias("area_name"))
     rp = F.col("request_parameters")
-    out = (logs.withColumns({"_pp": payload_id(rp, "plant_id"), "_pa": payload_id(rp, "plant_area_id")})
-           .join(p, (F.col("plant_id") == F.col("_pid")) & (F.col("_pp") == F.col("plant_id")), "left")
-           .join(a, (F.col("plant_area_id") == F.col("_aid")) & (F.col("_pa") == F.col("plant_area_id")), "left"))
+    # Only ids that the payload confirms are looked up; most requests have none.
+    confirmed = lambda key: F.when(payload_id(rp, key) == F.col(key), F.col(key))
+    out = logs.withColumns({"_plant": confirmed("plant_id"), "_area": confirmed("plant_area_id")})
+    out = join_known(join_known(out, p, "_plant", "_pid", "id"), a, "_area", "_aid", "id")
     return (out.withColumn("request", describe_request(rp, F.col("plant_name"), F.col("area_name")))
-            .drop("_pid", "_aid", "_pp", "_pa"))
+            .drop("_plant", "_area"))
 
 
 def _tenant_requests(t: SourceTables, company_id: int, start: _dt.date, end: _dt.date, shift_hours: int) -> DataFrame:

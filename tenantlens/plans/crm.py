@@ -13,6 +13,8 @@ from tenantlens.sources.tables import SCHEMAS, SourceTables
 
 # CRM entities fetched from the paged service and the source table each lands as.
 CRM_ENTITIES = {"customers": "crm_customers", "deals": "crm_deals", "actions": "crm_actions"}
+# How the service names the page size of each entity; records lie under the entity's name.
+PAGE_SIZE_PARAMETER = {"customers": "limit", "deals": "limit", "actions": "perPage"}
 
 CUSTOMER_SCALARS = ["id", "name", "address", "telNo", "webUrl", "employee", "closingMonth", "createdAt",
                     "updatedAt", "capital", "ownerRole"]
@@ -73,12 +75,14 @@ def land_crm_pages(spark: SparkSession, entity: str, out_path: str, **fetch_opti
     """Fetch one CRM entity from the paged service and land it as a Parquet table.
 
     ``fetch_options`` configure the paged source (``fetcher``, ``endpoint`` or
-    ``pathTemplate``, ``pageSize``, ``pagesPerTask``, ``recordsKey``). Records
+    ``pathTemplate``, ``pageSize``, ``pagesPerTask``); ``recordsKey`` and
+    ``sizeParam`` default to the names the service uses for the entity. Records
     are landed exactly as fetched, with the page they came from; versions of a
     deal that appear twice stay twice (``merge_deals`` folds them). Returns the
     landed table read back."""
     table = CRM_ENTITIES[entity]
-    records = read_paged_records(spark, SCHEMAS[table], **fetch_options)
+    names = {"recordsKey": entity, "sizeParam": PAGE_SIZE_PARAMETER[entity]}
+    records = read_paged_records(spark, SCHEMAS[table], **names | fetch_options)
     records.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 

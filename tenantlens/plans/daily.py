@@ -18,6 +18,7 @@ from tenantlens.functions.labels import decode_platform, is_staff_email, staff_f
 from tenantlens.functions.payload import is_json_object, payload_id
 from tenantlens.operators.activity import in_day_range
 from tenantlens.operators.hierarchy import area_rows, representative_area, snapshot_areas
+from tenantlens.operators.joins import join_known
 from tenantlens.operators.logins import login_requests, resolve_logins, user_email_keys
 from tenantlens.operators.objects import lifecycle_flags
 from tenantlens.operators.spines import day_spine, running_total
@@ -182,11 +183,11 @@ def build_object_master(t: SourceTables) -> DataFrame:
     areas named ''), with lifecycle dates, platforms and creator."""
     area_set = snapshot_areas(t.companies, t.plants, t.plant_areas, t.company_users, t.area_objects,
                               recovered_name="empty", with_plant=False)
-    users = t.company_users.select(F.col("id").alias("user_id"), F.col("name").alias("user_name"))
+    users = t.company_users.select(F.col("id").alias("_user"), F.col("id").alias("user_id"), F.col("name").alias("user_name"))
     objs = lifecycle_flags(t.area_objects)
     platform = decode_platform(F.col("platform"))
     return (objs.join(area_set, objs.plant_area_id == area_set.area_id)
-            .join(users, objs.company_user_id == users.user_id, "left")
+            .transform(join_known, users, "company_user_id", "_user", "id")
             .select("company_id", "company_name", "area_id", "area_name",
                     F.col("id").alias("object_id"), F.col("kind").alias("category"),
                     F.when(F.col("kind") == "pipe", F.lit("")).otherwise(strip_newlines(F.col("name"))).alias("name"),
@@ -214,21 +215,25 @@ def _object_states(objs: DataFrame) -> DataFrame:
     return f.withColumn("state", F.explode(states))
 
 
-def build_object_activity_daily(t: SourceTables, as_of, staff_domain: str = config.STAFF_EMAIL_DOMAIN) -> DataFrame:
-    """Per area and creation day in the trailing year: object counts by kind,
-    lifecycle state and platform (unknown, web, app), after the staff rules:
-    markers, measurements and simulations need a known non-staff creator with
+def customer_objects(t: SourceTables, as_of, staff_domain: str = config.STAFF_EMAIL_DOMAIN) -> DataFrame:
+    """Objects created in the trailing year on an unknown, web or app platform, after the
+    staff rules: markers, measurements and simulations need a known non-staff creator with
     an e-mail; machines and pipes drop only creators with a staff e-mail."""
     first, last = trailing_year(as_of)
     objs = t.area_objects.where(in_day_range("created_at", first, last)
                                 & (F.col("platform").isNull() | F.col("platform").isin(1, 2)))
-    creators = t.company_users.select(F.col("id").alias("creator_id"), F.col("email").alias("creator_email"))
-    joined = objs.join(creators, objs.company_user_id == creators.creator_id, "left")
+    creators = t.company_users.select(F.col("id").alias("_creator"), F.col("email").alias("creator_email"))
+    joined = join_known(objs, creators, "company_user_id", "_creator", "id")
     staff = is_staff_email(F.col("creator_email"), staff_domain)
-    strict = F.col("creator_id").isNotNull() & F.col("creator_email").isNotNull() & ~staff
+    strict = F.col("creator_email").isNotNull() & ~staff
     lenient = ~F.coalesce(staff, F.lit(False))
-    kept = joined.where(F.when(F.col("kind").isin("machine", "pipe"), lenient).otherwise(strict))
-    return (_object_states(kept)
+    return joined.where(F.when(F.col("kind").isin("machine", "pipe"), lenient).otherwise(strict))
+
+
+def build_object_activity_daily(t: SourceTables, as_of) -> DataFrame:
+    """Per area and creation day in the trailing year: counts of ``customer_objects`` by
+    kind, lifecycle state and platform (unknown, web, app)."""
+    return (_object_states(customer_objects(t, as_of))
             .groupBy(F.col("plant_area_id").alias("area_id"), F.col("created_date").alias("day"), "kind", "state",
                      decode_platform(F.col("platform")).alias("platform"))
             .agg(F.count("*").alias("count")))

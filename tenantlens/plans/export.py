@@ -20,10 +20,11 @@ STATUS_SCHEMA = "step int, dataset string, status string, version string, error
 
 
 def export_csv_report(report: DataFrame, path: str, schema: str, mode: str = "overwrite", quote_all: bool = False,
-                      bom: bool = False) -> DataFrame:
-    """Write ``report`` as CSV and return it read back with ``schema``."""
+                      bom: bool = False, multiline: bool = True) -> DataFrame:
+    """Write ``report`` as CSV and return it read back with ``schema``. Without line
+    breaks in its fields (``multiline`` off), large files are read in pieces."""
     csv_sink(report, path, mode=mode, quote_all=quote_all, bom=bom)
-    return csv_scan(report.sparkSession, path, schema)
+    return csv_scan(report.sparkSession, path, schema, multiline)
 
 
 def report_csv_export(spark: SparkSession, source_dir: str, out_path: str | None = None, bom: bool = False,
@@ -32,7 +33,7 @@ def report_csv_export(spark: SparkSession, source_dir: str, out_path: str | None
     t = SourceTables.from_folder(spark, source_dir)
     report = daily.build_user_activity_log(t, resolve_as_of(t))
     return export_csv_report(report, out_path or scratch_path(spark, "user_activity_log_csv"),
-                             ACTIVITY_LOG_SCHEMA, quote_all=quote_all, bom=bom)
+                             ACTIVITY_LOG_SCHEMA, quote_all=quote_all, bom=bom, multiline=False)
 
 
 def build_company_activity_summary(t: SourceTables) -> DataFrame:
@@ -68,7 +69,7 @@ def run_publish_steps(spark: SparkSession, steps, stop_on_failure: bool) -> Data
             status.append((i, name, "published", version, None))
         except Exception as exc:  # a failed step is recorded; the run policy decides what follows
             failed = True
-            status.append((i, name, "failed", None, f"{type(exc).__name__}: {exc}"[:1000]))
+            status.append((i, name, "failed", None, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(status, STATUS_SCHEMA)
 
 

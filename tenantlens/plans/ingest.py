@@ -1,9 +1,9 @@
 """Loading the raw extracts into analysis tables.
 
 * ``prepare_log_rows`` / ``ingest_logs``: one row per request id, payload fields
-  parsed once, written partitioned by date with dynamic partition overwrite.
-* ``incremental_load``: appends the requests above a high-water mark of loaded
-  ids; a batch becomes visible only when its commit record is written, so a
+  parsed once, written partitioned by date with dynamic partition overwrite;
+  ``log_quarantine`` lists the table's requests without a readable payload.
+* ``incremental_load``: appends the requests that the table doesn't hold yet; a batch becomes visible only when its commit record is written, so a
   stopped run leaves nothing half-loaded and a repeated run adds nothing twice.
 * ``prepare_objects`` / ``ingest_objects``: the current-state object table with
   lifecycle flags, and a quarantine of rows that break the object rules.
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantlens import config
-from tenantlens.functions.payload import is_json_object, payload_id, payload_text
+from tenantlens.functions.payload import integer_or_null, parsed, payload_fields
 from tenantlens.operators.objects import lifecycle_flags
 from tenantlens.session import scratch_path
 from tenantlens.sources.files import publish_table, published_or_none, read_published
@@ -31,7 +31,7 @@ from tenantlens.sources.tables import SCHEMAS, SourceTables
 LOG_COLUMNS = ["id", "company_id", "company_user_id", "plant_id", "plant_area_id", "platform", "url",
                "request_parameters", "created_at", "payload_email", "payload_plant_id", "payload_plant_area_id",
                "log_date"]
-
+READABLE = "payload_is_object"  # stored with each row of the log table
 
 ROWS_PER_FILE = 5_000_000
 
@@ -43,38 +43,42 @@ def _files_per_date(logs: DataFrame) -> int:
 
 
 def prepare_log_rows(logs: DataFrame, files_per_date: int | None = None) -> DataFrame:
-    """One row per request id with the parsed payload fields and ``log_date``.
+    """One row per request id with the parsed payload fields and ``log_date``."""
+    return _log_table_rows(logs, files_per_date).select(*LOG_COLUMNS)
+
+
+def _log_table_rows(logs: DataFrame, files_per_date: int | None) -> DataFrame:
+    """The rows of the log table, ``READABLE`` included.
 
     Rows are spread over ``files_per_date`` hash buckets of the id within each
     date; the de-duplication reuses that partitioning, so the log is shuffled
     once and each date is written as a bounded number of files even on a day
     that holds a large share of all requests."""
     files_per_date = files_per_date or _files_per_date(logs)
-    rp = F.col("request_parameters")
-    rows = logs.withColumns({
-        "payload_email": payload_text(rp, "email"),
-        "payload_plant_id": payload_id(rp, "plant_id"),
-        "payload_plant_area_id": payload_id(rp, "plant_area_id"),
-        "log_date": F.to_date("created_at"),
-        "_bucket": F.pmod(F.xxhash64("id"), F.lit(files_per_date)),
-    })
-    return (rows.repartition("log_date", "_bucket")
+    rows = (logs.withColumns({"log_date": F.to_date("created_at"), "_bucket": F.pmod(F.xxhash64("id"), F.lit(files_per_date))})
+            .repartition("log_date", "_bucket")
             .dropDuplicates(["log_date", "_bucket", "id"])
-            .select(*LOG_COLUMNS))
-
-
-def log_quarantine(logs: DataFrame) -> DataFrame:
-    """Distinct requests whose payload is not a JSON object."""
-    return (logs.where(~is_json_object(F.col("request_parameters")))
-            .dropDuplicates(["id"]).select(*[c for c in LOG_COLUMNS if c in logs.columns]))
+            .withColumn("_payload", payload_fields(F.col("request_parameters"), "email", "plant_id", "plant_area_id")))
+    readable = parsed(F.col("_payload"))
+    return rows.withColumns({
+        "payload_email": F.when(readable, F.col("_payload.email")),
+        "payload_plant_id": F.when(readable, integer_or_null(F.col("_payload.plant_id"))),
+        "payload_plant_area_id": F.when(readable, integer_or_null(F.col("_payload.plant_area_id"))),
+        READABLE: readable,
+    }).select(*LOG_COLUMNS, READABLE)
 
 
-def ingest_logs(logs: DataFrame, table_path: str, quarantine_path: str, files_per_date: int | None = None) -> None:
+def ingest_logs(logs: DataFrame, table_path: str, files_per_date: int | None = None) -> None:
     """Write the log table partitioned by ``log_date``, replacing only the dates
-    present in this extract, and the quarantine of non-JSON payloads."""
-    (prepare_log_rows(logs, files_per_date).write.mode("overwrite")
+    present in this extract."""
+    (_log_table_rows(logs, files_per_date).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("log_date").parquet(table_path))
-    log_quarantine(logs).write.mode("overwrite").parquet(quarantine_path)
+
+
+def log_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
+    """The requests of the log table whose payload is missing or not a JSON object. Each row
+    carries that mark, so the list stays complete when only some dates are loaded again."""
+    return spark.read.parquet(table_path).where(~F.col(READABLE)).select(*LOG_COLUMNS)
 
 
 def read_log_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -85,7 +89,7 @@ def log_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the request-log extract into a date-partitioned table and read it back."""
     t = SourceTables.from_folder(spark, source_dir)
     table = scratch_path(spark, "log_table")
-    ingest_logs(t.company_logs, table, scratch_path(spark, "log_quarantine"))
+    ingest_logs(t.company_logs, table)
     return read_log_table(spark, table)
 
 
@@ -188,56 +192,46 @@ def object_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- CRM deal upsert ---------------------------------------------------------------
 
-DEAL_TABLE_COLUMNS = ["id", "name", "updatedAt", "amount", "customer", "phase"]
-
-
-def merge_deals(current: DataFrame | None, fetched: DataFrame, current_conflicts: DataFrame | None = None,
-                columns=DEAL_TABLE_COLUMNS) -> tuple[DataFrame, DataFrame]:
-    """Merge fetched deal records into the current table by id.
-
-    Per id the records at the greatest ``updatedAt`` instant win. When
-    different records share that instant the merge fails for the id: it is
-    left out of the table and its records are returned as conflicts, which the
-    next merge takes back in (``current_conflicts``). The result is therefore
-    the newest records over everything ever merged, whatever the order or
-    batching, and merging the same records again changes nothing.
-    Returns (merged table, conflicting records)."""
-    pool = fetched.select(*columns)
-    for earlier in (current, current_conflicts):
-        if earlier is not None:
-            pool = pool.unionByName(earlier.select(*columns))
-    pool = pool.distinct().withColumn("_v", F.to_timestamp("updatedAt"))
-    top = pool.groupBy("id").agg(F.max("_v").alias("_top"))
-    newest = pool.join(top, "id").where(F.col("_v") == F.col("_top"))
-    counted = newest.withColumn("_n", F.count("*").over(Window.partitionBy("id")))
-    winners = counted.where(F.col("_n") == 1).select(*columns)
-    conflicts = counted.where(F.col("_n") > 1).select(*columns)
-    return winners, conflicts
-
-
-def upsert_deals(spark: SparkSession, fetched: DataFrame, table: str, conflicts_path: str) -> DataFrame:
-    """Merge ``fetched`` into the deal table published at ``table``.
-
-    The current table and the current conflict report are read, merged with
-    ``merge_deals`` and both published as their next versions (readers switch
-    atomically; the versions being read are never overwritten). The conflict
-    report at ``conflicts_path`` lists the records of ids whose newest versions
-    disagree. Returns the new table."""
-    merged, conflicts = merge_deals(published_or_none(spark, table), fetched,
-                                    published_or_none(spark, conflicts_path))
-    publish_table(merged, table)
-    publish_table(conflicts, conflicts_path)
-    return read_published(spark, table)
-
-
-def crm_deals_upsert(spark: SparkSession, source_dir: str, table: str | None = None,
-                     conflicts_path: str | None = None) -> DataFrame:
-    """Upsert the fetched deal records into the deal table (a new one under the
-    shared working folder when ``table`` is not given) and return the table;
-    ids with conflicting versions go to the conflict report."""
+DEAL_SUMMARY = ["id", "name", "updatedAt", "amount", "customer", "phase"]
+
+
+def merge_deals(fetched: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The newest version of each deal among ``fetched`` records and the ``stored`` result
+    of earlier merges, with all fields and a flag ``conflict``.
+
+    Per id the records at the greatest ``updatedAt`` instant win. Where different
+    records share that instant all of them stay, marked as a conflict, until a newer
+    version settles it. The result depends on neither order nor batching, and merging
+    the same records again changes nothing. Records are shuffled once, by id."""
+    records = fetched if stored is None else fetched.unionByName(stored.drop("conflict"))
+    of_deal = Window.partitionBy("id")
+    return (records.repartition("id").distinct()
+            .withColumn("_version", F.to_timestamp("updatedAt"))
+            .withColumn("_newest", F.max("_version").over(of_deal))
+            .where(F.col("_version").eqNullSafe(F.col("_newest")))
+            .withColumn("conflict", F.count("*").over(of_deal) > 1)
+            .drop("_version", "_newest"))
+
+
+def upsert_deals(spark: SparkSession, fetched: DataFrame, table: str) -> DataFrame:
+    """Merge ``fetched`` into the deal table published at ``table`` and return its deals.
+
+    Deals and conflicting records are one dataset, published as its next version:
+    a run stopped at any point leaves the previous version whole."""
+    publish_table(merge_deals(fetched, published_or_none(spark, table)), table)
+    return read_published(spark, table).where("not conflict").drop("conflict")
+
+
+def deal_conflicts(spark: SparkSession, table: str) -> DataFrame:
+    """The records of deals whose newest versions disagree."""
+    return read_published(spark, table).where("conflict").drop("conflict")
+
+
+def crm_deals_upsert(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Upsert the fetched deal records into the deal table (a new one under the shared
+    working folder when ``table`` is not given) and return the main fields of its deals."""
     t = SourceTables.from_folder(spark, source_dir)
-    table = table or scratch_path(spark, "crm_deal_table")
-    return upsert_deals(spark, t.crm_deals, table, conflicts_path or f"{table}_conflicts")
+    return upsert_deals(spark, t.crm_deals, table or scratch_path(spark, "crm_deal_table")).select(*DEAL_SUMMARY)
 
 
 # --- lookups ---------------------------------------------------------------------------

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from tenantlens import config
 from tenantlens.plans.common import resolve_as_of, resolve_run_date
+from tenantlens.functions.labels import decode_platform
 from tenantlens.operators.hierarchy import representative_area
-from tenantlens.plans.daily import build_area_calendar, build_object_activity_daily, transfer_counts
+from tenantlens.operators.objects import lifecycle_flags
+from tenantlens.plans.daily import build_area_calendar, customer_objects, transfer_counts
 from tenantlens.sources.lookups import endpoint_catalog
 from tenantlens.sources.tables import SourceTables
 
@@ -46,11 +48,13 @@ def transfer_operations(t: SourceTables) -> list[str]:
 def build_daily_activity_mart(t: SourceTables, as_of, run_date, operations: list[str] | None = None) -> DataFrame:
     operations = operations if operations is not None else transfer_operations(t)
     calendar = build_area_calendar(t, run_date)
-    activity = build_object_activity_daily(t, as_of)
     life = [(f"{k}_{s}_{p}", k, s, p) for k, s, p in lifecycle_columns()]
-    objects = activity.groupBy("area_id", "day").agg(*[
-        F.sum(F.when((F.col("kind") == k) & (F.col("state") == s) & (F.col("platform") == p), F.col("count")))
-        .alias(name) for name, k, s, p in life])
+    in_state = {"registered": F.lit(True), "updated": F.col("is_updated"), "located": F.col("is_located"),
+                "deleted": F.col("is_deleted") & (F.col("kind") != "machine")}
+    objects = (lifecycle_flags(customer_objects(t, as_of)).withColumn("client", decode_platform(F.col("platform")))
+               .groupBy(F.col("plant_area_id").alias("area_id"), F.col("created_date").alias("day"))
+               .agg(*[F.count_if((F.col("kind") == k) & in_state[s] & (F.col("client") == p)).alias(name)
+                      for name, k, s, p in life]))
     # Both scopes come from one scan of the log: area-level requests keep
     # their resolved area, company-level ones are booked to the company's
     # representative area, in one branch so the aggregate is computed once.

@@ -190,16 +190,10 @@ def test_deal_merge_keeps_newest_and_reports_conflicts(spark):
                                    (2, "b", "2024-01-01T00:00:00+09:00", 20, (1, "c"), (1, "p"))], schema)
     later = spark.createDataFrame([(1, "a2", "2024-01-02T00:00:00+09:00", 11, (1, "c"), (1, "p")),
                                    (2, "b2", "2024-01-01T00:00:00+09:00", 99, (1, "c"), (1, "p"))], schema)
-    merged, conflicts = merge_deals(None, first)
-    merged, conflicts = merge_deals(merged, later, conflicts)
-    rows = {r.id: r for r in merged.collect()}
-    assert rows[1].name == "a2" and 2 not in rows
-    assert sorted(r.name for r in conflicts.collect()) == ["b", "b2"]
-    again, again_conflicts = merge_deals(merged, later, conflicts)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
-    assert sorted(map(tuple, again_conflicts.collect())) == sorted(map(tuple, conflicts.collect()))
-    once, _ = merge_deals(None, first.unionByName(later))
-    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, merged.collect()))
+    merged = merge_deals(later, merge_deals(first))
+    assert sorted((r.id, r.name, r.conflict) for r in merged.collect()) == [(1, "a2", False), (2, "b", True), (2, "b2", True)]
+    for same in (merge_deals(later, merged), merge_deals(first.unionByName(later))):
+        assert sorted(map(tuple, same.collect())) == sorted(map(tuple, merged.collect()))
 
 
 def test_lookup_validation_and_label_rejection(tables):

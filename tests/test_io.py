@@ -71,17 +71,18 @@ def test_log_ingest_partitions_and_quarantine(spark):
             (2, 1, 1, None, None, 1, "u", "not-json", T(2024, 1, 2, 5)),
             (3, 1, 1, None, None, 1, "u", '{"plant_id": 7.5}', T(2023, 12, 30, 5))]
     base = new_dir()
-    ingest_logs(_logs(spark, rows), os.path.join(base, "t"), os.path.join(base, "q"))
+    ingest_logs(_logs(spark, rows), os.path.join(base, "t"))
     table = spark.read.parquet(os.path.join(base, "t"))
     got = {r.id: r for r in table.collect()}
     assert sorted(got) == [1, 2, 3]
     assert got[1].payload_email == "a@x" and got[1].payload_plant_area_id == 7 and got[3].payload_plant_id is None
     folders = sorted(f for f in os.listdir(os.path.join(base, "t")) if not f.startswith(("_", ".")))
     assert folders == ["log_date=2023-12-30", "log_date=2024-01-01", "log_date=2024-01-02"]
-    assert [r.id for r in spark.read.parquet(os.path.join(base, "q")).collect()] == [2]
-    # Re-ingesting one date replaces only that date.
-    ingest_logs(_logs(spark, rows[:1]), os.path.join(base, "t"), os.path.join(base, "q"))
+    assert [r.id for r in log_quarantine(spark, os.path.join(base, "t")).collect()] == [2]
+    # Re-ingesting one date replaces only that date, and the quarantine still lists the others.
+    ingest_logs(_logs(spark, rows[:1]), os.path.join(base, "t"))
     assert spark.read.parquet(os.path.join(base, "t")).count() == 3
+    assert [r.id for r in log_quarantine(spark, os.path.join(base, "t")).collect()] == [2]
 
 
 def test_incremental_load_survives_stop_and_repeat(spark):
@@ -104,8 +105,15 @@ def test_incremental_load_survives_stop_and_repeat(spark):
 
 def test_quarantine_lists_non_object_payloads(spark):
     logs = _logs(spark, [(1, 1, 1, None, None, 1, "u", "[1, 2]", T(2024, 1, 1)),
-                         (2, 1, 1, None, None, 1, "u", "{}", T(2024, 1, 1))])
-    assert [r.id for r in log_quarantine(logs).collect()] == [1]
+                         (2, 1, 1, None, None, 1, "u", "{}", T(2024, 1, 1)),
+                         (3, 1, 1, None, None, 1, "u", None, T(2024, 1, 1)),
+                         (4, 1, 1, None, None, 1, "u", '[{"email": "a@x"}]', T(2024, 1, 1)),
+                         (5, 1, 1, None, None, 1, "u", '{"email": "a@x"', T(2024, 1, 1)),
+                         (6, 1, 1, None, None, 1, "u", '{"email": "a@x"} x', T(2024, 1, 1))])
+    table = os.path.join(new_dir(), "t")
+    ingest_logs(logs, table)
+    assert sorted(r.id for r in log_quarantine(spark, table).collect()) == [1, 3, 4, 5, 6]
+    assert spark.read.parquet(table).where("payload_email is not null").count() == 0
 
 
 def test_checked_broadcast_respects_bound(spark):
@@ -126,7 +134,7 @@ def test_login_stream_restart_writes_each_login_once(spark, data_root):
 
 
 def test_deal_upsert_in_batches_equals_one_merge(spark):
-    from tenantlens.plans.ingest import merge_deals, upsert_deals
+    from tenantlens.plans.ingest import deal_conflicts, merge_deals, upsert_deals
     schema = "id bigint, name string, updatedAt string, amount bigint, customer struct<id:bigint,name:string>, " \
              "phase struct<id:bigint,name:string>"
     rows = [(1, "a", "2024-01-01T00:00:00+09:00", 10, None, (1, "Lead")),
@@ -136,14 +144,14 @@ def test_deal_upsert_in_batches_equals_one_merge(spark):
             (3, "c", "2024-03-01T00:00:00Z", 1, None, None)]
     fetched = spark.createDataFrame(rows, schema)
     base = new_dir()
-    table, conflicts = os.path.join(base, "deals"), os.path.join(base, "conflicts")
-    upsert_deals(spark, fetched.where("amount in (20, 5)"), table, conflicts)
-    upsert_deals(spark, fetched.where("amount not in (20, 5)"), table, conflicts)
-    out = upsert_deals(spark, fetched, table, conflicts)
-    once, _ = merge_deals(None, fetched)
+    table = os.path.join(base, "deals")
+    upsert_deals(spark, fetched.where("amount in (20, 5)"), table)
+    upsert_deals(spark, fetched.where("amount not in (20, 5)"), table)
+    out = upsert_deals(spark, fetched, table)
+    once = merge_deals(fetched).where("not conflict")
     assert sorted((r.id, r.amount) for r in out.collect()) == sorted((r.id, r.amount) for r in once.collect())
     assert sorted((r.id, r.amount) for r in out.collect()) == [(1, 20), (3, 1)]
-    assert sorted((r.id, r.amount) for r in read_published(spark, conflicts).collect()) == [(2, 5), (2, 6)]
+    assert sorted((r.id, r.amount) for r in deal_conflicts(spark, table).collect()) == [(2, 5), (2, 6)]
 
 
 def test_publish_steps_continue_or_stop_after_a_failure(spark):

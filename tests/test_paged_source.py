@@ -65,7 +65,7 @@ def test_response_without_records_fails(spark):
 
 
 def test_empty_service_lands_an_empty_table(spark):
-    root = archive({1: {"totalCount": 0, "data": []}})
+    root = archive({1: {"totalCount": 0, "customers": []}})
     out = os.path.join(tempfile.mkdtemp(prefix="landed-"), "customers")
     landed = land_crm_pages(spark, "customers", out, fetcher="archive", pathTemplate=f"{root}/page-{{page}}.json")
     assert landed.count() == 0
@@ -78,7 +78,7 @@ def test_landing_keeps_repeated_deal_versions(spark):
             "updatedAt": "2024-01-01T00:00:00Z", "amount": 100}
     newer = dict(deal, updatedAt="2024-02-01T00:00:00Z", amount=150,
                  phaseStayDays=[{"name": "Lead", "stayDays": 31}])
-    root = archive({1: {"totalCount": 2, "data": [deal]}, 2: {"totalCount": 2, "data": [newer]}})
+    root = archive({1: {"totalCount": 2, "deals": [deal]}, 2: {"totalCount": 2, "deals": [newer]}})
     out = os.path.join(tempfile.mkdtemp(prefix="landed-"), "deals")
     landed = land_crm_pages(spark, "deals", out, fetcher="archive", pathTemplate=f"{root}/page-{{page}}.json",
                             pageSize=1, pagesPerTask=2)

@@ -62,7 +62,7 @@ def test_reports_over_the_ingested_log_prune_dates_and_agree(spark, data_root, t
     folder = os.path.join(data_root, "sf0.01")
     raw = SourceTables.from_folder(spark, folder)
     table, objects = str(tmp_path / "log_table"), str(tmp_path / "object_table")
-    ingest_logs(raw.company_logs, table, str(tmp_path / "quarantine"))
+    ingest_logs(raw.company_logs, table)
     ingest_objects(raw.area_objects, objects, str(tmp_path / "object_quarantine"))
     ingested = SourceTables.from_folder(spark, folder, log_table=table, object_table=objects)
     day = dt.date(2024, 12, 31)

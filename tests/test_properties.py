@@ -77,15 +77,17 @@ def test_notice_credit_keeps_each_user_day_total(extract):
 def test_deal_upsert_is_independent_of_batching_and_order(spark, extract):
     import tempfile
 
-    from tenantlens.plans.ingest import merge_deals, upsert_deals
+    from tenantlens.plans.ingest import deal_conflicts, merge_deals, upsert_deals
     deals = extract.crm_deals
-    once, once_conflicts = merge_deals(None, deals)
+    merged = merge_deals(deals)
+    once, once_conflicts = merged.where("not conflict").drop("conflict"), merged.where("conflict").drop("conflict")
     expected = sorted(rows_of_spark(once), key=repr)
     batches = deals.randomSplit([1.0, 1.0, 1.0], seed=7)
     for order in (batches, list(reversed(batches))):
         base = tempfile.mkdtemp(prefix="deal-table-")
-        table, conflicts = os.path.join(base, "deals"), os.path.join(base, "conflicts")
+        table = os.path.join(base, "deals")
         for batch in order:
-            out = upsert_deals(spark, batch, table, conflicts)
-        out = upsert_deals(spark, deals, table, conflicts)  # merging everything again changes nothing
+            out = upsert_deals(spark, batch, table)
+        out = upsert_deals(spark, deals, table)  # merging everything again changes nothing
         assert sorted(rows_of_spark(out), key=repr) == expected
+        assert sorted(rows_of_spark(deal_conflicts(spark, table)), key=repr) == sorted(rows_of_spark(once_conflicts), key=repr)
