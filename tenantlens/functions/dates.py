@@ -16,11 +16,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def as_date_literal(value) -> Column:
-    """A DATE literal from a ``date`` or ``YYYY-M-D`` / ``YYYY/M/D`` text."""
-    return F.lit(parse_date_value(value))
-
-
 def parse_date_value(value) -> _dt.date:
     """Accepts a date, a datetime or text with dashes or slashes and unpadded parts."""
     if isinstance(value, _dt.datetime):
@@ -34,12 +29,7 @@ def parse_date_value(value) -> _dt.date:
 
 def parse_date(text: Column) -> Column:
     """Date from text written with dashes or slashes, padded or not; NULL otherwise."""
-    return F.coalesce(F.try_to_date(text, F.lit("yyyy-M-d")), F.try_to_date(text, F.lit("yyyy/M/d")))
-
-
-def day_start(day) -> Column:
-    """Midnight of a date as a zone-less timestamp (for range filters on raw timestamps)."""
-    return F.to_timestamp_ntz(F.lit(parse_date_value(day)) if not isinstance(day, Column) else day)
+    return F.coalesce(F.try_to_date(text, "yyyy-M-d"), F.try_to_date(text, "yyyy/M/d"))
 
 
 def monday_of(day: Column) -> Column:

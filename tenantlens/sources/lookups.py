@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenantlens.functions.labels import endpoint_name
+
 # Largest lookup broadcast to every task; larger ones take a shuffle join.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -36,4 +38,4 @@ def repeated_keys(df: DataFrame, key_cols: list[str], table: str, key_text=None)
 def endpoint_catalog(endpoints: DataFrame, scopes=("area", "company")) -> DataFrame:
     """Catalogued import/export URLs: url, scope, operation (last path segment)."""
     return (endpoints.where(F.col("scope").isin(*scopes))
-            .select("url", "scope", F.substring_index("url", "/", -1).alias("operation")))
+            .select("url", "scope", endpoint_name(F.col("url")).alias("operation")))
