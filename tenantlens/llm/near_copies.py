@@ -8,9 +8,10 @@ aligned word by word within a band, and linked if at most a fifth of the longer
 one's words differ.
 
 Exact copies are one document here. Within a bucket of equal sketches, every
-document is aligned to the one of smallest id. Those that fail meet again in
-narrower buckets, made of two, three and more sketches, until none is left, so
-large groups of copies cost one alignment each.
+document is first aligned to the one of smallest id, so most members of a large group
+cost one alignment. Then all documents that share a bucket and are not yet connected
+are aligned to each other, in blocks of bounded size. What remains apart has been
+compared.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ RUN = 5  # words
 LENGTH = 3
 SKETCHES = 20
 SIMILARITY = 0.8
+BLOCK_DOCUMENTS, BLOCK_WORDS = 256, 1_000_000  # of one bucket that a task holds twice at most
+BAG = 512  # counters that bound how many words two documents share
 
 
 def sketches(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -126,6 +129,55 @@ def _compare(similarity: float):
     return run
 
 
+def _connect(similarity: float):
+    """Aligns the documents of a block that no link connects yet, and returns the links
+    found. In a block of two parts, only documents of different parts are compared; a
+    pair is compared in the first bucket that it shares."""
+    def run(block: pa.Table) -> pa.Table:
+        at, across = block["at"][0].as_py(), block["low"][0].as_py() != block["high"][0].as_py()
+        ids, part = block["doc_id"].to_numpy(), block["part"].to_numpy()
+        group = np.unique(block["component"].to_numpy(), return_inverse=True)[1]
+        words = [np.frombuffer(x.as_py(), np.uint32) for x in block["words"]]
+        earlier = np.array(block["sketches"].to_pylist(), np.int64)[:, :at]
+        size = np.array([len(x) for x in words])
+        bags = np.stack([np.bincount(x % BAG, minlength=BAG) for x in words]).astype(np.int32)
+        waiting, found = np.ones(len(ids), bool), []
+        # Shortest first: texts with additions of their own are closest to the plain one.
+        for i in np.argsort(size, kind="stable"):
+            waiting[i] = False
+            others = np.flatnonzero(waiting & (group != group[i]) & ((part != part[i]) | (not across)))
+            others = others[~(earlier[others] == earlier[i]).any(axis=1)]
+            longest = np.maximum(size[others], size[i])
+            others = others[longest - np.minimum(bags[others], bags[i]).sum(axis=1) <= (1 - similarity) * longest + 1e-9]
+            for j in others:
+                if group[j] != group[i] and aligned(words[i].tolist(), words[j].tolist(), similarity):
+                    found.append((ids[i], ids[j]))
+                    group[group == group[j]] = group[i]
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    return run
+
+
+def _blocks(buckets: DataFrame) -> DataFrame:
+    """Deals the members of buckets with several components to blocks, so that each pair
+    of different components meets in one. Members of a large bucket's main component
+    only meet the others."""
+    bucket = ["at", "bucket"]
+    held = buckets.groupBy(*bucket, "component").agg(F.count("*").alias("n"), F.sum("n_words").alias("w"))
+    held = (held.groupBy(bucket).agg(F.count("*").alias("components"), F.sum("n").alias("n"), F.sum("w").alias("w"), F.max(F.struct("n", "w", "component")).alias("main"))
+            .filter("components > 1"))
+    parts = lambda n, w: F.greatest(F.ceil(n / BLOCK_DOCUMENTS), F.ceil(w / BLOCK_WORDS))
+    n, w, main = F.col("n"), F.col("w"), F.col("main")
+    large = parts(n, w) > 1
+    held = held.select(*bucket, F.when(large, main["component"]).alias("main"), F.when(large, parts(main["n"], main["w"])).otherwise(0).alias("main_parts"),
+                       F.when(large, parts(n - main["n"], w - main["w"])).otherwise(1).alias("parts"))
+    in_main = F.coalesce(F.col("component") == F.col("main"), F.lit(False))
+    dealt = F.xxhash64("doc_id")
+    part = F.when(in_main, F.col("parts") + F.pmod(dealt, "main_parts")).otherwise(F.pmod(dealt, "parts"))
+    last = F.when(in_main, F.col("parts")).otherwise(F.col("parts") + F.col("main_parts")) - 1
+    return buckets.join(held, bucket).select("doc_id", "component", *bucket, part.alias("part"), last.alias("last"))
+
+
 def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``class_id``, the smallest id reachable by
     links between near copies, and ``kept``, whether that is the document itself.
@@ -142,34 +194,27 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     alone = full.join(copies.select(F.col("copy_of").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     # Bucket rows are many, one for each sketch, so they don't carry the sketches along.
     buckets = alone.select("doc_id", "n_words", F.posexplode("sketches").alias("at", "bucket"))
-    links, width, sequences = None, 1, None
-    while True:
-        leaders = buckets.groupBy("at", "bucket").agg(F.min(F.struct("doc_id", "n_words")).alias("first"), F.count("*").alias("size")).filter("size > 1")
-        met = settled(buckets.join(leaders, ["at", "bucket"]).filter("doc_id <> first.doc_id")
-                          .select("doc_id", "n_words", "at", "bucket", F.col("first.doc_id").alias("leader"), F.col("first.n_words").alias("leader_words")))
-        if met.isEmpty() or width > SKETCHES:
-            break
-        if sequences is None:
-            # Only documents that share a sketch are ever aligned.
-            wanted = met.select("doc_id").unionByName(met.select(F.col("leader").alias("doc_id"))).distinct()
-            sequences = settled(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_word_rows, "doc_id bigint, words binary"))
-        pairs = met.filter(F.least("n_words", "leader_words") >= similarity * F.greatest("n_words", "leader_words")).select("doc_id", "leader").distinct()
-        if links is not None:
-            pairs = pairs.join(links.select("doc_id", "leader"), ["doc_id", "leader"], "left_anti")
-        checked = settled(pairs.join(sequences, "doc_id")
-                              .join(sequences.select(F.col("doc_id").alias("leader"), F.col("words").alias("leader_words")), "leader")
-                              .select("doc_id", "leader", "words", "leader_words")
-                              .mapInArrow(_compare(similarity), "doc_id bigint, leader bigint, linked boolean"))
-        links = checked if links is None else links.unionByName(checked)
-        # Who isn't like the first of its bucket may be like another: narrow the bucket.
-        rest = met.join(links.filter("linked"), ["doc_id", "leader"], "left_anti")
-        following = F.element_at("sketches", (F.pmod(F.col("at") + width, F.lit(SKETCHES)) + 1).cast("int"))
-        buckets = (rest.join(alone.select("doc_id", "sketches"), "doc_id")
-                   .select("doc_id", "n_words", "at", F.xxhash64("bucket", following).alias("bucket")))
-        width += 1
-    tied = members.filter("doc_id <> copy_of").select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b"))
-    if links is not None:
-        tied = tied.unionByName(links.filter("linked").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
+    leaders = buckets.groupBy("at", "bucket").agg(F.min(F.struct("doc_id", "n_words")).alias("first"), F.count("*").alias("size")).filter("size > 1")
+    met = settled(buckets.join(leaders, ["at", "bucket"])
+                  .select("doc_id", "n_words", "at", "bucket", F.col("first.doc_id").alias("leader"), F.col("first.n_words").alias("leader_words")))
+    # Only documents that share a sketch are ever aligned.
+    sequences = settled(texts.join(met.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_word_rows, "doc_id bigint, words binary"))
+    pairs = (met.filter(F.col("doc_id") != F.col("leader")).filter(F.least("n_words", "leader_words") >= similarity * F.greatest("n_words", "leader_words"))
+             .select("doc_id", "leader").distinct())
+    links = settled(pairs.join(sequences, "doc_id")
+                    .join(sequences.select(F.col("doc_id").alias("leader"), F.col("words").alias("leader_words")), "leader")
+                    .select("doc_id", "leader", "words", "leader_words")
+                    .mapInArrow(_compare(similarity), "doc_id bigint, leader bigint, linked boolean")
+                    .filter("linked").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
+    # Who isn't like the first of its bucket may be like another.
+    joined = components(links).withColumnRenamed("id", "doc_id")
+    apart = settled(_blocks(met.join(joined, "doc_id", "left").select("doc_id", "n_words", "at", "bucket", F.coalesce("component", "doc_id").alias("component"))))
+    low, high = F.least("part", "other"), F.greatest("part", "other")
+    more = settled(apart.join(sequences, "doc_id").join(alone.select("doc_id", "sketches"), "doc_id")
+                   .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), "last")))
+                   .select("doc_id", "component", "at", "bucket", "part", low.alias("low"), high.alias("high"), "words", "sketches")
+                   .groupBy("at", "bucket", "low", "high").applyInArrow(_connect(similarity), "a bigint, b bigint"))
+    tied = members.filter("doc_id <> copy_of").select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b")).unionByName(links).unionByName(more)
     found = components(tied).withColumnRenamed("id", "doc_id")
     class_id = F.coalesce("component", "doc_id")
     return (sketched.select("doc_id").join(found, "doc_id", "left")

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tenantlens.llm import language_model, quality, toxicity
+from tenantlens.llm import language_model, near_copies, quality, toxicity
 from tenantlens.llm.components import components
 from tenantlens.llm.decontamination import contamination, remove_contaminated
 from tenantlens.llm.embeddings import embedding_classes
@@ -83,6 +83,24 @@ def test_near_copies(spark, texts):
     assert near_copy_classes(frame(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("block", [256, 4])
+def test_near_copies_that_only_resemble_the_plain_text(spark, monkeypatch, block):
+    # Each copy has a paragraph of its own, so no two copies are alike; the plain text comes last.
+    monkeypatch.setattr(near_copies, "BLOCK_DOCUMENTS", block)
+    groups = []
+    for _ in range(6):
+        plain = prose(400).split()
+        cuts = [RANDOM.randrange(400) for _ in range(12)]
+        groups.append([" ".join(plain[:c] + prose(80).split() + plain[c:]) for c in cuts] + [" ".join(plain)])
+    found = {r.doc_id: r.class_id for r in near_copy_classes(frame(spark, [t for g in groups for t in g])).collect()}
+
+    sketched = near_copies.sketches(near_copies.find_words(pa.array([t for g in groups for t in g])))[1]
+    for k in range(len(groups)):
+        at = range(13 * k, 13 * k + 13)
+        meets_plain = [i for i in at if (sketched[i] == sketched[at[-1]]).any()]
+        assert len(meets_plain) > 8 and len({found[i] for i in meets_plain}) == 1
+
+
 def test_components(spark):
     links = [(a, a + 1) for a in range(0, 40) if a % 10 != 9] + [(100, b) for b in range(101, 130)]
     found = {r.id: r.component for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
