@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 SAMPLE_BYTES = 12 << 20
+LONGEST = 256  # a text gives at most this part of the sample's bytes in characters
 
 
 def held_out(folds: int, id_col: str = "doc_id") -> Column:
@@ -17,14 +18,20 @@ def held_out(folds: int, id_col: str = "doc_id") -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int,
                     sample_bytes: int = SAMPLE_BYTES) -> tuple[pa.Table, dict[int, float]]:
     """Up to ``per_class`` documents of label 0 and of label 1 in a random but fixed
-    order, at most ``sample_bytes`` of text, and how many labels each sampled one stands for."""
+    order, at most ``sample_bytes`` of text, and how many labels each sampled one stands for.
+
+    Of very long texts only the beginning is taken, and the labels take turns, so that no
+    text and no label uses up the room of the others."""
     marked = labels.filter(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
     totals = {r["label"]: r["count"] for r in marked.groupBy("label").count().collect()}
     picked = [marked.filter(F.col("label") == k).orderBy(F.xxhash64("doc_id")).limit(per_class) for k in (0, 1)]
     chosen = picked[0].unionByName(picked[1])
-    running = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(Window.orderBy(F.xxhash64("doc_id")))
-    sample = docs.join(F.broadcast(chosen), "doc_id").withColumn("_bytes", running).filter(F.col("_bytes") <= sample_bytes)
-    sample = sample.drop("_bytes").toArrow()
+    order = F.xxhash64("doc_id")
+    sample = docs.join(F.broadcast(chosen), "doc_id").withColumn("text", F.substring("text", 1, max(1, sample_bytes // LONGEST)))
+    turn = F.row_number().over(Window.partitionBy("label").orderBy(order))
+    running = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(Window.orderBy("_turn", "label").rowsBetween(Window.unboundedPreceding, 0))
+    sample = sample.withColumn("_turn", turn).withColumn("_bytes", running).filter(F.col("_bytes") <= sample_bytes)
+    sample = sample.orderBy(order).drop("_turn", "_bytes").toArrow()
     found = np.bincount(sample["label"].to_numpy(), minlength=2)
     return sample, {k: totals.get(k, 0) / max(found[k], 1) for k in (0, 1)}
 

@@ -18,6 +18,7 @@ from tenantlens.llm.embeddings import embedding_classes
 from tenantlens.llm.mixing import mix_report, mixed_documents
 from tenantlens.llm.near_copies import aligned, near_copy_classes, without_near_copies
 from tenantlens.llm.personal_data import find_personal_data, sanitised
+from tenantlens.llm.samples import labelled_sample
 from tenantlens.llm.sharding import assign_shards
 from tenantlens.llm.substring_dedup import remove_repeated_passages
 
@@ -182,6 +183,15 @@ def test_toxicity_learns_words_from_document_labels(spark):
     assert any("blork" in s.sentence for s in found[0].offending)
 
 
+def test_one_long_text_leaves_room_for_other_examples(spark):
+    docs = frame(spark, [prose(10) for _ in range(60)])
+    first = docs.orderBy(F.xxhash64("doc_id")).first().doc_id
+    docs = docs.withColumn("text", F.when(F.col("doc_id") == first, F.repeat(F.lit("long "), 30_000)).otherwise(F.col("text")))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    sample, weight_of = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", 100, sample_bytes=100_000)
+    assert sample.num_rows == 60 and weight_of == {0: 1, 1: 1}
+
+
 def test_quality_separates_junk(spark):
     rows = [" ".join(w + "%%%" for w in prose(30).split()) if i % 3 == 0 else prose(30) for i in range(300)]
     docs = frame(spark, rows + [None])
