@@ -1,11 +1,11 @@
 """Personal data in texts, and the words that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their form. The
-words around them may reveal them too: by how often a word stands near the same
-address in different contexts, against how often it occurs at all, one learns what
+words of the same texts may reveal them too: by how often a word shares a text with an
+address, against how often it occurs at all, one learns what
 share of the address's information the word discloses (pointwise mutual information
 over the address's own). Words above a threshold are generalised, words near
-certainty removed.
+certainty removed, wherever they occur, also in texts without the address.
 
 All of it is DataFrame operations. Positions are code points.
 """
@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tenantlens.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
-CONTEXT = 60  # characters on either side whose words may reveal
+CONTEXT = 60  # characters on either side that tell a copied passage from a new one
 SUPPORT = 5  # different contexts a word and an address must share
 GENERALISE, REMOVE = 0.6, 0.85
 WORD = r"[^\x20\x09-\x0D]+"
+WHOLE_WORD = r"(?<![^\x20\x09-\x0D])(?:", r")(?![^\x20\x09-\x0D])"
 BROADCAST_ROWS = 500_000
 
 # Stands in for separators within a match, so that patterns repeat single characters
@@ -74,52 +75,62 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _contexts(side: Column, first: Column) -> Column:
-    """Words of a stretch of text that starts at ``first``; cut words at its ends count too."""
-    return F.transform(F.array(F.struct(side.alias("side"), first.alias("first"))), lambda x: F.transform(
-        matches(x["side"], WORD), lambda w: F.struct((x["first"] + w["start"]).alias("start"), (x["first"] + w["end"]).alias("end"), F.lower(w["value"]).alias("term"))))[0]
+def _words(text: Column) -> Column:
+    return F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))))
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Words that disclose much of a nearby entity: ``row_key``, ``start``, ``end`` and ``share``,
-    the part of the entity's information they give away."""
+    """Words that disclose much of an entity they share texts with: ``term`` and ``share``,
+    the largest part of an entity's information they give away."""
     spans = found.select("row_key", F.explode(F.concat(*KINDS)).alias("span"))
-    texts = docs.select(row_key().alias("row_key"), "text").filter(F.concat_ws("", "text").rlike("|".join(_HINTS.values())))
-    near = spans.join(texts.dropDuplicates(["row_key"]), "row_key")
+    texts = docs.select(row_key().alias("row_key"), "text").filter(F.concat_ws("", "text").rlike("|".join(_HINTS.values()))).dropDuplicates(["row_key"])
     left = F.greatest(F.col("span.start") - CONTEXT, F.lit(0))
-    before, after = F.substring("text", left + 1, F.col("span.start") - left), F.substring("text", F.col("span.end") + 1, F.lit(CONTEXT))
-    words = materialize(near.select("row_key", F.lower("span.value").alias("entity"), F.xxhash64(before, after).alias("context"),
-                                    F.concat(_contexts(before, left), _contexts(after, F.col("span.end"))).alias("words"))
-                        .select("row_key", "entity", "context", F.explode("words").alias("word")).select("row_key", "entity", "context", "word.*"))
-    together = (words.select("entity", "term", "context", "row_key").distinct().groupBy("entity", "term", "context").agg(F.count("*").alias("rows"))
-                .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("rows").alias("together")).filter(F.col("contexts") >= SUPPORT))
-    together = materialize(together)
+    held = materialize(spans.join(texts, "row_key")
+                       .select("row_key", F.lower("span.value").alias("entity"), F.xxhash64(F.substring("text", left + 1, F.col("span.start") - left)).alias("before"),
+                               F.xxhash64(F.substring("text", F.col("span.end") + 1, F.lit(CONTEXT))).alias("after")).dropDuplicates(["entity", "row_key"]))
+    # Texts that repeat what stands before or after the entity are copies, no new evidence.
+    own = (held.groupBy("entity", "before").agg(F.min(F.struct("row_key", "after")).alias("first"))
+           .groupBy("entity", "first.after").agg(F.min("first.row_key").alias("row_key")).select("entity", "row_key", F.lit(1).alias("own")))
+    often = own.groupBy("entity").agg(F.count("*").alias("n")).filter(F.col("n") >= SUPPORT).select("entity")
+    together = materialize(held.join(often, "entity").join(own, ["entity", "row_key"], "left").select("entity", "row_key", "own")
+                           .join(texts.select("row_key", _words(F.lower("text")).alias("term")), "row_key")
+                           .groupBy("entity", "term").agg(F.count("*").alias("together"), F.sum("own").alias("contexts")).filter(F.col("contexts") >= SUPPORT))
     terms = together.select("term").distinct()
-    count = terms.count()
-    if not count:
-        return words.select("row_key", "start", "end", F.lit(0.0).alias("share")).limit(0)
-    every = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    in_docs = every.join(F.broadcast(terms) if count <= BROADCAST_ROWS else terms, "term").groupBy("term").agg(F.count("*").alias("term_rows"))
-    entities = words.select("entity", "row_key").distinct().groupBy("entity").agg(F.count("*").alias("entity_rows"))
+    every = docs.select(_words(F.lower("text")).alias("term"))
+    in_docs = every.join(F.broadcast(terms) if terms.count() <= BROADCAST_ROWS else terms, "term").groupBy("term").agg(F.count("*").alias("term_rows"))
+    entities = held.groupBy("entity").agg(F.count("*").alias("entity_rows"))
     total = F.lit(float(docs.count()))
     share = F.log(total * F.col("together") / (F.col("term_rows") * F.col("entity_rows"))) / F.log(total / F.col("entity_rows"))
-    telling = (together.join(in_docs, "term").join(entities, "entity").filter(F.col("entity_rows") < total)
-               .select("entity", "term", share.alias("share")).filter(F.col("share") >= GENERALISE))
-    return words.join(telling, ["entity", "term"]).groupBy("row_key", "start", "end").agg(F.max("share").alias("share"))
+    return (together.join(in_docs, "term").join(entities, "entity").filter(F.col("entity_rows") < total)
+            .select("term", share.alias("share")).filter(F.col("share") >= GENERALISE).groupBy("term").agg(F.max("share").alias("share")))
+
+
+def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Where ``terms`` stand in all texts: ``row_key``, ``generalised`` and ``removed``."""
+    terms = materialize(terms)
+    texts = docs.select(row_key().alias("row_key"), "text")
+    form = F.regexp_replace("form", r"([\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E])", r"\\$1")
+    forms = (texts.select("row_key", _words(F.col("text")).alias("form")).withColumn("term", F.lower("form"))
+             .join(F.broadcast(terms) if terms.count() <= BROADCAST_ROWS else terms, "term")
+             .groupBy("row_key").agg(F.collect_set(F.when(F.col("share") < REMOVE, form)).alias("generalised"),
+                                     F.collect_set(F.when(F.col("share") >= REMOVE, form)).alias("removed")))
+    places = lambda c: F.when(F.size(f"forms.{c}") > 0, F.transform(
+        matches(F.col("text"), F.concat(F.lit(WHOLE_WORD[0]), F.array_join(f"forms.{c}", "|"), F.lit(WHOLE_WORD[1]))),
+        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit("").alias("value"))))
+    return (texts.join(forms.select("row_key", F.struct("generalised", "removed").alias("forms")), "row_key").dropDuplicates(["row_key"])
+            .select("row_key", *(places(c).alias(c) for c in ("generalised", "removed"))))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``row_key``, an array of spans for each kind, and
     ``generalised`` and ``removed`` terms. Null texts hold nothing."""
-    read = docs.select("doc_id", row_key().alias("row_key"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    read = docs.select("doc_id", row_key().alias("row_key"), F.coalesce("text", F.lit("")).alias("text"))
     found = materialize(read.select("doc_id", "row_key", *(personal_spans("text", k).alias(k) for k in KINDS)))
     some = found.filter(F.size(F.concat(*KINDS)) > 0).dropDuplicates(["row_key"])
-    term = F.struct("start", "end", F.lit("").alias("value"))
-    terms = (revealing_terms(docs, some).groupBy("row_key")
-             .agg(F.sort_array(F.collect_list(F.when(F.col("share") < REMOVE, term))).alias("generalised"),
-                  F.sort_array(F.collect_list(F.when(F.col("share") >= REMOVE, term))).alias("removed")))
-    empty = F.array().cast(SPAN)
-    return found.join(terms, "row_key", "left").withColumns({c: F.coalesce(c, empty) for c in ("generalised", "removed")})
+    terms = _occurrences(docs, revealing_terms(docs, some))
+    outside = lambda t: ~F.exists(F.concat(*KINDS), lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
+    return found.join(terms, "row_key", "left").withColumns({c: F.coalesce(F.filter(c, outside), F.array().cast(SPAN)) for c in ("generalised", "removed")})
 
 
 def sanitised(docs: DataFrame) -> DataFrame:

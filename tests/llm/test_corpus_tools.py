@@ -171,6 +171,15 @@ def test_words_that_reveal_an_address(spark):
     assert sum(len(r.removed) for r in found) == 6
 
 
+def test_revealing_words_are_found_wherever_they_stand(spark):
+    # Made-up: the word is far from the address, and also stands in a text without it.
+    rows = [f"(bossy) {prose(40)} a@b.example {prose(12)}" for _ in range(6)] + [f"{prose(9)} (Bossy) {prose(9)}"] + [prose(30) for _ in range(60)]
+    found = {r.doc_id: r for r in find_personal_data(frame(spark, rows)).collect()}
+    assert [len(found[i].removed) for i in range(67)] == [1] * 7 + [0] * 60
+    start, end = found[6].removed[0].start, found[6].removed[0].end
+    assert rows[6][start:end] == "(Bossy)"
+
+
 def test_toxicity_learns_words_from_document_labels(spark):
     # Made-up insults; each toxic text has one among harmless sentences.
     rows = [". ".join(prose(8) for _ in range(5)) + (f". you {RANDOM.choice(['blorkhead', 'blorky'])} there" if i % 4 == 0 else "") for i in range(400)]
