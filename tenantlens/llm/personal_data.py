@@ -12,13 +12,15 @@ All of it is DataFrame operations. Positions are code points.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tenantlens.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
 CONTEXT = 60  # characters on either side that tell a copied passage from a new one
-SUPPORT = 5  # different contexts a word and an address must share
+DOUBT = 0.05  # chance that any word of the corpus passes as revealing an address by accident
 GENERALISE, REMOVE = 0.6, 0.85
 WORD = r"[^\x20\x09-\x0D]+"
 WHOLE_WORD = r"(?<![^\x20\x09-\x0D])(?:", r")(?![^\x20\x09-\x0D])"
@@ -79,6 +81,15 @@ def _words(text: Column) -> Column:
     return F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))))
 
 
+def _beyond_chance(hits: Column, tries: Column, chance: Column, vocabulary: int) -> Column:
+    """Whether the lower confidence bound of the disclosed share is above zero: a word in
+    ``tries`` texts meets an entity, which is in a part ``chance`` of all texts, ``hits`` times
+    (Chernoff's bound, for as many words as the corpus has)."""
+    rate = hits / tries
+    missed = F.when(hits < tries, (1 - rate) * F.log((1 - rate) / (1 - chance))).otherwise(0.0)
+    return (rate > chance) & (tries * (rate * F.log(rate / chance) + missed) >= math.log(max(vocabulary, 1) / DOUBT))
+
+
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Words that disclose much of an entity they share texts with: ``term`` and ``share``,
     the largest part of an entity's information they give away."""
@@ -91,17 +102,20 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     # Texts that repeat what stands before or after the entity are copies, no new evidence.
     own = (held.groupBy("entity", "before").agg(F.min(F.struct("row_key", "after")).alias("first"))
            .groupBy("entity", "first.after").agg(F.min("first.row_key").alias("row_key")).select("entity", "row_key", F.lit(1).alias("own")))
-    often = own.groupBy("entity").agg(F.count("*").alias("n")).filter(F.col("n") >= SUPPORT).select("entity")
+    # Every word of a single text shares it with the entity: only a second one is evidence.
+    often = own.groupBy("entity").agg(F.count("*").alias("n")).filter("n > 1").select("entity")
     together = materialize(held.join(often, "entity").join(own, ["entity", "row_key"], "left").select("entity", "row_key", "own")
                            .join(texts.select("row_key", _words(F.lower("text")).alias("term")), "row_key")
-                           .groupBy("entity", "term").agg(F.count("*").alias("together"), F.sum("own").alias("contexts")).filter(F.col("contexts") >= SUPPORT))
+                           .groupBy("entity", "term").agg(F.count("*").alias("together"), F.sum("own").alias("contexts")).filter("contexts > 1"))
     terms = together.select("term").distinct()
     every = docs.select(_words(F.lower("text")).alias("term"))
     in_docs = every.join(F.broadcast(terms) if terms.count() <= BROADCAST_ROWS else terms, "term").groupBy("term").agg(F.count("*").alias("term_rows"))
     entities = held.groupBy("entity").agg(F.count("*").alias("entity_rows"))
     total = F.lit(float(docs.count()))
+    vocabulary = every.agg(F.approx_count_distinct("term")).first()[0]
     share = F.log(total * F.col("together") / (F.col("term_rows") * F.col("entity_rows"))) / F.log(total / F.col("entity_rows"))
     return (together.join(in_docs, "term").join(entities, "entity").filter(F.col("entity_rows") < total)
+            .filter(_beyond_chance(F.col("contexts"), F.col("term_rows") - F.col("together") + F.col("contexts"), F.col("entity_rows") / total, vocabulary))
             .select("term", share.alias("share")).filter(F.col("share") >= GENERALISE).groupBy("term").agg(F.max("share").alias("share")))
 
 
