@@ -1,5 +1,6 @@
 """Corpus tools against brute force on small made-up rows, odd ones included."""
 
+import base64
 import hashlib
 import math
 import random
@@ -18,7 +19,7 @@ from tenantlens.llm.embeddings import embedding_classes
 from tenantlens.llm.mixing import mix_report, mixed_documents
 from tenantlens.llm.near_copies import aligned, near_copy_classes, without_near_copies
 from tenantlens.llm.personal_data import find_personal_data, sanitised
-from tenantlens.llm.samples import labelled_sample
+from tenantlens.llm.samples import held_out, labelled_sample
 from tenantlens.llm.sharding import assign_shards
 from tenantlens.llm.substring_dedup import remove_repeated_passages
 
@@ -230,3 +231,19 @@ def test_attention_model_learns_order_and_ignores_what_follows():
     assert np.allclose(before[:60], after[:60], atol=1e-4)
     at, _, new = language_model.windows(np.array([1, 31, 32, 33, 100]))
     assert Counter(at[new].tolist()) == Counter(range(197))
+
+
+def test_subwords_are_counted_in_all_training_texts(spark):
+    # One token for each byte. A long text and many short ones, each with its end.
+    ranks = b"\n".join(base64.b64encode(bytes([i])) + b" " + str(i).encode() for i in range(256))
+    docs = frame(spark, ["z" * 9_000_000 if i == 7 else "ab" for i in range(3000)]).select("doc_id", "text")
+    model = language_model.fit_language_model(docs, ranks)
+    learnt = docs.filter(~held_out(language_model.FOLDS))
+    times = learnt.filter("text = 'ab'").count()
+    assert times > 2000 and learnt.filter("doc_id = 7").count() == 1
+    same = np.flatnonzero(model.group == model.group[ord("a")])
+    expected = np.full(257, language_model.SMOOTHING)
+    expected[[ord("a"), ord("b")]] += times
+    expected[[ord(" "), 256]] += times + 1
+    expected[ord("z")] += 9_000_000
+    assert np.allclose(model.share[same], np.log(expected[same] / expected[same].sum()))
