@@ -1,12 +1,9 @@
 """Removal of passages that an earlier document already holds.
 
-Relative Lempel-Ziv parsing: every block of documents is a reference, indexed by
-the hashes of its runs of ``window`` words. Each document is parsed greedily
-against all references that hold smaller ids: from a word on, a factor grows
-while the run of words ending in the next word is known to a reference. Where a
-factor ends, the runs across its end are looked up as well, so a passage that
-goes on in another reference stays covered. Factors of at least ``window`` words
-are duplicate spans.
+Every run of ``window`` words is looked up by its hash among all documents, which are
+exchanged between blocks. A run that a document of smaller id holds, or a lower block,
+is repeated; overlapping repeated runs make one span, so a passage that goes on in
+another document stays covered.
 
 Words are compared by 64-bit hashes of their bytes.
 """
@@ -45,7 +42,7 @@ def _parse(window: int, digest: bool):
         smallest = np.full(len(known), NO_ID)
         np.minimum.at(smallest, key, owner)
         repeated = at[(known[key] > 0) | (smallest[key] < owner)]
-        # A factor covers the window of each of its matches.
+        # A span covers the window of each of its matches.
         edges = np.zeros(len(words.row) + 1, np.int32)
         np.add.at(edges, repeated, 1)
         np.add.at(edges, repeated + window, -1)
