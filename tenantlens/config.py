@@ -62,3 +62,12 @@ SCORECARD_METRICS = (
     "captured_share",
     "dwell_time",
 )
+
+# The same metrics as the handed-out scorecard names them.
+SCORECARD_ITEMS = (
+    "ユーザー登録数（合計）", "新規登録ユーザー数", "日間平均ログイン人数", "日間平均ログイン人数（前月比）",
+    "週間平均ログイン", "週間平均ログイン（前月比）", "月間ログイン人数", "月間ログイン人数（前月比）",
+    "マーカー数（合計）", "新規マーカー数", "機番登録数（合計）", "新規機番登録数", "測長数（合計）", "新規測長数",
+    "空間シミュレーション数（合計）", "新規空間シミュレーション数", "配管登録数（合計）", "新規配管登録数",
+    "アプリDL数", "全体面積", "撮影面積", "撮影面積割合", "滞在時間",
+)

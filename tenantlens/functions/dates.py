@@ -58,6 +58,17 @@ def month_start(day: Column) -> Column:
     return F.trunc(day, "month")
 
 
+def months_after(month: Column, first: Column) -> Column:
+    """Whole months from ``first`` to ``month``, both first days of months."""
+    return ((F.year(month) - F.year(first)) * 12 + F.month(month) - F.month(first)).cast("int")
+
+
+def minutes_of(interval: Column) -> Column:
+    """A day-time interval in minutes, with fractions."""
+    part = lambda unit: F.extract(F.lit(unit), interval)
+    return part("DAY") * 1440.0 + part("HOUR") * 60 + part("MINUTE") + part("SECOND").cast("double") / 60
+
+
 def days_in_month(month: Column) -> Column:
     return F.dayofmonth(F.last_day(month))
 

@@ -24,9 +24,17 @@ def payload_id(payload: Column, key: str) -> Column:
     return integer_or_null(payload_text(payload, key))
 
 
+def is_one_value(text: Column) -> Column:
+    """Whether the whole text is one JSON value. Spark's parsers ignore what follows a value;
+    here it has to be the only element of a list and also the value of a key, and no text
+    that closes one of them early can close the other."""
+    listed = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(listed, F.lit(False)) & F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+
+
 def payload_keys(payload: Column) -> Column:
     """Top-level keys of a JSON object payload; NULL when the payload is not a JSON object."""
-    return F.json_object_keys(payload)
+    return F.when(is_one_value(payload), F.json_object_keys(payload))
 
 
 def payload_has_key(payload: Column, key: str) -> Column:
@@ -36,7 +44,7 @@ def payload_has_key(payload: Column, key: str) -> Column:
 
 def is_json_object(payload: Column) -> Column:
     """Whether the whole payload is one JSON object; text after the object rules it out."""
-    return payload_keys(payload).isNotNull() & payload.rlike(r"\}\s*$")
+    return payload_keys(payload).isNotNull()
 
 
 def payload_fields(payload: Column, *keys: str) -> Column:
@@ -44,7 +52,7 @@ def payload_fields(payload: Column, *keys: str) -> Column:
     payload isn't one JSON object."""
     schema = ", ".join(f"`{key}` string" for key in (*keys, _MALFORMED))
     fields = F.from_json(payload, schema, {"columnNameOfCorruptRecord": _MALFORMED, "allowUnquotedControlChars": "true"})
-    return F.when(payload.rlike(r"^\s*\{") & payload.rlike(r"\}\s*$"), fields)
+    return F.when(payload.rlike(r"^\s*\{") & is_one_value(payload), fields)
 
 
 def parsed(fields: Column) -> Column:

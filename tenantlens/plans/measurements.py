@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantlens.functions.payload import is_one_value
 from tenantlens.sources.tables import SourceTables
 
 POINT_LIST = "array<struct<x:double,y:double,z:double>>"
@@ -16,7 +17,7 @@ def parse_points(data: Column) -> Column:
     coordinate is missing or no number, or more text follows the list."""
     points = F.from_json(data, POINT_LIST, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
     whole = lambda p: p.isNotNull() & p["x"].isNotNull() & p["y"].isNotNull() & p["z"].isNotNull()
-    return F.when(data.rlike(r"^\s*\[") & data.rlike(r"\]\s*$") & F.forall(points, whole), points)
+    return F.when(data.rlike(r"^\s*\[") & is_one_value(data) & F.forall(points, whole), points)
 
 
 def _measurements(t: SourceTables) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tenantlens import config
 from tenantlens.functions.dates import add_months_clamped, calendar_rows, days_in_month, parse_date_value
 from tenantlens.functions.labels import percent_half_up
+from tenantlens.operators.joins import join_known
 from tenantlens.operators.monthly import login_days, monthly_login_measures, monthly_total_and_new
 from tenantlens.plans.common import default_tenant, resolve_run_date
 from tenantlens.session import scratch_path
@@ -39,13 +40,13 @@ def _month_param(t: SourceTables, month) -> _dt.date:
 def _objects_by_company(t: SourceTables, exclude_staff_host: str | None) -> DataFrame:
     """Objects with the company of their area's plant (unregistered areas drop),
     optionally without those whose creator's e-mail holds the staff host."""
-    objs = t.area_objects.select("id", "kind", "plant_area_id", "company_user_id", "created_at")
+    objs = t.area_objects.select(F.col("id").alias("object_id"), "kind", "plant_area_id", "company_user_id", "created_at")
     areas = t.plant_areas.select(F.col("id").alias("plant_area_id"), F.col("plant_id"))
     plants = t.plants.select(F.col("id").alias("plant_id"), "company_id")
     out = objs.join(areas, "plant_area_id").join(plants, "plant_id")
     if exclude_staff_host:
-        creators = t.company_users.select(F.col("id").alias("company_user_id"), F.col("email").alias("creator_email"))
-        out = (out.join(creators, "company_user_id", "left")
+        creators = t.company_users.select(F.col("id").alias("creator_id"), F.col("email").alias("creator_email"))
+        out = (join_known(out, creators, "company_user_id", "creator_id", "object_id")
                .where(~F.coalesce(F.lower(F.col("creator_email")).contains(exclude_staff_host.lower()),
                                   F.lit(False))))
     return out
@@ -136,6 +137,24 @@ def monthly_scorecard(spark: SparkSession, source_dir: str, month=None) -> DataF
     return build_monthly_scorecard(t, _month_param(t, month))
 
 
+def build_scorecard_display(t: SourceTables, month: _dt.date) -> DataFrame:
+    """The monthly scorecard as handed out: Japanese item names and values as text. Ratios are
+    whole percent, averages have four decimals, a missing ratio and a zero average read '0'."""
+    value, order = F.col("value"), F.col("metric_order")
+    text = (F.when(order.isin(4, 6, 8), F.when(value.isNotNull(), F.format_string("%.0f%%", value)).otherwise("0"))
+            .when(order.isin(3, 5) & (value != 0), F.format_string("%.4f", value))
+            .when(order <= 18, F.coalesce(value, F.lit(0.0)).cast("bigint").cast("string"))
+            .otherwise(""))
+    names = F.array(*[F.lit(name) for name in config.SCORECARD_ITEMS])
+    return build_monthly_scorecard(t, month).select("company_id", "company_name", "metric_order",
+                                                    F.element_at(names, order).alias("item"), text.alias("display"))
+
+
+def scorecard_display(spark: SparkSession, source_dir: str, month=None) -> DataFrame:
+    t = SourceTables.from_folder(spark, source_dir)
+    return build_scorecard_display(t, _month_param(t, month))
+
+
 def monthly_scorecard_shifted(spark: SparkSession, source_dir: str, month=None,
                               shift_hours: int = config.CLOCK_SHIFT_HOURS) -> DataFrame:
     """The scorecard on a clock moved by ``shift_hours``, staff-created objects counted."""

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenantlens.operators.crm import custom_value
-from tenantlens.functions.payload import is_json_object
+from tenantlens.functions.payload import is_json_object, parsed, payload_fields
 from tenantlens.plans.ingest import incremental_load, prepare_log_rows, read_incremental_table
 from tenantlens.plans.measurements import parse_points
 from tenantlens.plans.scorecard import build_tenant_kpis
@@ -48,14 +48,18 @@ def test_tenant_kpis_without_users_by_the_months_end(tables, created, total):
 
 def test_points_need_three_numbers_each_and_nothing_after_the_list(spark):
     good = '[{"x":1,"y":2,"z":3}]'
-    texts = [good, "[{'x':1,'y':2,'z':3}] ", '[{"x":1,"y":2}]', '[{"x":"a","y":2,"z":3}]', "[null]", good + " x", None]
+    texts = [good, "[{'x':1,'y':2,'z':3}] ", '[{"x":1,"y":2}]', '[{"x":"a","y":2,"z":3}]', "[null]", good + " x", None, good + " x]", good + "," + good, good + "] [" + good]
     df = spark.createDataFrame([(i, x) for i, x in enumerate(texts)], "i int, data string")
     assert [r.i for r in df.where(parse_points(F.col("data")).isNotNull()).orderBy("i").collect()] == [0, 1]
 
 
 def test_text_after_a_payload_object_rules_it_out(spark):
-    df = spark.createDataFrame([('{"email":"a"}',), ('{"email":"a"} x',)], "p string")
-    assert [r[0] for r in df.select(F.coalesce(is_json_object(F.col("p")), F.lit(False))).collect()] == [True, False]
+    whole = '{"email":"a"}'
+    after = [" x", " x}", ' {"b":1}', ',{"b":1}', '] {"b":1}', '} {"b":1}', "] [", ', "v":{}']
+    for text, expected in [(whole, True), (f" {whole}\n", True), ("{}", True), ("[{}]", False), ("", False), *((whole + x, False) for x in after)]:
+        df = spark.createDataFrame([(text,)], "p string")
+        found = df.select(F.coalesce(is_json_object(F.col("p")), F.lit(False)), parsed(payload_fields(F.col("p"), "email"))).first()
+        assert tuple(found) == (expected, expected), text
 
 
 def test_decimals_have_no_exponent(spark):
