@@ -1,18 +1,20 @@
 """Delivering reports: CSV for spreadsheet users, atomic dataset publication,
-the dashboard refresh run and the nightly CRM chain."""
+the dashboard refresh run, the nightly usage reports and the nightly CRM chain."""
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.operators.crm import widen_custom_fields
-from tenantlens.plans import crm, daily, snapshot, weekly
-from tenantlens.plans.common import resolve_as_of
-from tenantlens.session import scratch_path
-from tenantlens.sources.files import csv_scan, csv_sink, publish_table, read_published
+from tenantlens.operators.hierarchy import area_rows
+from tenantlens.plans import crm, daily, labels, mart, snapshot, weekly
+from tenantlens.plans.common import resolve_as_of, resolve_run_date
+from tenantlens.session import materialize, scratch_path
+from tenantlens.sources.files import csv_scan, csv_sink, publish_set, publish_table, read_published
 from tenantlens.sources.tables import SourceTables
 
 ACTIVITY_LOG_SCHEMA = "user_id bigint, login_date date, platform string, notice_checks bigint"
@@ -109,3 +111,36 @@ def crm_sync_chain(spark: SparkSession, source_dir: str, target_dir: str | None
          os.path.join(target_dir, "actions")),
     ]
     return run_publish_steps(spark, steps, stop_on_failure=True)
+
+
+def usage_report_builders(t: SourceTables, as_of, run_date) -> dict:
+    """The nightly usage reports by name, all for the same dates and from the same tables."""
+    transfers = materialize(daily.transfer_counts(t, run_date))  # one read of the log for both reports
+    return {
+        "user_activity_log": lambda: daily.build_user_activity_log(t, as_of),
+        "user_login_days": lambda: daily.build_user_login_days(t, as_of),
+        "user_accounts": lambda: daily.build_user_accounts(t, run_date),
+        "account_growth_daily": lambda: daily.build_account_growth_daily(t, run_date),
+        "object_master": lambda: daily.build_object_master(t),
+        "area_master": lambda: area_rows(t.companies, t.plants, t.plant_areas, keep_empty=True),
+        "area_calendar": lambda: daily.build_area_calendar(t, run_date),
+        "object_activity_daily": lambda: daily.build_object_activity_daily(t, as_of),
+        "area_transfers_daily": lambda: daily.build_area_transfers_daily(t, run_date, transfers),
+        "company_transfers_daily": lambda: daily.build_company_transfers_daily(t, run_date, transfers),
+        "color_label_master": lambda: labels.build_color_label_master(t),
+        "daily_activity_mart": lambda: mart.build_daily_activity_mart(t, as_of, run_date),
+    }
+
+
+def usage_reports_refresh(spark: SparkSession, source_dir: str, target: str | None = None, run_date=None,
+                          as_of=None) -> DataFrame:
+    """Build all usage reports and publish them at ``target`` as one set, so that dashboards
+    never mix the dates of two nights. Any failure fails the run and leaves the former set.
+    Returns each dataset written with its number of rows."""
+    t = SourceTables.from_folder(spark, source_dir)
+    as_of = resolve_as_of(t, as_of)
+    builders = usage_report_builders(t, as_of, resolve_run_date(t, run_date, as_of))
+    version = publish_set(spark, target or scratch_path(spark, "usage_reports"), builders)
+    counts = [spark.read.parquet(f"{version}/{name}").agg(F.count("*").alias("row_count")).select(F.lit(name).alias("dataset"), "row_count")
+              for name in builders]
+    return reduce(DataFrame.unionByName, counts)
