@@ -185,7 +185,7 @@ def test_an_address_seen_three_times_has_revealing_words(spark):
     # Made-up: a word shares three texts with an address, and other addresses occur once.
     rows = [f"{prose(12)} bossy {prose(3)} a@b.example {prose(12)}" for _ in range(3)] + [f"{prose(12)} rare{i} x{i}@b.example" for i in range(400)]
     found = find_personal_data(frame(spark, rows)).collect()
-    assert [r.doc_id for r in found if r.removed or r.generalised] == [0, 1, 2]
+    assert sorted(r.doc_id for r in found if r.removed or r.generalised) == [0, 1, 2]
 
 
 def test_toxicity_learns_words_from_document_labels(spark):
