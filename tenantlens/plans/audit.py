@@ -68,7 +68,7 @@ def build_audit_rows(t: SourceTables, company_id: int, start, end, shift_hours:
              .where(~F.col("user_name").contains(config.STAFF_NAME_TAG)))
     companies = t.companies.select(F.col("id").alias("company_id"), F.col("name").alias("company_name"))
     dictionary = checked_broadcast(t.endpoints.select("url", F.col("operation_details").alias("operation"),
-                                                      F.col("scope").alias("endpoint_scope")))
+                                                      F.col("scope").alias("endpoint_scope")), key="url")
     named = with_target_names(rows, t.plants, t.plant_areas)
     return (named.join(users, named.company_user_id == users.user_id)
             .join(companies, "company_id", "left")
@@ -153,8 +153,8 @@ def request_descriptions(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_tenant_usage_export(t: SourceTables, company_id: int, start, end) -> DataFrame:
     """Raw request rows of one tenant in [start, end] with user names."""
     logs = t.logs_between(start, end).where(F.col("company_id") == company_id).dropDuplicates(["id"])
-    users = t.company_users.select(F.col("id").alias("company_user_id"), F.col("name").alias("user_name"))
-    return (logs.join(users, "company_user_id", "left")
+    users = t.company_users.select(F.col("id").alias("_user"), F.col("name").alias("user_name"))
+    return (join_known(logs, users, "company_user_id", "_user", "id")
             .select("id", F.col("created_at").alias("time"), F.col("company_user_id").alias("user_id"),
                     "user_name", "platform", "url", "request_parameters"))
 

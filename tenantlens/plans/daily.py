@@ -264,7 +264,7 @@ def catalogued_requests(t: SourceTables, scopes=("area", "company"), first=None,
     """Distinct requests to catalogued import/export URLs with their scope,
     operation, day and resolved area (column first, then payload)."""
     logs = t.company_logs if first is None else t.logs_between(first, last)
-    catalog = checked_broadcast(endpoint_catalog(t.endpoints, scopes))
+    catalog = checked_broadcast(endpoint_catalog(t.endpoints, scopes), key="url")
     return (logs.join(catalog, "url")
             .select("id", "scope", "operation", "company_id", F.to_date("created_at").alias("day"),
                     F.coalesce(F.col("plant_area_id"),

@@ -75,9 +75,18 @@ def run_publish_steps(spark: SparkSession, steps, stop_on_failure: bool) -> Data
     return spark.createDataFrame(status, STATUS_SCHEMA)
 
 
+def all_published(status: DataFrame) -> DataFrame:
+    """``status``, or an error if a step failed, so that whoever scheduled the run learns of it."""
+    failed = [f"{r.dataset}: {r.error}" for r in status.where("status = 'failed'").collect()]
+    if failed:
+        raise RuntimeError("not published: " + "; ".join(failed))
+    return status
+
+
 def dashboard_refresh(spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of=None) -> DataFrame:
     """Compute and publish the access snapshot, then the weekly trend; a failure
-    of the first does not stop the second. Returns one status row per dataset."""
+    of the first does not stop the second, but fails the run at its end. Returns one status
+    row per dataset."""
     target_dir = target_dir or scratch_path(spark, "dashboards")
     # One catalog for both steps: the newest log date is found once and shared.
     t = SourceTables.from_folder(spark, source_dir)
@@ -87,14 +96,14 @@ def dashboard_refresh(spark: SparkSession, source_dir: str, target_dir: str | No
         ("weekly_trend", lambda: weekly.build_weekly_trend(t, resolve_as_of(t, as_of)),
          os.path.join(target_dir, "weekly_trend")),
     ]
-    return run_publish_steps(spark, steps, stop_on_failure=False)
+    return all_published(run_publish_steps(spark, steps, stop_on_failure=False))
 
 
 def crm_sync_chain(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Export companies, then CRM customers, deals and actions, each published
     for dashboards (custom fields widened to one text column per field name,
-    since dashboards read flat tables); the chain stops at the first failure
-    (later steps are marked skipped). Actions take their deal's customer and
+    since dashboards read flat tables); the chain stops at the first failure,
+    which fails the run. Actions take their deal's customer and
     company from the deal table the previous step published, so the deals are
     flattened once. Returns one status row per step."""
     target_dir = target_dir or scratch_path(spark, "crm_datasets")
@@ -110,7 +119,7 @@ def crm_sync_chain(spark: SparkSession, source_dir: str, target_dir: str | None
         ("crm_actions", lambda: crm.flatten_actions(t.crm_actions, read_published(spark, deals_target)),
          os.path.join(target_dir, "actions")),
     ]
-    return run_publish_steps(spark, steps, stop_on_failure=True)
+    return all_published(run_publish_steps(spark, steps, stop_on_failure=True))
 
 
 def usage_report_builders(t: SourceTables, as_of, run_date) -> dict:

@@ -5,6 +5,7 @@
   ``log_quarantine`` lists the table's requests without a readable payload.
 * ``incremental_load``: appends the requests that the table doesn't hold yet; a batch becomes visible only when its commit record is written, so a
   stopped run leaves nothing half-loaded and a repeated run adds nothing twice.
+* ``compact_log_table``: merges the small files that such loads leave.
 * ``prepare_objects`` / ``ingest_objects``: the current-state object table with
   lifecycle flags, and a quarantine of rows that break the object rules.
 * ``merge_deals``: folds fetched CRM deal versions into the deal table by id.
@@ -16,13 +17,13 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantlens import config
 from tenantlens.functions.payload import integer_or_null, parsed, payload_fields
 from tenantlens.operators.objects import lifecycle_flags
-from tenantlens.session import scratch_path
+from tenantlens.session import materialize, scratch_path
 from tenantlens.sources.files import publish_table, published_or_none, read_published
 from tenantlens.sources.lookups import repeated_keys
 from tenantlens.sources.records import append_record, read_if_exists, read_records
@@ -31,6 +32,8 @@ from tenantlens.sources.tables import SCHEMAS, SourceTables
 LOG_COLUMNS = ["id", "company_id", "company_user_id", "plant_id", "plant_area_id", "platform", "url",
                "request_parameters", "created_at", "payload_email", "payload_plant_id", "payload_plant_area_id",
                "log_date"]
+LOG_TABLE_SCHEMA = (SCHEMAS["company_logs"] + ", payload_email string, payload_plant_id bigint, "
+                    "payload_plant_area_id bigint, log_date date")
 READABLE = "payload_is_object"  # stored with each row of the log table
 
 ROWS_PER_FILE = 5_000_000
@@ -121,35 +124,80 @@ def incremental_load(spark: SparkSession, extract: DataFrame, table_path: str, f
     in their own date partition.
     """
     mark = high_water_mark(spark, table_path)
-    newest = extract.agg(F.max("id")).first()[0]
+    oldest, newest = extract.agg(F.min("id"), F.max("id")).first()
     rows = prepare_log_rows(extract, files_per_date)
-    if mark is not None:
+    if mark is not None and oldest is not None and oldest <= mark:  # higher ids can't be there yet
         dates = extract.select(F.to_date("created_at").alias("log_date")).distinct()
         loaded = read_incremental_table(spark, table_path).select("log_date", "id").join(dates, "log_date", "left_semi")
         rows = rows.join(loaded, ["log_date", "id"], "left_anti").select(*LOG_COLUMNS)
-    if newest is None or rows.isEmpty():
-        return {"batch": None, "low": mark, "high": mark, "rows": 0}
-    high = newest if mark is None else max(mark, newest)
     stamp = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    batch = f"b{stamp:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    (rows.withColumn("batch", F.lit(batch))
+    batch, written = f"b{stamp:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}", Observation()
+    (rows.withColumn("batch", F.lit(batch)).observe(written, F.count("*").alias("rows"))
      .write.mode("append").partitionBy("log_date", "batch").parquet(f"{table_path}/data"))
+    if newest is None or not written.get.get("rows"):
+        return {"batch": None, "low": mark, "high": mark, "rows": 0}
+    high = newest if mark is None else max(mark, newest)
     append_record(spark, f"{table_path}/{_COMMITS}", (batch, mark, int(high), stamp), COMMIT_SCHEMA)
     return {"batch": batch, "low": mark, "high": int(high)}
 
 
 def read_incremental_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The committed rows of an incrementally loaded log table.
-
-    Uncommitted batches are removed by a semi join with the commit log on the
-    ``batch`` partition column, which prunes their folders at the scan."""
-    empty = spark.createDataFrame([], SCHEMAS["company_logs"] + ", payload_email string, payload_plant_id "
-                                      "bigint, payload_plant_area_id bigint, log_date date")
-    data = read_if_exists(spark, f"{table_path}/data", lambda p: spark.read.parquet(p))
-    if data is None:
-        return empty.select(*LOG_COLUMNS)
-    committed = commit_log(spark, table_path).select("batch")
-    return data.join(committed, "batch", "left_semi").select(*LOG_COLUMNS)
+    """The committed rows of an incrementally loaded log table."""
+    rows = _visible_rows(spark, table_path)
+    return rows.select(*LOG_COLUMNS) if rows is not None else spark.createDataFrame([], LOG_TABLE_SCHEMA)
+
+
+def _visible_rows(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """What readers see: committed and merged batches, less what was merged. Both are joins on
+    partition columns, which prune folders at the scan. The records are listed before the
+    data, so that every batch they name is there in full."""
+    merges = read_records(spark, f"{table_path}/{_MERGES}", MERGE_SCHEMA)
+    batches = commit_log(spark, table_path).select("batch").unionByName(merges.select(F.col("merged").alias("batch")))
+    data = read_if_exists(spark, f"{table_path}/data", lambda p: spark.read.parquet(p).select("*", "_metadata"))
+    if data is None or "log_date" not in data.columns:
+        return None
+    return data.join(batches, "batch", "left_semi").join(merges, ["log_date", "batch"], "left_anti")
+
+
+# --- merging of small files -----------------------------------------------------
+
+_MERGES = "_merges"
+MERGE_SCHEMA = "merged string, log_date date, batch string"  # one row for each batch of a date that a merged one replaces
+TARGET_SIZE = 128 << 20
+
+
+def _file_layout(rows: DataFrame) -> DataFrame:
+    """Per date: rows, and the files, bytes and batches that hold them."""
+    files = rows.groupBy("log_date", "batch", "_metadata.file_path").agg(F.count("*").alias("rows"), F.max("_metadata.file_size").alias("size"))
+    return files.groupBy("log_date").agg(F.sum("rows").alias("row_count"), F.count("*").alias("files"), F.sum("size").alias("size"),
+                                         F.collect_set("batch").alias("batches"))
+
+
+def compact_log_table(spark: SparkSession, table_path: str, target_size: int = TARGET_SIZE) -> DataFrame:
+    """Merge the small files that frequent loads leave in an incrementally loaded log table.
+
+    The rows of each date with more files than ``target_size`` asks for are written once more
+    as one batch. A single record then shows readers the merged batch in place of those it
+    replaces; before it they see the old files, also after a stop. Batches that a load adds
+    meanwhile aren't in the record and stay. Dates already merged are left alone, and replaced
+    files stay in place for readers still using them. Returns rows and files of each date."""
+    rows = _visible_rows(spark, table_path)
+    if rows is None:
+        return spark.createDataFrame([], "log_date date, row_count bigint, files_before bigint, files_after bigint")
+    merged = f"m{uuid.uuid4().hex}"
+    wanted = F.ceil(F.col("size") / target_size)
+    before = materialize(_file_layout(rows).withColumn("wanted", F.greatest(wanted, F.lit(1))))
+    settled = (F.size("batches") == 1) & F.col("batches")[0].startswith("m")
+    crowded = before.where((F.col("files") > F.col("wanted")) & ~settled)
+    if not crowded.isEmpty():
+        part = F.pmod(F.xxhash64("id"), F.col("wanted"))
+        (rows.drop("_metadata").join(crowded.select("log_date", "wanted"), "log_date").withColumn("_part", part).repartition("log_date", "_part")
+         .drop("wanted", "_part").withColumn("batch", F.lit(merged))
+         .write.mode("append").partitionBy("log_date", "batch").parquet(f"{table_path}/data"))
+        (crowded.select(F.lit(merged).alias("merged"), "log_date", F.explode("batches").alias("batch"))
+         .coalesce(1).write.mode("append").json(f"{table_path}/{_MERGES}"))
+    after = _file_layout(_visible_rows(spark, table_path)).select("log_date", F.col("files").alias("files_after"))
+    return before.join(after, "log_date").select("log_date", "row_count", F.col("files").alias("files_before"), "files_after")
 
 
 # --- objects --------------------------------------------------------------------

@@ -16,12 +16,17 @@ from tenantlens.functions.labels import endpoint_name
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, key: str | None = None) -> DataFrame:
     """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
 
     The count reads at most ``max_rows + 1`` rows, so the check stays cheap even
-    when the table turns out to be large.
+    when the table turns out to be large. With ``key`` a repeated key is an error,
+    since each copy would repeat the rows it is joined to.
     """
+    if key is not None:
+        repeated = [r[0] for r in df.groupBy(key).count().where("count > 1").limit(5).collect()]
+        if repeated:
+            raise ValueError(f"lookup keys occur more than once: {repeated}")
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -102,7 +102,7 @@ def session_stream_daily_active(spark: SparkSession, source_dir: str, checkpoint
 
 def transfer_updates(logs: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Streaming counts of area-level import/export requests per area, day and operation."""
-    catalog = checked_broadcast(endpoint_catalog(endpoints, ("area",)))
+    catalog = checked_broadcast(endpoint_catalog(endpoints, ("area",)), key="url")
     req = (logs.join(catalog, "url")
            .withColumn("area_id", F.coalesce(F.col("plant_area_id"),
                                              payload_id(F.col("request_parameters"), "plant_area_id")))

@@ -124,6 +124,13 @@ def test_checked_broadcast_respects_bound(spark):
     assert checked_broadcast(big, 10) is big
 
 
+def test_repeated_lookup_keys_stop_a_join(spark):
+    catalog = spark.createDataFrame([("u", "a"), ("v", "b"), ("u", "c")], "url string, scope string")
+    with pytest.raises(ValueError, match="u"):
+        checked_broadcast(catalog, key="url")
+    assert checked_broadcast(catalog.distinct().where("scope <> 'c'"), key="url").count() == 2
+
+
 def test_login_stream_restart_writes_each_login_once(spark, data_root):
     source = os.path.join(data_root, "odd")
     out, checkpoint = os.path.join(new_dir(), "logins"), os.path.join(new_dir(), "cp")
@@ -155,7 +162,7 @@ def test_deal_upsert_in_batches_equals_one_merge(spark):
 
 
 def test_publish_steps_continue_or_stop_after_a_failure(spark):
-    from tenantlens.plans.export import run_publish_steps
+    from tenantlens.plans.export import all_published, run_publish_steps
     base = new_dir()
 
     def broken():
@@ -167,6 +174,9 @@ def test_publish_steps_continue_or_stop_after_a_failure(spark):
     assert read_published(spark, os.path.join(base, "b")).count() == 2
     stopped = {r.dataset: r.status for r in run_publish_steps(spark, steps, stop_on_failure=True).collect()}
     assert stopped == {"first": "failed", "second": "skipped"}
+    with pytest.raises(RuntimeError, match="first"):
+        all_published(run_publish_steps(spark, steps, stop_on_failure=False))
+    assert all_published(run_publish_steps(spark, steps[1:], stop_on_failure=False)).count() == 1
 
 
 def test_dashboard_refresh_publishes_both_datasets(spark, data_root):
