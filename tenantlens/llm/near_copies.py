@@ -26,8 +26,8 @@ from tenantlens.llm.components import components, settled
 from tenantlens.llm.textbytes import Words, distinct, find_words, hash_windows, hash_words, mix, slices
 
 RUN = 5  # words
-LENGTH = 3
-SKETCHES = 20
+LENGTH = 2
+SKETCHES = 64  # nine in ten copies with a fifth of their words replaced share at least one
 SIMILARITY = 0.8
 BLOCK_DOCUMENTS, BLOCK_WORDS = 256, 1_000_000  # of one bucket that a task holds twice at most
 BAG = 512  # counters that bound how many words two documents share

@@ -22,6 +22,7 @@ from tenantlens.llm.personal_data import find_personal_data, sanitised
 from tenantlens.llm.samples import held_out, labelled_sample
 from tenantlens.llm.sharding import assign_shards
 from tenantlens.llm.substring_dedup import remove_repeated_passages
+from tenantlens.llm.textbytes import find_words
 
 # "shard" and "words" clash with columns that the tools add.
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars int, shard int, words string"
@@ -77,6 +78,20 @@ def test_alignment_equals_edit_distance():
         assert aligned(a, b) == (distance(a, b) <= int(0.2 * max(len(a), len(b)) + 1e-9))
 
 
+@pytest.mark.parametrize("changed", [0.05, 0.1, 0.15, 0.18, 0.2])
+def test_copies_up_to_the_limit_share_a_sketch(changed):
+    choose = random.Random(9)
+    originals, copies = [], []
+    for _ in range(200):
+        words = [f"w{choose.randrange(3000)}" for _ in range(400)]
+        originals.append(" ".join(words))
+        for at in choose.sample(range(400), int(changed * 400)):
+            words[at] = f"x{choose.random()}"
+        copies.append(" ".join(words))
+    a, b = (near_copies.sketches(find_words(pa.array(x)))[1] for x in (originals, copies))
+    assert (a == b).any(axis=1).mean() >= (0.9 if changed < 0.2 else 0.85)
+
+
 def test_near_copies(spark, texts):
     found = {r.doc_id: r.class_id for r in near_copy_classes(frame(spark, texts)).collect()}
     assert found == {i: 0 if i in (1, 2) else i for i in range(len(texts))}
