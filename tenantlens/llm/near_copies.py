@@ -9,7 +9,8 @@ one's words differ.
 
 Exact copies are one document here. The document of smallest id leads its bucket of equal
 sketches. Every document is first aligned to the leader that it shares most sketches with,
-so most members of a large group cost one alignment. Then all documents that share a bucket and are not yet connected
+and what this connects to further leaders by one member, so most members of a large group
+cost one alignment. Then all documents that share a bucket and are not yet connected
 are aligned to each other, in blocks of bounded size. What remains apart has been
 compared.
 """
@@ -199,15 +200,24 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
                   .select("doc_id", "n_words", "at", "bucket", F.col("first.doc_id").alias("leader"), F.col("first.n_words").alias("leader_words")))
     # Only documents that share a sketch are ever aligned.
     sequences = settled(texts.join(met.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_word_rows, "doc_id bigint, words binary"))
+    def align(pairs: DataFrame) -> DataFrame:
+        return settled(pairs.join(sequences, "doc_id")
+                       .join(sequences.select(F.col("doc_id").alias("leader"), F.col("words").alias("leader_words")), "leader")
+                       .select("doc_id", "leader", "words", "leader_words")
+                       .mapInArrow(_compare(similarity), "doc_id bigint, leader bigint, linked boolean")
+                       .filter("linked").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
+
+    led = settled(met.filter(F.col("doc_id") != F.col("leader")).filter(F.least("n_words", "leader_words") >= similarity * F.greatest("n_words", "leader_words"))
+                  .groupBy("doc_id", "leader").count())
     likely = F.struct(F.col("count"), -F.col("leader"))  # who shares most sketches
-    pairs = (met.filter(F.col("doc_id") != F.col("leader")).filter(F.least("n_words", "leader_words") >= similarity * F.greatest("n_words", "leader_words"))
-             .groupBy("doc_id", "leader").count().groupBy("doc_id").agg(F.max_by("leader", likely).alias("leader")))
-    links = settled(pairs.join(sequences, "doc_id")
-                    .join(sequences.select(F.col("doc_id").alias("leader"), F.col("words").alias("leader_words")), "leader")
-                    .select("doc_id", "leader", "words", "leader_words")
-                    .mapInArrow(_compare(similarity), "doc_id bigint, leader bigint, linked boolean")
-                    .filter("linked").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
-    # Who isn't like that leader may be like another document.
+    links = align(led.groupBy("doc_id").agg(F.max_by("leader", likely).alias("leader")))
+    joined = components(links).withColumnRenamed("id", "doc_id")
+    # Leaders of a group's buckets may still be apart: each group asks another's leader once.
+    of_leader = joined.select(F.col("doc_id").alias("leader"), F.col("component").alias("leads"))
+    still = (led.join(joined, "doc_id", "left").join(of_leader, "leader", "left")
+             .withColumns({"component": F.coalesce("component", "doc_id"), "leads": F.coalesce("leads", "leader")}).filter("component <> leads"))
+    links = links.unionByName(align(still.groupBy("component", "leader").agg(F.max_by("doc_id", F.struct("count", "doc_id")).alias("doc_id")).select("doc_id", "leader")))
+    # Who isn't like these leaders may be like another document.
     joined = components(links).withColumnRenamed("id", "doc_id")
     apart = settled(_blocks(met.join(joined, "doc_id", "left").select("doc_id", "n_words", "at", "bucket", F.coalesce("component", "doc_id").alias("component"))))
     low, high = F.least("part", "other"), F.greatest("part", "other")
