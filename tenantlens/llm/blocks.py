@@ -82,11 +82,12 @@ def summarise(blocked: DataFrame, n_buckets: int,
     return blocked.groupBy("block").applyInArrow(run, SUMMARY)
 
 
-def totals(summaries: DataFrame) -> tuple[int, int]:
-    """The sum of all counts, and the number of different keys that have one."""
+def totals(summaries: DataFrame, below: int = 1 << 64) -> tuple[int, int]:
+    """The sum of all counts, and the number of different keys that have one, of the keys
+    smaller than ``below``."""
     def run(bucket: pa.Table) -> pa.Table:
         keys = np.concatenate([np.cumsum(unpack(x.as_py()), dtype=np.uint64) for x in bucket["keys"]])
-        counts = np.concatenate([unpack(x.as_py()) for x in bucket["counts"]])
+        counts = np.where(keys <= np.uint64(below - 1), np.concatenate([unpack(x.as_py()) for x in bucket["counts"]]), np.uint64(0))
         return pa.table({"total": [int(counts.sum())], "different": [len(distinct(keys[counts > 0]))]})
 
     found = summaries.groupBy("bucket").applyInArrow(run, "total bigint, different bigint").agg(F.sum("total"), F.sum("different")).first()
