@@ -7,8 +7,8 @@ counts only if the passage shares enough of the item's runs of five words, weigh
 their length.
 
 A passage without a single run in common with any item can't reach that similarity,
-so only passages placed by a shared run are fingerprinted. All of it is DataFrame
-operations.
+so only passages placed by a shared run are fingerprinted. Items too short for a run count
+where they stand word for word. All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -82,10 +82,25 @@ def _small(frame: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
 
 
+def _short_items(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Where items under ``RUN`` words stand word for word; None without such items."""
+    items = items.filter(F.size("words").between(1, RUN - 1)).select("item_id", F.size("words").alias("n"), F.array_join("words", " ").alias("run"))
+    lengths = [r.n for r in items.select("n").distinct().collect()]  # four at most
+    if not lengths:
+        return None
+    words = docs.select(row_key().alias("row_key"), _words("text").alias("words")).withColumn("n", F.explode(F.array(*map(F.lit, lengths))))
+    at = F.when(F.size("words") >= F.col("n"), F.sequence(F.lit(1), F.size("words") - F.col("n") + 1))
+    runs = words.select("row_key", "n", F.posexplode(F.transform(at, lambda i: F.array_join(F.slice("words", i, F.col("n")), " "))).alias("start", "run"))
+    return runs.join(items, ["n", "run"]).select("row_key", "item_id", "start", F.lit(1.0).alias("similarity")).distinct()
+
+
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Passages of ``docs`` like an item: ``row_key`` (see ``row_key``), ``item_id``, ``start``
-    (its first word, from 0) and ``similarity``. Items under five words are not searched for."""
-    items = (benchmark.select("item_id", _words("text").alias("words")).filter(F.size("words") >= RUN)
+    (its first word, from 0) and ``similarity``. Items under five words have to stand there
+    word for word; items without words are nowhere."""
+    items = benchmark.select("item_id", _words("text").alias("words"))
+    short = _short_items(docs, items)
+    items = (items.filter(F.size("words") >= RUN)
              .withColumn("item_words", F.size("words")).withColumn("hashes", _hashed("words")))
     items = materialize(items.select("item_id", "item_words", _runs("words").alias("runs"), _weighted("words").alias("item_runs"),
                                      simhash("hashes").alias("item_print")))
@@ -108,8 +123,9 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     # Of the blocks in which a pair agrees, the first reports it.
     agreed = F.array_position(F.zip_with(_blocks("print"), _blocks("item_print"), lambda x, y: x == y), True)
     alike = _weight(F.array_intersect("runs", "item_runs")) / _weight(F.array_union("runs", "item_runs"))
-    return (found.filter(agreed == F.col("block") + 1).select("row_key", "item_id", "start", alike.alias("similarity"))
-            .filter(F.col("similarity") >= similarity))
+    found = (found.filter(agreed == F.col("block") + 1).select("row_key", "item_id", "start", alike.alias("similarity"))
+             .filter(F.col("similarity") >= similarity))
+    return found if short is None else found.unionByName(short)
 
 
 def row_key() -> Column:
@@ -119,7 +135,7 @@ def row_key() -> Column:
 
 def contamination(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: ``contaminated``, the ``item_ids`` it holds passages of, and the
-    highest ``similarity`` (0 if none). Null and short texts hold none."""
+    highest ``similarity`` (0 if none). Null and empty texts hold none."""
     found = (leaked_passages(docs, benchmark, similarity).groupBy("row_key")
              .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("similarity").alias("similarity")))
     rows = docs.select("doc_id", row_key().alias("row_key")).join(found, "row_key", "left")

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 SAMPLE_BYTES = 12 << 20
-LONGEST = 256  # a text gives at most this part of the sample's bytes in characters
+LONGEST = 32  # a text gives at most this part of the sample's bytes in characters
+STRETCHES = 16  # that a longer text gives
 
 
 def held_out(folds: int, id_col: str = "doc_id") -> Column:
@@ -15,19 +16,27 @@ def held_out(folds: int, id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == 0, F.lit(False))
 
 
+def shortened(text: str, characters: int) -> Column:
+    """A longer text as ``STRETCHES`` stretches at even distances from its beginning to its
+    end, a line each, with about ``characters`` in all."""
+    length, size = F.char_length(text), max(1, characters // STRETCHES)
+    starts = [F.floor((length - size) * i / (STRETCHES - 1)).cast("int") + 1 for i in range(STRETCHES)]
+    return F.when(length > characters, F.concat_ws("\n", *(F.substring(text, start, F.lit(size)) for start in starts))).otherwise(F.col(text))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int,
                     sample_bytes: int = SAMPLE_BYTES) -> tuple[pa.Table, dict[int, float]]:
     """Up to ``per_class`` documents of label 0 and of label 1 in a random but fixed
     order, at most ``sample_bytes`` of text, and how many labels each sampled one stands for.
 
-    Of very long texts only the beginning is taken, and the labels take turns, so that no
-    text and no label uses up the room of the others."""
+    Very long texts give stretches from all their parts, and the labels take turns, so that
+    no text and no label uses up the room of the others."""
     marked = labels.filter(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
     totals = {r["label"]: r["count"] for r in marked.groupBy("label").count().collect()}
     picked = [marked.filter(F.col("label") == k).orderBy(F.xxhash64("doc_id")).limit(per_class) for k in (0, 1)]
     chosen = picked[0].unionByName(picked[1])
     order = F.xxhash64("doc_id")
-    sample = docs.join(F.broadcast(chosen), "doc_id").withColumn("text", F.substring("text", 1, max(1, sample_bytes // LONGEST)))
+    sample = docs.join(F.broadcast(chosen), "doc_id").withColumn("text", shortened("text", max(1, sample_bytes // LONGEST)))
     turn = F.row_number().over(Window.partitionBy("label").orderBy(order))
     running = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(Window.orderBy("_turn", "label").rowsBetween(Window.unboundedPreceding, 0))
     sample = sample.withColumn("_turn", turn).withColumn("_bytes", running).filter(F.col("_bytes") <= sample_bytes)
