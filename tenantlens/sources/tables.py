@@ -41,6 +41,7 @@ SCHEMAS = {
                   f"dealType {REF}, customer {REF}, phase {REF}, "
                   "phaseStayDays array<struct<name:string,stayDays:int>>, "
                   f"product {REF}, probability {REF}, channel {REF}, user {REF}, dealCustoms {CUSTOM}"),
+    "crm_pages": "id bigint, fetch_id bigint, resource string, page int, status int, body string, fetched_at timestamp_ntz",
     "crm_actions": ("id bigint, startDatetime string, createdAt string, updatedAt string, "
                     "endDatetime string, active boolean, syncCalendar boolean, preNote string, "
                     f"result string, extraResult string, pattern {REF}, deal {REF}, purpose {REF}, "

@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("companies", "plants", "plant_areas", "company_users", "company_logs", "area_objects",
-          "color_labels", "endpoints", "crm_customers", "crm_id_map", "crm_deals", "crm_actions")
+          "color_labels", "endpoints", "crm_customers", "crm_id_map", "crm_deals", "crm_actions", "crm_pages")
 
 
 def data_dir(scale: str) -> str:
