@@ -112,6 +112,22 @@ def high_water_mark(spark: SparkSession, table_path: str):
     return commit_log(spark, table_path).agg(F.max("high")).first()[0]
 
 
+def _not_loaded(extract: DataFrame, table: DataFrame, mark: int) -> DataFrame:
+    """The requests of ``extract`` that ``table``, loaded up to the id ``mark``, doesn't hold.
+
+    Only dates and ids are compared. Whole requests meet nothing but the late ones among
+    them, usually few, and are left to be dealt to files by date as in any other load."""
+    key = [F.to_date("created_at").alias("log_date"), "id"]
+    old = extract.where(F.col("id") <= mark)
+    loaded = table.select("log_date", "id").join(old.select(key[0]).distinct(), "log_date", "left_semi")
+    late = materialize(old.select(*key).join(loaded, ["log_date", "id"], "left_anti").distinct())
+    new = extract.where(F.col("id") > mark)
+    if late.isEmpty():
+        return new
+    same = F.to_date("created_at").eqNullSafe(F.col("_date")) & (F.col("id") == F.col("_id"))
+    return new.unionByName(old.join(late.toDF("_date", "_id"), same, "left_semi"))
+
+
 def incremental_load(spark: SparkSession, extract: DataFrame, table_path: str, files_per_date: int | None = None) -> dict:
     """Append the extract's requests that the table doesn't hold yet, in whatever order
     extracts arrive. Only the dates of the extract are looked up in the table.
@@ -125,11 +141,9 @@ def incremental_load(spark: SparkSession, extract: DataFrame, table_path: str, f
     """
     mark = high_water_mark(spark, table_path)
     oldest, newest = extract.agg(F.min("id"), F.max("id")).first()
-    rows = prepare_log_rows(extract, files_per_date)
     if mark is not None and oldest is not None and oldest <= mark:  # higher ids can't be there yet
-        dates = extract.select(F.to_date("created_at").alias("log_date")).distinct()
-        loaded = read_incremental_table(spark, table_path).select("log_date", "id").join(dates, "log_date", "left_semi")
-        rows = rows.join(loaded, ["log_date", "id"], "left_anti").select(*LOG_COLUMNS)
+        extract = _not_loaded(extract, read_incremental_table(spark, table_path), mark)
+    rows = prepare_log_rows(extract, files_per_date)
     stamp = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     batch, written = f"b{stamp:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}", Observation()
     (rows.withColumn("batch", F.lit(batch)).observe(written, F.count("*").alias("rows"))

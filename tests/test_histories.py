@@ -130,3 +130,22 @@ def test_merged_files_hold_each_row_once(spark, tables, monkeypatch):
     assert {tuple(r)[2:] for r in compact_log_table(spark, table).collect()} == {(2, 1)}
     assert same_rows(read_incremental_table(spark, table), whole)
     assert {r.files_after for r in compact_log_table(spark, new_dir()).collect()} == set()
+
+
+def test_a_load_over_known_dates_leaves_one_file_a_date(spark, tables):
+    # Large tables are joined by shuffles, which deal the ids of a date to many tasks.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    former = {key: spark.conf.get(key, None) for key in settings}
+    day = dt.date(2024, 1, 1)
+    t, table = tables(company_logs=[session(i, 1, 1, day + dt.timedelta(days=i % 3)) for i in range(300)]), new_dir()
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        incremental_load(spark, t.company_logs.where("id between 50 and 149"), table)
+        incremental_load(spark, t.company_logs, table)  # late and new requests
+    finally:
+        for key, value in former.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert same_rows(read_incremental_table(spark, table), prepare_log_rows(t.company_logs))
+    assert {r.files_before for r in compact_log_table(spark, table).collect()} == {2}
