@@ -2,8 +2,8 @@
 
 * Active users: each load of the log adds the days on which its users were active to a
   small summary; the trailing counts of every past day come from the summary alone.
-* Objects: each extract of the object table is merged into a history of states with the
-  dates from and until which they were seen.
+* Objects: each extract of the object table adds what it shows otherwise than the one before
+  to a history of states with the dates from and until which they were seen.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantlens.functions.dates import month_start
@@ -62,57 +62,70 @@ def active_users_by_day(users: DataFrame, table: str) -> DataFrame:
 
 # --- objects ------------------------------------------------------------------------
 
-PERIOD = "valid_from date, valid_to date"
-MERGE_SCHEMA = "version string, extract date, merged_at timestamp"
+CHANGE = "valid_from date, gone boolean, step bigint, version string"
+MERGE_SCHEMA = "version string, extract date, upcoming date, merged_at timestamp"
 
 
-def _versions(spark: SparkSession, table: str) -> DataFrame:
-    """The merges so far, each with ``_before``: a later merge holds all states of its version
-    that end on or after that date, or are still open."""
-    later = Window.orderBy("merged_at").rowsBetween(1, Window.unboundedFollowing)  # one row for each extract
-    return read_records(spark, f"{table}/{_RECORDS}", MERGE_SCHEMA).withColumn("_before", F.min("extract").over(later))
+def _changes(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """What each extract shows otherwise than the one before it: an object's new state, or
+    that it is ``gone``. A merge settles the changes of its own extract and of the upcoming
+    one; for each of these dates the newest merge counts."""
+    data = read_if_exists(spark, f"{table}/data", lambda p: spark.read.schema(f"{schema}, {CHANGE}").parquet(p))
+    if data is None:
+        return spark.createDataFrame([], f"{schema}, {CHANGE}")
+    settled = (read_records(spark, f"{table}/{_RECORDS}", MERGE_SCHEMA)
+               .withColumn("valid_from", F.explode(F.array("extract", "upcoming"))).where("valid_from IS NOT NULL")
+               .groupBy("valid_from").agg(F.max_by("version", "merged_at").alias("version")))
+    return data.join(F.broadcast(settled), ["version", "valid_from"], "left_semi")  # one row for each extract
 
 
 def read_object_history(spark: SparkSession, table: str, schema: str = SCHEMAS["area_objects"]) -> DataFrame:
     """One row per object and state: ``valid_from`` is the first extract that shows it and
     ``valid_to`` the next one that doesn't (NULL: it is current)."""
-    versions = _versions(spark, table)
-    data = read_if_exists(spark, f"{table}/data", lambda p: spark.read.schema(f"{schema}, {PERIOD}, version string").parquet(p))
-    if data is None:
-        return spark.createDataFrame([], f"{schema}, {PERIOD}")
-    current = F.col("_before").isNull() | (F.col("valid_to") < F.col("_before"))
-    return data.join(versions.select("version", "_before"), "version").where(current).drop("version", "_before")
+    of_object = Window.partitionBy("id").orderBy("valid_from")
+    return (_changes(spark, table, schema).withColumn("valid_to", F.lead("valid_from").over(of_object)).where("NOT gone")
+            .select(*_columns(schema), "valid_from", "valid_to"))
+
+
+def _columns(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
+
+
+def _looks(columns: list[str]) -> Column:
+    """A hash of all columns, never 0. Hashing passes over NULLs, so their places are hashed too."""
+    return F.xxhash64(*columns, *(F.isnull(c) for c in columns)).bitwiseOR(F.lit(1))
+
+
+def _differences(objects: DataFrame, before: DataFrame, day: Column, columns: list[str]) -> DataFrame:
+    """The ``objects`` of ``day`` that ``before`` (``id``, ``looks``) doesn't show alike, and those gone since."""
+    now = objects.select(*columns, _looks(columns).alias("_now"))
+    old = before.select(F.col("id").alias("_id"), F.col("looks").alias("_old"))
+    step = F.coalesce("_now", F.lit(0)).bitwiseXOR(F.coalesce("_old", F.lit(0)))
+    return (now.join(old, F.col("id") == F.col("_id"), "full_outer").withColumn("step", step).where("step <> 0")
+            .select(F.coalesce("id", "_id").alias("id"), *(c for c in columns if c != "id"), day.alias("valid_from"),
+                    F.isnull("_now").alias("gone"), "step"))
 
 
 def merge_extract(extract: DataFrame, day: _dt.date, table: str, schema: str = SCHEMAS["area_objects"]) -> None:
     """Merge the object extract of ``day`` into the history at ``table``, in whatever order
     extracts arrive; the same extract again changes nothing.
 
-    The extract speaks for the time from its day to the next known extract. States known for
-    that time are cut out, the extract's are put in, and neighbouring periods of an object that
-    look alike in all columns become one. States that ended before ``day`` aren't touched: in
-    order of arrival, a merge reads and writes the current states only. The new version
-    appears with its record, so a stopped merge changes nothing."""
-    spark = extract.sparkSession
-    columns = [field.split()[0] for field in schema.split(", ")]
-    upcoming = _versions(spark, table).where(F.col("extract") > F.lit(day)).agg(F.min("extract")).first()[0]
-    start, end = F.lit(day), F.lit(upcoming).cast("date")
-    known = read_object_history(spark, table, schema).where(F.col("valid_to").isNull() | (F.col("valid_to") >= start))
-    periods = F.array(F.struct(F.col("valid_from"), F.least("valid_to", start).alias("valid_to")),
-                      F.struct(F.greatest("valid_from", end).alias("valid_from"), F.col("valid_to")))
-    outside = (known.select(*columns, F.posexplode(periods).alias("_side", "_p")).select(*columns, "_side", "_p.*")
-               .where(F.when(F.col("_side") == 0, F.col("valid_from") < start)
-                      .otherwise(end.isNotNull() & (F.col("valid_to").isNull() | (F.col("valid_to") > end)))).drop("_side"))
-    pieces = outside.unionByName(extract.select(*columns, start.alias("valid_from"), end.alias("valid_to")))
-    of_object = Window.partitionBy("id").orderBy("valid_from")
-    looks = F.struct(*columns)
-    goes_on = F.lag(looks).over(of_object).eqNullSafe(looks) & (F.lag("valid_to").over(of_object) == F.col("valid_from"))
-    states = (pieces.withColumn("_new", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
-              .withColumn("_state", F.sum("_new").over(of_object))
-              .groupBy("id", "_state").agg(F.min_by(looks, "valid_from").alias("_looks"), F.min("valid_from").alias("valid_from"),
-                                           F.max_by("valid_to", "valid_from").alias("valid_to")))
+    Only changes are written. Each keeps the bits in which the object's hash differs from the
+    one before, so all its changes up to a date give its hash on that date: a merge reads two
+    numbers for each known state, never the states themselves. An extract that comes late also
+    settles anew what the upcoming one changes. Both appear with the merge's record, so a
+    stopped merge changes nothing."""
+    spark, columns = extract.sparkSession, _columns(schema)
+    known = read_records(spark, f"{table}/{_RECORDS}", MERGE_SCHEMA)
+    upcoming = known.where(F.col("extract") > F.lit(day)).agg(F.min("extract")).first()[0]
+    before = (_changes(spark, table, schema).where(F.col("valid_from") < F.lit(day))
+              .groupBy("id").agg(F.bit_xor("step").alias("looks")).where("looks <> 0"))
+    changes = _differences(extract, before, F.lit(day), columns)
+    if upcoming is not None:
+        then = F.lit(upcoming)
+        shown = read_object_history(spark, table, schema).where((F.col("valid_from") <= then) & (F.col("valid_to").isNull() | (F.col("valid_to") > then)))
+        changes = changes.unionByName(_differences(shown, extract.select("id", _looks(columns).alias("looks")), then, columns))
     version = uuid.uuid4().hex
-    (states.select("_looks.*", "valid_from", "valid_to").withColumn("version", F.lit(version))
-     .write.mode("append").partitionBy("version", "valid_to").parquet(f"{table}/data"))
+    changes.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version", "valid_from").parquet(f"{table}/data")
     merged_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    append_record(spark, f"{table}/{_RECORDS}", (version, day, merged_at), MERGE_SCHEMA)
+    append_record(spark, f"{table}/{_RECORDS}", (version, day, upcoming, merged_at), MERGE_SCHEMA)

@@ -102,6 +102,16 @@ def test_object_history_is_the_same_in_any_order_of_extracts(spark):
             assert same_rows(then.drop("valid_from", "valid_to"), frame[day])
 
 
+def test_a_merge_stores_only_what_changed(spark):
+    at, table, stored = dt.datetime(2023, 5, 5), new_dir(), []
+    for month, name in enumerate(["a", "a", "b", "b"], 1):
+        rows = [(i, "marker", 1, None, name if i == 3 else "same", 1, at, at, None, None, None) for i in range(20) if (month, i) != (4, 7)]
+        merge_extract(spark.createDataFrame(rows, SCHEMAS["area_objects"]), dt.date(2024, month, 1), table)
+        stored.append(spark.read.parquet(f"{table}/data").count())
+    assert stored == [20, 20, 21, 22]  # one renamed, then one gone
+    assert read_object_history(spark, table).count() == 21
+
+
 def test_merged_files_hold_each_row_once(spark, tables, monkeypatch):
     day = dt.date(2024, 1, 1)
     t = tables(company_logs=[session(i, 1, 1, day + dt.timedelta(days=i % 3)) for i in range(60)])
