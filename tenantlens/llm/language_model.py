@@ -186,16 +186,29 @@ def _before(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([ids[-1:], ids[:-1]])
 
 
+def different_pairs(before: np.ndarray, ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different pairs of a token before and the next one, in order, and which of them
+    stands at each place. Ids of up to two bytes are sorted by counting, which takes
+    half the time of comparing pairs."""
+    before, ids = (x.astype(np.min_scalar_type(vocabulary)) for x in (before, ids))
+    order = np.argsort(ids, kind="stable")
+    order = order[np.argsort(before[order], kind="stable")]
+    before, ids = before[order], ids[order]
+    new = np.concatenate([[True], (before[1:] != before[:-1]) | (ids[1:] != ids[:-1])])[:len(order)]
+    at = np.empty(len(order), np.int64)
+    at[order] = np.cumsum(new) - 1
+    return before[new].astype(np.int64), ids[new].astype(np.int64), at
+
+
 class Pairs:
     """Each token with the one before it: the different pairs of a subword with the next,
     and with the next one's group, under sorted ``keys``."""
 
     def __init__(self, ids: np.ndarray, lengths: np.ndarray, model: Model):
         self.model, n = model, len(model.group)
-        pair, self.at = np.unique(_before(ids, lengths) * n + ids, return_inverse=True)
-        before, self.own = np.divmod(pair, n)
+        before, self.own, self.at = different_pairs(_before(ids, lengths), ids, n)
         grouped = n * n + before * CLASSES + model.group[self.own]
-        self.keys, where = np.unique(mix(np.concatenate([pair, grouped]).astype(np.uint64)) | PAIRS, return_inverse=True)
+        self.keys, where = np.unique(mix(np.concatenate([before * n + self.own, grouped]).astype(np.uint64)) | PAIRS, return_inverse=True)
         self.next, self.group = np.split(where, 2)
 
     def counts(self, counted: np.ndarray) -> np.ndarray:

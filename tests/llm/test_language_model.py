@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tenantlens.llm import language_model
-from tenantlens.llm.language_model import Pairs, encode_words, score_documents
+from tenantlens.llm.language_model import Pairs, different_pairs, encode_words, score_documents
 
 BYTES = b"\n".join(b64encode(bytes([i])) + b" " + str(i).encode() for i in range(256))
 
@@ -54,3 +54,12 @@ def test_words_are_encoded_as_if_each_stood_alone():
     ids, sizes = encode_words(words, encoding)
     alone = [encoding.encode_ordinary(" " + w) for w in words]
     assert sizes.tolist() == [len(x) for x in alone] and ids.tolist() == sum(alone, [])
+
+
+@pytest.mark.parametrize("vocabulary", [50, 70_000])
+def test_different_pairs_are_found_in_order(vocabulary):
+    ids = np.random.default_rng(1).integers(0, vocabulary, 500) // 9 * 9
+    before = np.append(ids[-1], ids[:-1])
+    first, second, at = different_pairs(before, ids, vocabulary)
+    assert list(zip(first.tolist(), second.tolist())) == sorted(set(zip(before.tolist(), ids.tolist())))
+    assert (first[at] == before).all() and (second[at] == ids).all()
