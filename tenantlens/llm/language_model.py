@@ -7,9 +7,9 @@ start of a text, so every token is scored once, with earlier tokens to attend to
 The model predicts one of ``CLASSES`` groups of subwords of about equal frequency;
 within its group a subword has its share of the training tokens, as often as it follows
 the subword before it. Both together are a distribution over the whole vocabulary, at a
-cost that lets every text be scored. Groups and shares come from all training documents,
-the attention weights from windows drawn among all of them, whose number grows with the
-square root of the corpus.
+cost that lets every text be scored. Groups, shares and attention weights come from all
+training documents: the weights start from a few windows, then every task learns from each
+token of its texts, and the tasks' weights are averaged.
 
 Beside it stands the unigram score of each text from word counts over all training
 documents. Counts of words and of pairs of subwords are exchanged between blocks of
@@ -26,12 +26,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tenantlens.llm.blocks import finish, in_blocks, merge, summarise, summed, totals
 from tenantlens.llm.samples import held_out
-from tenantlens.llm.textbytes import SPACES, Words, find_words, hash_ranges, mix, slices
+from tenantlens.llm.textbytes import SPACES, find_words, hash_ranges, hash_words, mix, slices
 from tenantlens.session import materialize
 
 FOLDS = 10
@@ -42,10 +43,9 @@ CLASSES = 64
 WIDTH = 16
 WINDOW = 32
 STRIDE = 24
-STEPS = 1600  # at least
-STEP_WINDOWS = 64
-FEWEST_WINDOWS = 25_600  # for training
-GROWTH = 2  # training windows for each square root of a byte of training text
+STEPS, STEP_WINDOWS, FIRST_RATE = 1600, 64, 0.01  # to find the weights that all tasks start from
+FIRST_WINDOWS = 25_600
+LATER_WINDOWS, LATER_RATE = 256, 0.002  # of each step over all training texts
 LARGEST = np.float32(40)  # bound of logits and attention scores, so that their exponentials stay finite
 BATCH = 128  # windows; their attention fits a core's cache
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -55,28 +55,6 @@ SCHEMA = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, tra
           "base_score double, score double")
 
 
-@dataclass
-class Tokens:
-    """The words of some texts with A-Z in lower case, each text closed by an end."""
-
-    words: Words
-    keys: np.ndarray  # distinct hashes in order, the end first
-    example: np.ndarray  # a word for each key but the end
-    key: np.ndarray  # of each word, then of each text's end
-    row: np.ndarray
-
-
-def read_tokens(column) -> Tokens:
-    words = find_words(column, SPACES)
-    table = np.arange(256, dtype=np.uint8)
-    table[65:91] += 32
-    words.data = table[words.data]
-    hashes = np.maximum(hash_ranges(words.data, words.start, words.end) >> np.uint64(1), np.uint64(1))
-    keys, example, key = np.unique(hashes, return_index=True, return_inverse=True)
-    return Tokens(words, np.concatenate([[END], keys]), example, np.concatenate([key + 1, np.zeros(words.rows, np.int64)]),
-                  np.concatenate([words.row, np.arange(words.rows)]))
-
-
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
@@ -112,31 +90,84 @@ def encode_words(texts: list[str], encoding: tiktoken.Encoding) -> tuple[np.ndar
     return ids, counts
 
 
-def subwords(tokens: Tokens, ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Subword ids of all texts, each closed by an end token, and how many each text has.
-    Every different word is encoded once."""
-    encoding, words = _encoding(ranks), tokens.words
+def subwords(column, ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Subword ids of all texts with A-Z in lower case, each text closed by an end token, and
+    how many each text has. Every different word is encoded once."""
+    encoding, words = _encoding(ranks), find_words(column, SPACES)
+    table = np.arange(256, dtype=np.uint8)
+    table[65:91] += 32
+    words.data = table[words.data]
+    _, example, key = np.unique(hash_words(words), return_index=True, return_inverse=True)
     data = words.data.tobytes()
-    texts = [data[a:b].decode(errors="replace") for a, b in zip(words.start[tokens.example].tolist(), words.end[tokens.example].tolist())]
+    texts = [data[a:b].decode(errors="replace") for a, b in zip(words.start[example].tolist(), words.end[example].tolist())]
     flat, sizes = encode_words(texts, encoding)
     flat, sizes = np.concatenate([[encoding.n_vocab], flat]), np.concatenate([[1], sizes])
     ends = np.cumsum(words.per_row())
-    word = np.insert(tokens.key[:len(words.row)], ends, 0)
+    word = np.insert(key + 1, ends, 0)
     row = np.insert(words.row, ends, np.arange(words.rows))
     size = sizes[word]
     first = np.repeat((np.cumsum(sizes) - sizes)[word] - (np.cumsum(size) - size), size)
     return flat[first + np.arange(len(first))], np.bincount(row, size, minlength=words.rows).astype(np.int64)
 
 
-def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def encoded(docs: DataFrame, ranks: bytes, folds: int = FOLDS) -> DataFrame:
+    """``doc_id``, ``held_out`` and the subword ids of each text, as packed integers. They
+    tell its words apart, so nothing else has to read the texts."""
+    end = _encoding(ranks).n_vocab
+    shared_ranks = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def read(batches):
+        for batch in batches:
+            for part in slices(batch):
+                ids, lengths = subwords(part["text"], shared_ranks.value)
+                texts = np.split(ids.astype(np.min_scalar_type(end)), np.cumsum(lengths)[:-1])
+                yield pa.record_batch({"doc_id": part["doc_id"], "held_out": part["held_out"], "ids": pa.array([x.tobytes() for x in texts], pa.binary())})
+
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), held_out(folds).alias("held_out"), F.col("text").cast("string").alias("text"))
+    return materialize(docs.mapInArrow(read, "doc_id bigint, held_out boolean, ids binary"))
+
+
+def unpacked(column, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The subword ids of ``encoded`` texts, end to end, and how many each text has."""
+    kind = np.min_scalar_type(end)
+    lengths = pc.binary_length(column).to_numpy().astype(np.int64) // kind.itemsize
+    return np.frombuffer(b"".join(column.to_pylist()), kind).astype(np.int64), lengths
+
+
+@dataclass
+class Tokens:
+    """The words of some texts, and the end of each text."""
+
+    keys: np.ndarray  # distinct hashes in order, the end first
+    key: np.ndarray  # of each token
+    row: np.ndarray
+
+
+def read_tokens(ids: np.ndarray, lengths: np.ndarray, begins: np.ndarray) -> Tokens:
+    """``begins`` tells for each subword whether a word starts with it; the last one is the end."""
+    start = np.flatnonzero(begins[ids])
+    hashes = np.maximum(hash_ranges(ids.astype("<u4").view(np.uint8), start * 4, np.append(start[1:], len(ids)) * 4) >> np.uint64(1), np.uint64(1))
+    hashes[ids[start] == len(begins) - 1] = END
+    return Tokens(*np.unique(hashes, return_inverse=True), np.repeat(np.arange(len(lengths)), lengths)[start])
+
+
+def word_beginnings(ranks: bytes) -> np.ndarray:
+    """Words are encoded with the space before them, and hold no other."""
+    encoding = _encoding(ranks)
+    begins = np.zeros(encoding.n_vocab + 1, bool)
+    begins[[encoding.encode_single_token(x) for x in encoding.token_byte_values() if x.startswith(b" ")] + [encoding.n_vocab]] = True
+    return begins
+
+
+def windows(lengths: np.ndarray, stride: int = STRIDE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows over texts laid end to end: token positions, which of them exist, and which
     this window scores."""
-    count = 1 + np.maximum(0, -(-(lengths - WINDOW) // STRIDE))
+    count = 1 + np.maximum(0, -(-(lengths - WINDOW) // stride))
     text = np.repeat(np.arange(len(lengths)), count)
     number = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
-    within = number[:, None] * STRIDE + np.arange(WINDOW)
+    within = number[:, None] * stride + np.arange(WINDOW)
     exists = within < lengths[text][:, None]
-    new = exists & ((number == 0)[:, None] | (np.arange(WINDOW) >= WINDOW - STRIDE))
+    new = exists & ((number == 0)[:, None] | (np.arange(WINDOW) >= WINDOW - stride))
     return np.where(exists, within + (np.cumsum(lengths) - lengths)[text][:, None], 0), exists, new
 
 
@@ -222,10 +253,10 @@ class Pairs:
         return np.log(share)[self.at]
 
 
-def training_windows(ids: np.ndarray, lengths: np.ndarray, part: float = 1, seed: int = 0) -> np.ndarray:
+def training_windows(ids: np.ndarray, lengths: np.ndarray, part: float = 1, seed: int = 0, stride: int = STRIDE) -> np.ndarray:
     """A random ``part`` of the windows over whole texts: the token before each one, then
     its own tokens, -1 after the end of a text."""
-    at, exists, _ = windows(lengths)
+    at, exists, _ = windows(lengths, stride)
     if part < 1:
         drawn = np.random.default_rng(seed).random(len(at)) < part
         at, exists = at[drawn], exists[drawn]
@@ -237,10 +268,41 @@ def train(ids: np.ndarray, lengths: np.ndarray, vocabulary: int, steps: int = ST
     return fit(np.bincount(ids, minlength=vocabulary), training_windows(ids, lengths), steps)
 
 
-def _numbered(drawn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different subwords of some windows, and the windows by their numbers; -1 stays."""
-    seen, number = np.unique(np.append(drawn, -1), return_inverse=True)
-    return seen[1:], number[:-1].reshape(drawn.shape) - 1
+class Learner:
+    """Changes a model's weights in place, by gradient steps on windows (Adam). Of the
+    subwords' weights, a step changes those of its own subwords."""
+
+    def __init__(self, model: Model, rate: float):
+        self.model, self.rate, self.steps = model, rate, 0
+        self.mean, self.square = ({name: np.zeros_like(x) for name, x in model.layers.items()} for _ in range(2))
+
+    def step(self, drawn: np.ndarray) -> None:
+        p, flat = self.model.layers, lambda a: a.reshape(-1, a.shape[-1])
+        there, inputs = drawn[:, 1:] >= 0, np.maximum(drawn[:, :-1], 0)
+        x, q, k, v, attention, total, h = self.model.attend(inputs)
+        attention /= total
+        error = self.model.odds(flat(h))
+        error /= error @ np.ones((CLASSES, 1), np.float32)
+        error[np.arange(len(error)), self.model.group[drawn[:, 1:]].ravel()] -= 1
+        error *= (there / there.sum()).astype(np.float32).reshape(-1, 1)
+        dh = (error @ p["out"].T).reshape(h.shape)
+        da = dh @ v.transpose(0, 2, 1)
+        da -= (dh * (h - x)).sum(axis=2, keepdims=True)
+        da *= attention
+        da *= np.float32(WIDTH ** -0.5)
+        dq, dk, dv = (flat(a) for a in (da @ k, da.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ dh))
+        dx = flat(dh) + dq @ p["query"].T + dk @ p["key"].T + dv @ p["value"].T
+        order = np.argsort(inputs, axis=None, kind="stable")
+        seen, first = np.unique(inputs.ravel()[order], return_index=True)
+        x = flat(x)
+        slopes = {"token": np.add.reduceat(dx[order], first), "place": dx.reshape(h.shape).sum(axis=0), "query": x.T @ dq, "key": x.T @ dk,
+                  "value": x.T @ dv, "out": flat(h).T @ error, "bias": error.sum(axis=0)}
+        self.steps += 1
+        for name, slope in slopes.items():
+            at = seen if name == "token" else slice(None)
+            mean = self.mean[name][at] = 0.9 * self.mean[name][at] + 0.1 * slope
+            square = self.square[name][at] = 0.99 * self.square[name][at] + 0.01 * slope ** 2
+            p[name][at] -= (self.rate * (mean / (1 - 0.9 ** self.steps)) / (np.sqrt(square / (1 - 0.99 ** self.steps)) + 1e-8)).astype(np.float32)
 
 
 def fit(counts: np.ndarray, drawn: np.ndarray, steps: int = STEPS) -> Model:
@@ -251,71 +313,91 @@ def fit(counts: np.ndarray, drawn: np.ndarray, steps: int = STEPS) -> Model:
     group = np.empty(vocabulary, np.int64)
     group[order] = np.minimum(np.cumsum(counts[order]) / counts.sum() * CLASSES, CLASSES - 1).astype(np.int64)
     share = np.log(counts / np.bincount(group, counts, minlength=CLASSES)[group])
-    seen, drawn = _numbered(drawn)
     random = np.random.default_rng(0)
     draw = lambda *shape: (random.standard_normal(shape) * WIDTH ** -0.5).astype(np.float32)
-    p = {"token": draw(len(seen), WIDTH), "place": draw(WINDOW, WIDTH) * np.float32(0.1), "query": draw(WIDTH, WIDTH), "key": draw(WIDTH, WIDTH),
+    p = {"token": draw(vocabulary, WIDTH), "place": draw(WINDOW, WIDTH) * np.float32(0.1), "query": draw(WIDTH, WIDTH), "key": draw(WIDTH, WIDTH),
          "value": draw(WIDTH, WIDTH), "out": draw(WIDTH, CLASSES), "bias": np.log(np.bincount(group, counts, minlength=CLASSES) / counts.sum() + 1e-9).astype(np.float32)}
-    model, mean, square = Model(group, share, p), {}, {}
-    flat = lambda a: a.reshape(-1, a.shape[-1])
-    for step in range(1, steps + 1):
-        pick = drawn[random.integers(0, len(drawn), STEP_WINDOWS)]
-        there, inputs, own = pick[:, 1:] >= 0, np.maximum(pick[:, :-1], 0), group[seen[pick[:, 1:]]][..., None]
-        x, q, k, v, attention, total, h = model.attend(inputs)
-        attention /= total
-        error = model.odds(flat(h)).reshape(*inputs.shape, -1)
-        error /= error.sum(axis=2, keepdims=True)
-        np.put_along_axis(error, own, np.take_along_axis(error, own, 2) - 1, 2)
-        error *= (there / there.sum())[..., None].astype(np.float32)
-        dh = error @ p["out"].T
-        da = dh @ v.transpose(0, 2, 1)
-        ds = attention * (da - (da * attention).sum(axis=2, keepdims=True)) * np.float32(WIDTH ** -0.5)
-        dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ dh
-        dx = dh + dq @ p["query"].T + dk @ p["key"].T + dv @ p["value"].T
-        token = np.zeros_like(p["token"])
-        np.add.at(token, inputs.ravel(), flat(dx))
-        slopes = {"token": token, "place": dx.sum(axis=0), "query": flat(x).T @ flat(dq), "key": flat(x).T @ flat(dk),
-                  "value": flat(x).T @ flat(dv), "out": flat(h).T @ flat(error), "bias": error.sum(axis=(0, 1))}
-        for name, slope in slopes.items():
-            mean[name] = 0.9 * mean.get(name, 0) + 0.1 * slope
-            square[name] = 0.99 * square.get(name, 0) + 0.01 * slope ** 2
-            p[name] -= (0.01 * (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
-    token = np.zeros((vocabulary, WIDTH), np.float32)  # subwords in no window say nothing about the next
-    token[seen], p["token"] = p["token"], token
-    return model
+    p["token"][np.setdiff1d(np.arange(vocabulary), drawn)] = 0  # subwords in no window say nothing about the next
+    learner = Learner(Model(group, share, p), FIRST_RATE)
+    for _ in range(steps):
+        learner.step(drawn[random.integers(0, len(drawn), STEP_WINDOWS)])
+    return learner.model
+
+
+def _rows(layers: dict[str, np.ndarray]) -> np.ndarray:
+    """All weights as rows of ``WIDTH``, those of the subwords first."""
+    return np.concatenate([layers[name] for name in ("token", "place", "query", "key", "value")] + [layers["out"].T, layers["bias"].reshape(-1, WIDTH)])
+
+
+def _layers(rows: np.ndarray, vocabulary: int) -> dict[str, np.ndarray]:
+    token, place, query, key, value, out, bias = np.split(rows, vocabulary + np.cumsum([0, WINDOW, WIDTH, WIDTH, WIDTH, CLASSES]))
+    return {"token": token, "place": place, "query": query, "key": key, "value": value, "out": np.ascontiguousarray(out.T), "bias": bias.ravel()}
+
+
+def learn_everywhere(start: Model, texts: DataFrame) -> Model:
+    """Goes on from ``start`` with every token of the ``encoded`` texts. Each task learns from
+    its own texts; then the tasks' weights are averaged, each by how many tokens it was
+    learnt from."""
+    shared, vocabulary = texts.sparkSession.sparkContext.broadcast(start), len(start.group)
+    names = [f"w{i}" for i in range(WIDTH)]
+
+    def run(batches):
+        own = shared.value
+        learner = Learner(Model(own.group, own.share, {name: x.copy() for name, x in own.layers.items()}), LATER_RATE)
+        random, seen = np.random.default_rng(0), np.zeros(vocabulary, np.int64)
+        for batch in batches:
+            for part in slices(batch, "ids"):
+                ids, lengths = unpacked(part["ids"], vocabulary - 1)
+                drawn = training_windows(ids, lengths, stride=WINDOW)
+                random.shuffle(drawn)
+                for i in range(0, len(drawn), LATER_WINDOWS):
+                    learner.step(drawn[i:i + LATER_WINDOWS])
+                seen += np.bincount(_before(ids, lengths), minlength=vocabulary)
+        rows = _rows(learner.model.layers)
+        weight = np.concatenate([seen, np.full(len(rows) - vocabulary, seen.sum())])
+        at = np.flatnonzero(weight)
+        yield pa.record_batch({"row": pa.array(at.astype(np.int32)), "weight": pa.array(weight[at])} | dict(zip(names, map(pa.array, rows[at].T.copy()))))
+
+    learnt = texts.select("ids").mapInArrow(run, "row int, weight bigint, " + ", ".join(f"{name} float" for name in names))
+    mean = lambda name: (F.sum(F.col(name).cast("double") * F.col("weight")) / F.sum("weight")).cast("float").alias(name)
+    found = learnt.groupBy("row").agg(*map(mean, names)).toArrow()
+    rows = _rows(start.layers)
+    rows[found["row"].to_numpy()] = np.stack([found[name].to_numpy() for name in names], axis=1)
+    return Model(start.group, start.share, _layers(rows, vocabulary))
 
 
 def fit_language_model(docs: DataFrame, ranks: bytes, folds: int = FOLDS) -> Model:
-    """Trains on the documents outside the held-out fold: subwords are counted in all of
-    them, and windows drawn from all of them, where the texts are read."""
-    learnt = docs.filter(~held_out(folds)).select("doc_id", "text")
-    size = learnt.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    wanted = max(FEWEST_WINDOWS, int(GROWTH * size ** 0.5))
-    part = wanted * STRIDE * 4 / max(size, 1)  # a subword has about four bytes
-    end = _encoding(ranks).n_vocab
-    shared_ranks = docs.sparkSession.sparkContext.broadcast(ranks)
+    """Trains on all documents outside the held-out fold."""
+    return fit_encoded(encoded(docs, ranks, folds), _encoding(ranks).n_vocab)
+
+
+def fit_encoded(texts: DataFrame, end: int) -> Model:
+    """Subwords are counted in all training texts; the weights start from some windows and
+    then learn from every token."""
+    learnt = texts.filter("not held_out")
+    size = learnt.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
+    part = FIRST_WINDOWS * STRIDE * np.min_scalar_type(end).itemsize / max(size, 1)
 
     def read(batches):
         counts = np.zeros(end + 1, np.int64)
         for batch in batches:
-            for texts in slices(batch):
-                ids, lengths = subwords(read_tokens(texts["text"]), shared_ranks.value)
+            for some in slices(batch, "ids"):
+                ids, lengths = unpacked(some["ids"], end)
                 counts += np.bincount(ids, minlength=end + 1)
-                drawn = training_windows(ids, lengths, part, (texts["doc_id"][0].as_py() or 0) % 2 ** 32)
-                yield pa.record_batch({"id": pa.nulls(len(drawn), pa.int32()), "count": pa.nulls(len(drawn), pa.int64()),
-                                       "tokens": pa.array([x.tobytes() for x in drawn], pa.binary())})
+                drawn = training_windows(ids, lengths, part, (some["doc_id"][0].as_py() or 0) % 2 ** 32)
+                yield pa.record_batch({"id": pa.nulls(1, pa.int32()), "count": pa.nulls(1, pa.int64()), "first": pa.array([drawn.tobytes()], pa.binary())})
         seen = np.flatnonzero(counts)
-        yield pa.record_batch({"id": pa.array(seen.astype(np.int32)), "count": pa.array(counts[seen]), "tokens": pa.nulls(len(seen), pa.binary())})
+        yield pa.record_batch({"id": pa.array(seen.astype(np.int32)), "count": pa.array(counts[seen]), "first": pa.nulls(len(seen), pa.binary())})
 
-    found = materialize(learnt.mapInArrow(read, "id int, count bigint, tokens binary"))
+    found = materialize(learnt.mapInArrow(read, "id int, count bigint, first binary"))
     total = found.filter("id is not null").groupBy("id").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(end + 1, np.int64)
     counts[total["id"].to_numpy()] = total["count"].to_numpy()
-    tokens = found.filter("tokens is not null").select("tokens").orderBy(F.xxhash64("tokens")).toArrow()["tokens"]
-    drawn = np.frombuffer(b"".join(x.as_py() for x in tokens), np.int32).reshape(-1, WINDOW + 1)
+    first = found.filter("id is null").select("first").orderBy(F.xxhash64("first")).toArrow()["first"]
+    drawn = np.frombuffer(b"".join(x.as_py() for x in first), np.int32).reshape(-1, WINDOW + 1)
     if not len(drawn):
         drawn = training_windows(np.array([end]), np.array([1]))
-    return fit(counts, drawn, max(STEPS, -(-len(drawn) // STEP_WINDOWS)))
+    return learn_everywhere(fit(counts, drawn), learnt)
 
 
 def score_documents(docs: DataFrame, ranks: bytes, folds: int = FOLDS) -> DataFrame:
@@ -325,16 +407,15 @@ def score_documents(docs: DataFrame, ranks: bytes, folds: int = FOLDS) -> DataFr
 
     ``ranks`` is a vocabulary file of byte-pair ranks. Texts are read in lower case
     (A-Z), white space between words as a single space."""
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), held_out(folds).alias("held_out"))
+    texts, end = encoded(docs, ranks, folds), _encoding(ranks).n_vocab
     context = docs.sparkSession.sparkContext
-    model, shared_ranks = context.broadcast(fit_language_model(docs, ranks, folds)), context.broadcast(ranks)
-    blocked, n = in_blocks(docs, "doc_id", "text")
+    model, begins = context.broadcast(fit_encoded(texts, end)), context.broadcast(word_beginnings(ranks))
+    blocked, n = in_blocks(texts, "doc_id", "ids")
 
     def counted(block):
-        tokens = read_tokens(block["text"])
+        ids, lengths = unpacked(block["ids"], end)
+        tokens, pairs = read_tokens(ids, lengths, begins.value), Pairs(ids, lengths, model.value)
         learnt = ~np.asarray(block["held_out"].to_numpy(), bool)
-        ids, lengths = subwords(tokens, shared_ranks.value)
-        pairs = Pairs(ids, lengths, model.value)
         counts = [np.bincount(tokens.key, learnt[tokens.row], minlength=len(tokens.keys)), pairs.counts(np.repeat(learnt, lengths))]
         return np.concatenate([tokens.keys, pairs.keys]), np.concatenate(counts).astype(np.uint64)
 
@@ -342,11 +423,11 @@ def score_documents(docs: DataFrame, ranks: bytes, folds: int = FOLDS) -> DataFr
     train_tokens, vocabulary = totals(counts, below=int(PAIRS))
 
     def scored(block, known):
-        tokens, rows = read_tokens(block["text"]), block.num_rows
+        ids, lengths = unpacked(block["ids"], end)
+        tokens, rows = read_tokens(ids, lengths, begins.value), block.num_rows
         key, row = tokens.key, tokens.row
         known, followed = np.split(known, [len(tokens.keys)])
         value = np.log10((known + SMOOTHING) / (train_tokens + SMOOTHING * (vocabulary + 1)))
-        ids, lengths = subwords(tokens, shared_ranks.value)
         shares = Pairs(ids, lengths, model.value).shares(followed)
         score = np.bincount(np.repeat(np.arange(rows), lengths), model.value.log_probabilities(ids, lengths, shares), minlength=rows)
         whole = lambda x: pa.array(x.astype(np.int64))

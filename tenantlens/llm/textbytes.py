@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 # ASCII punctuation that also ends a word when texts are read for their vocabulary.
@@ -151,8 +152,9 @@ def lower(data: np.ndarray) -> np.ndarray:
 
 
 def slices(batch: pa.RecordBatch | pa.Table, column: str = "text", most_bytes: int = 4_000_000):
-    """Consecutive rows of a batch with about ``most_bytes`` of text each."""
-    _, offsets = buffer_of(batch[column])
+    """Consecutive rows of a batch with about ``most_bytes`` of text, or of other bytes, each."""
+    sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False) if batch.num_rows else []
+    offsets = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
     at = 0
     while at < batch.num_rows:
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most_bytes, side="right")) - 1)

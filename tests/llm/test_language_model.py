@@ -30,6 +30,16 @@ def test_word_scores_equal_a_count_by_hand(spark):
         assert r.score < 0
 
 
+def test_weights_are_learnt_from_every_training_text(spark, monkeypatch):
+    # Each made-up text has a letter of its own. The first steps see hardly any of them.
+    monkeypatch.setattr(language_model, "FIRST_WINDOWS", 2)
+    texts = [(i, chr(ord("a") + i) * 40) for i in range(26)]
+    held = [zlib.crc32(str(i).encode()) % 10 == 0 for i, _ in texts]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(5)
+    token = language_model.fit_language_model(docs, BYTES).layers["token"]
+    assert any(held) and [bool(token[ord(t[0])].any()) for _, t in texts] == [not out for out in held]
+
+
 def test_probabilities_of_what_may_follow_add_up_to_one():
     random = np.random.default_rng(3)
     ids = random.integers(0, 9, 400) ** 2 // 8
