@@ -46,8 +46,9 @@ STRIDE = 24
 STEPS, STEP_WINDOWS, FIRST_RATE = 1600, 64, 0.01  # to find the weights that all tasks start from
 FIRST_WINDOWS = 25_600
 LATER_WINDOWS, LATER_RATE = 256, 0.002  # of each step over all training texts
+SCALE = np.float32(WIDTH ** -0.5)  # of attention scores
 LARGEST = np.float32(40)  # bound of logits and attention scores, so that their exponentials stay finite
-BATCH = 128  # windows; their attention fits a core's cache
+BATCH = 64  # windows; their arrays fit a core's cache
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = np.uint64(0)  # hash of the token that ends a text
 OTHER_SPACE = re.compile(r"\s")
@@ -177,16 +178,24 @@ class Model:
     share: np.ndarray  # natural logarithm of its share within the group
     layers: dict[str, np.ndarray]
 
-    def attend(self, inputs: np.ndarray):
+    def projections(self) -> np.ndarray:
+        """Queries, keys and values of a token in one product, and a last column for ones."""
         p = self.layers
-        x = p["token"][inputs] + p["place"]
+        return np.concatenate([p["query"] * SCALE, p["key"], p["value"], np.zeros((WIDTH, 1), np.float32)], axis=1)
+
+    def attend(self, inputs: np.ndarray, projections: np.ndarray):
+        x = np.take(self.layers["token"], inputs, axis=0)
+        x += self.layers["place"]
         # One product over all windows is several times as fast as one for each.
-        q, k, v = np.split((x.reshape(-1, WIDTH) @ np.concatenate([p["query"], p["key"], p["value"]], axis=1)).reshape(*inputs.shape, -1), 3, axis=2)
-        scores = q @ (k.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5))
+        projected = (x.reshape(-1, WIDTH) @ projections).reshape(*inputs.shape, -1)
+        projected[..., -1] = 1
+        q, k, v = projected[..., :WIDTH], projected[..., WIDTH:2 * WIDTH], projected[..., 2 * WIDTH:]
+        scores = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
         np.exp(np.clip(scores, -LARGEST, LARGEST, out=scores), out=scores)
         scores *= _CAUSAL
-        total = scores @ np.ones((WINDOW, 1), np.float32)
-        return x, q, k, v, scores, total, x + scores @ v / total
+        mixed = scores @ v  # the ones beside the values add up the scores
+        total = mixed[..., -1:]
+        return x, q, k, v, scores, total, x + mixed[..., :-1] / total
 
     def odds(self, h: np.ndarray) -> np.ndarray:
         """Of each group, for rows of ``h``."""
@@ -200,10 +209,10 @@ class Model:
         out = np.zeros(len(ids))
         before = _before(ids, lengths)
         at, _, new = windows(lengths)
-        ones = np.ones(CLASSES, np.float32)
+        ones, projections = np.ones(CLASSES, np.float32), self.projections()
         for i in range(0, len(at), BATCH):
             part, scored = at[i:i + BATCH], new[i:i + BATCH]
-            odds = self.odds(self.attend(before[part])[-1][scored])
+            odds = self.odds(self.attend(before[part], projections)[-1][scored])
             part = part[scored]
             out[part] = np.log(odds[np.arange(len(part)), self.group[ids[part]]] / (odds @ ones))
         return out + (self.share[ids] if share is None else share)
@@ -277,26 +286,15 @@ class Learner:
         self.mean, self.square = ({name: np.zeros_like(x) for name, x in model.layers.items()} for _ in range(2))
 
     def step(self, drawn: np.ndarray) -> None:
-        p, flat = self.model.layers, lambda a: a.reshape(-1, a.shape[-1])
-        there, inputs = drawn[:, 1:] >= 0, np.maximum(drawn[:, :-1], 0)
-        x, q, k, v, attention, total, h = self.model.attend(inputs)
-        attention /= total
-        error = self.model.odds(flat(h))
-        error /= error @ np.ones((CLASSES, 1), np.float32)
-        error[np.arange(len(error)), self.model.group[drawn[:, 1:]].ravel()] -= 1
-        error *= (there / there.sum()).astype(np.float32).reshape(-1, 1)
-        dh = (error @ p["out"].T).reshape(h.shape)
-        da = dh @ v.transpose(0, 2, 1)
-        da -= (dh * (h - x)).sum(axis=2, keepdims=True)
-        da *= attention
-        da *= np.float32(WIDTH ** -0.5)
-        dq, dk, dv = (flat(a) for a in (da @ k, da.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ dh))
-        dx = flat(dh) + dq @ p["query"].T + dk @ p["key"].T + dv @ p["value"].T
-        order = np.argsort(inputs, axis=None, kind="stable")
+        p = self.model.layers
+        inputs, weight, projections = np.maximum(drawn[:, :-1], 0), np.float32(1 / (drawn[:, 1:] >= 0).sum()), self.model.projections()
+        # The slopes of a step are added up over parts whose arrays fit a core's cache.
+        parts = [self.slopes(inputs[i:i + BATCH], drawn[i:i + BATCH, 1:], weight, projections) for i in range(0, len(drawn), BATCH)]
+        dx = np.concatenate([own.pop("token") for own in parts])
+        slopes = {name: sum(own[name] for own in parts) for name in parts[0]}
+        order = np.argsort(inputs.astype(np.min_scalar_type(len(p["token"]))), axis=None, kind="stable")
         seen, first = np.unique(inputs.ravel()[order], return_index=True)
-        x = flat(x)
-        slopes = {"token": np.add.reduceat(dx[order], first), "place": dx.reshape(h.shape).sum(axis=0), "query": x.T @ dq, "key": x.T @ dk,
-                  "value": x.T @ dv, "out": flat(h).T @ error, "bias": error.sum(axis=0)}
+        slopes["token"] = np.add.reduceat(np.take(dx, order, axis=0), first)
         self.steps += 1
         for name, slope in slopes.items():
             at = seen if name == "token" else slice(None)
@@ -304,6 +302,29 @@ class Learner:
             square = self.square[name][at] = 0.99 * self.square[name][at] + 0.01 * slope ** 2
             p[name][at] -= (self.rate * (mean / (1 - 0.9 ** self.steps)) / (np.sqrt(square / (1 - 0.99 ** self.steps)) + 1e-8)).astype(np.float32)
 
+    def slopes(self, inputs: np.ndarray, following: np.ndarray, weight: np.float32, projections: np.ndarray) -> dict[str, np.ndarray]:
+        """Of the loss by each weight; those of the subwords still one row for each token.
+
+        Odds and attention scores stay as they are, without being divided by their sums: the
+        narrower arrays that they are multiplied with are divided instead."""
+        p, flat = self.model.layers, lambda a: a.reshape(-1, a.shape[-1])
+        x, q, k, v, scores, total, h = self.model.attend(inputs, projections)
+        error = self.model.odds(flat(h))
+        sums = error @ np.ones(CLASSES, np.float32)
+        error[np.arange(len(error)), self.model.group[following].ravel()] -= sums
+        share = ((following >= 0).ravel() * weight / sums)[:, None]
+        dh = (error @ np.ascontiguousarray(p["out"].T) * share).reshape(h.shape)
+        # Values are followed by ones, so this column takes off what the sum of scores adds.
+        mixed = np.concatenate([dh, -(dh * (h - x)).sum(axis=2, keepdims=True)], axis=2) / total
+        da = mixed @ np.ascontiguousarray(v.transpose(0, 2, 1))
+        da *= scores
+        dq, dk, dv = da @ k, da.transpose(0, 2, 1) @ q, scores.transpose(0, 2, 1) @ mixed[..., :-1]
+        projected = flat(np.concatenate([dq, dk, dv], axis=2))
+        query, key, value = np.split(flat(x).T @ projected, 3, axis=1)
+        dx = flat(dh) + projected @ np.ascontiguousarray(projections[:, :-1].T)
+        return {"token": dx, "place": dx.reshape(h.shape).sum(axis=0), "query": query * SCALE, "key": key, "value": value,
+                "out": (flat(h) * share).T @ error, "bias": share[:, 0] @ error}
+
 
 def fit(counts: np.ndarray, drawn: np.ndarray, steps: int = STEPS) -> Model:
     """Groups subwords by their counts and fits the model by gradient steps on random ones

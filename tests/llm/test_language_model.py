@@ -40,6 +40,30 @@ def test_weights_are_learnt_from_every_training_text(spark, monkeypatch):
     assert any(held) and [bool(token[ord(t[0])].any()) for _, t in texts] == [not out for out in held]
 
 
+def test_slopes_equal_differences_of_the_loss():
+    random = np.random.default_rng(5)
+    ids, lengths = random.integers(0, 9, 90), np.array([50, 40])
+    model = language_model.train(ids, lengths, 10, steps=20)
+    model.layers = {name: x.astype(float) for name, x in model.layers.items()}
+    drawn = language_model.training_windows(ids, lengths)
+    inputs, following = np.maximum(drawn[:, :-1], 0), drawn[:, 1:]
+
+    def loss():
+        odds = model.odds(model.attend(inputs, model.projections())[-1].reshape(-1, language_model.WIDTH))
+        chosen = odds[np.arange(len(odds)), model.group[following].ravel()] / odds.sum(axis=1)
+        return -np.log(chosen)[(following >= 0).ravel()].sum()
+
+    slopes = language_model.Learner(model, 0.01).slopes(inputs, following, 1.0, model.projections())
+    for name in ("place", "query", "key", "value", "out", "bias"):
+        weights, at = model.layers[name], tuple(random.integers(0, n) for n in model.layers[name].shape)
+        before, around = weights[at], []
+        for step in (1e-5, -1e-5):
+            weights[at] = before + step
+            around.append(loss())
+        weights[at] = before
+        assert slopes[name][at] == pytest.approx((around[0] - around[1]) / 2e-5, rel=1e-3, abs=1e-4), name
+
+
 def test_probabilities_of_what_may_follow_add_up_to_one():
     random = np.random.default_rng(3)
     ids = random.integers(0, 9, 400) ** 2 // 8
