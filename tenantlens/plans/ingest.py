@@ -45,6 +45,11 @@ def _files_per_date(logs: DataFrame) -> int:
     return -(-most // ROWS_PER_FILE) or 1
 
 
+def _has_repeats(logs: DataFrame) -> bool:
+    """Whether a request id occurs twice on one date, from counts that read two columns."""
+    return (logs.groupBy(F.to_date("created_at"), "id").count().agg(F.max("count")).first()[0] or 0) > 1
+
+
 def prepare_log_rows(logs: DataFrame, files_per_date: int | None = None) -> DataFrame:
     """One row per request id with the parsed payload fields and ``log_date``."""
     return _log_table_rows(logs, files_per_date).select(*LOG_COLUMNS)
@@ -56,12 +61,14 @@ def _log_table_rows(logs: DataFrame, files_per_date: int | None) -> DataFrame:
     Rows are spread over ``files_per_date`` hash buckets of the id within each
     date; the de-duplication reuses that partitioning, so the log is shuffled
     once and each date is written as a bounded number of files even on a day
-    that holds a large share of all requests."""
+    that holds a large share of all requests. It sorts whole requests, so it is
+    left out where no id repeats."""
     files_per_date = files_per_date or _files_per_date(logs)
     rows = (logs.withColumns({"log_date": F.to_date("created_at"), "_bucket": F.pmod(F.xxhash64("id"), F.lit(files_per_date))})
-            .repartition("log_date", "_bucket")
-            .dropDuplicates(["log_date", "_bucket", "id"])
-            .withColumn("_payload", payload_fields(F.col("request_parameters"), "email", "plant_id", "plant_area_id")))
+            .repartition("log_date", "_bucket"))
+    if _has_repeats(logs):
+        rows = rows.dropDuplicates(["log_date", "_bucket", "id"])
+    rows = rows.withColumn("_payload", payload_fields(F.col("request_parameters"), "email", "plant_id", "plant_area_id"))
     readable = parsed(F.col("_payload"))
     return rows.withColumns({
         "payload_email": F.when(readable, F.col("_payload.email")),

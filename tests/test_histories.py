@@ -112,6 +112,14 @@ def test_a_merge_stores_only_what_changed(spark):
     assert read_object_history(spark, table).count() == 21
 
 
+def test_requests_are_sorted_only_where_an_id_repeats(spark, tables):
+    day = dt.date(2024, 1, 1)
+    rows = [session(i, 1, 1, day + dt.timedelta(days=i % 3)) for i in range(30)]
+    once, twice = (prepare_log_rows(tables(company_logs=x).company_logs) for x in (rows, rows + rows[:5]))
+    plans = ["Aggregate" in x._jdf.queryExecution().optimizedPlan().toString() for x in (once, twice)]
+    assert plans == [False, True] and once.count() == 30 and same_rows(once, twice)
+
+
 def test_merged_files_hold_each_row_once(spark, tables, monkeypatch):
     day = dt.date(2024, 1, 1)
     t = tables(company_logs=[session(i, 1, 1, day + dt.timedelta(days=i % 3)) for i in range(60)])
