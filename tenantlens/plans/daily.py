Object master (object_master): areas, which repeat objects, are joined last

Symptom: With ten times the objects, the report shuffled 48 times as much.
Evidence: An area listed under several companies repeats its objects. 560,000 objects became 3.8 million rows, and only then was each row shuffled to find its creator: 112 of the 144 MB shuffled.
Fix: Creators are joined first, and names and dates are worked out once per object. The area join comes last, so its many rows go straight to the output.
Effect: at 1 GB of input CPU 594 -> 596 s, shuffle 0.29 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 5418 -> 3954 s, shuffle 1.69 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 238 -> 142 s, peak JVM execution memory of a task 304 -> 269 MB; with hot keys, at 1 GB of input CPU 958 -> 562 s, shuffle 0.28 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 75 -> 40 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -180,23 +180,27 @@ def area_calendar(spark: SparkSession, source_dir: str, run_date=None) -> DataFr
 
 def build_object_master(t: SourceTables) -> DataFrame:
     """One row per object and area row of the snapshot area set (recovered
-    areas named ''), with lifecycle dates, platforms and creator."""
+    areas named ''), with lifecycle dates, platforms and creator.
+
+    An area listed under several companies repeats its objects, so the areas are joined last:
+    creators are looked up and dates and names worked out once per object."""
     area_set = snapshot_areas(t.companies, t.plants, t.plant_areas, t.company_users, t.area_objects,
                               recovered_name="empty", with_plant=False)
     users = t.company_users.select(F.col("id").alias("_user"), F.col("id").alias("user_id"), F.col("name").alias("user_name"))
-    objs = lifecycle_flags(t.area_objects)
-    platform = decode_platform(F.col("platform"))
-    return (objs.join(area_set, objs.plant_area_id == area_set.area_id)
+    objs = (lifecycle_flags(t.area_objects)
             .transform(join_known, users, "company_user_id", "_user", "id")
-            .select("company_id", "company_name", "area_id", "area_name",
-                    F.col("id").alias("object_id"), F.col("kind").alias("category"),
+            .select("plant_area_id", F.col("id").alias("object_id"), F.col("kind").alias("category"),
                     F.when(F.col("kind") == "pipe", F.lit("")).otherwise(strip_newlines(F.col("name"))).alias("name"),
                     F.col("created_date").alias("registered_date"),
-                    platform.alias("registered_from"),
                     F.when(F.col("is_updated"), F.to_date("updated_at")).alias("updated_date"),
-                    platform.alias("updated_from"),
                     F.to_date("deleted_at").alias("deleted_date"),
-                    F.when(F.col("kind") != "machine", platform).alias("deleted_from"),
+                    "platform", "user_id", "user_name"))
+    platform = decode_platform(F.col("platform"))
+    return (objs.join(area_set, objs.plant_area_id == area_set.area_id)
+            .select("company_id", "company_name", "area_id", "area_name", "object_id", "category", "name",
+                    "registered_date", platform.alias("registered_from"),
+                    "updated_date", platform.alias("updated_from"),
+                    "deleted_date", F.when(F.col("category") != "machine", platform).alias("deleted_from"),
                     "user_id", "user_name"))
 
 

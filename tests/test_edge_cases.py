@@ -66,6 +66,25 @@ def test_orphan_area_recovery_names(tables):
     assert {(r.company_id, r.area_id, r.area_name) for r in master} == {(2, 99, ""), (3, 77, "")}
 
 
+def test_object_master_joins_repeating_areas_last(tables):
+    # Users of the plantless companies 2 and 3 both mark area 99. The object 4 comes twice, the
+    # creator of 5 is unknown, 6 has none, and nobody's area is 55.
+    t = tables(companies=[(i, f"C{i}", T(2020, 1, 1)) for i in (2, 3)],
+               company_users=[user(5, 2, "a@x.example"), user(6, 3, "b@x.example"), user(None, 3, "c@x.example")],
+               area_objects=[obj(1, "marker", 99, 5, T(2024, 1, 1)), obj(2, "marker", 99, 6, T(2024, 1, 1), name="a\r\nb"),
+                             obj(3, "pipe", 99, 5, T(2024, 1, 1)), obj(4, "machine", 99, 6, T(2024, 1, 1), platform=None),
+                             obj(4, "machine", 99, 6, T(2024, 1, 1), platform=None), obj(5, None, 99, 8, T(2024, 1, 1), name=None),
+                             obj(6, "marker", 99, None, T(2024, 1, 1), T(2024, 2, 1)), obj(7, "marker", None, 5, T(2024, 1, 1)),
+                             obj(8, "machine", 55, 6, T(2024, 1, 1))])
+    master = daily.build_object_master(t)
+    expected = [(1, "n", None, "web", 5), (2, "a  b", None, "web", 6), (3, "", None, "web", 5), (4, "n", None, None, 6),
+                (4, "n", None, None, 6), (5, None, None, None, None), (6, "n", DAY(2024, 2, 1), "web", None)]
+    found = [(r.company_id, (r.object_id, r.name, r.updated_date, r.deleted_from, r.user_id)) for r in master.collect()]
+    assert sorted(found, key=repr) == sorted([(company, row) for company in (2, 3) for row in expected], key=repr)
+    plan = master._jdf.queryExecution().optimizedPlan().toString()
+    assert "plant_area_id" in next(line for line in plan.splitlines() if "Join" in line)
+
+
 def test_rounding_is_exact_half_up(spark):
     df = spark.createDataFrame([(23, 40), (29, 200), (1, 0), (0, 5)], "n long, d long")
     out = df.select(percent_half_up(F.col("n"), F.col("d")).alias("p"),
